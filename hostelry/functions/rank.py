@@ -49,3 +49,26 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, nam
 def latest_by(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in ``order`` (a top-1 with partial limit before the shuffle)."""
     return top_k(df, by, order, 1, "_rank").drop("_rank")
+
+
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str,
+                name: str = "running") -> DataFrame:
+    """Add the running sum of ``value`` within ``by`` groups in ``order`` (current row included).
+
+    Same slicing as ``positions``: the range-partitioned sort splits a hot group
+    across tasks; each (task, group) slice sums locally, and the totals of the
+    earlier slices of a group are added as an offset.
+    """
+    cols = df.columns
+    tagged = (df.orderBy(*[F.col(c) for c in by], *order)
+              .select("*", F.spark_partition_id().alias("_slice"),
+                      F.monotonically_increasing_id().alias("_mid")))
+    local = Window.partitionBy("_slice", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumn("_local", F.sum(value).over(local))
+    slices = tagged.groupBy("_slice", *by).agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("_slice", *[F.col(c).alias(f"_k_{c}") for c in by],
+                           F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    cond = [tagged["_slice"] == slices["_slice"]] + [tagged[c].eqNullSafe(slices[f"_k_{c}"]) for c in by]
+    joined = tagged.join(slices, cond, "inner")
+    return joined.select(*[tagged[c] for c in cols], (F.col("_local") + F.col("_before")).alias(name))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from . import commerce
+from . import access, attachments, commerce, guests, quality, reports, workflow
 
 JOBS = {
+    # orders and checkout
     "cart_totals": commerce.cart_totals,
     "stay_quotes": commerce.stay_quotes,
     "booking_pricing": commerce.booking_pricing,
@@ -16,4 +17,100 @@ JOBS = {
     "checkout_validation": commerce.checkout_validation,
     "checkout_pricing": commerce.checkout_pricing,
     "offer_application": commerce.offer_application,
+    # workflow listings
+    "assignee_directory": workflow.assignee_directory,
+    "assignee_resolution": workflow.assignee_resolution,
+    "open_complaints": workflow.open_complaints,
+    "task_search": workflow.task_search,
+    "provider_todo_board": workflow.provider_todo_board,
+    "task_details": workflow.task_details,
+    "unresponded_tasks": workflow.unresponded_tasks,
+    "active_proposals": workflow.active_proposals,
+    "proposal_review_queue": workflow.proposal_review_queue,
+    "latest_responses": workflow.latest_responses,
+    "chat_history": workflow.chat_history,
+    "recent_activity": workflow.recent_activity,
+    "task_stats": workflow.task_stats,
+    "negotiation_threads": workflow.negotiation_threads,
+    "todo_detail_columns": workflow.todo_detail_columns,
+    "progress_rates": workflow.progress_rates,
+    "message_admission": workflow.message_admission,
+    "notification_feed": workflow.notification_feed,
+    "unread_badges": workflow.unread_badges,
+    # workflow rules and snapshots
+    "notification_read_marking": workflow.notification_read_marking,
+    "task_creation_notices": workflow.task_creation_notices,
+    "task_response_processing": workflow.task_response_processing,
+    "complaint_intake": workflow.complaint_intake,
+    "complaint_acknowledgement": workflow.complaint_acknowledgement,
+    "complaint_duplicates": workflow.complaint_duplicates,
+    "room_issue_hotspots": workflow.room_issue_hotspots,
+    "proposal_negotiation": workflow.proposal_negotiation,
+    "negotiation_finalization": workflow.negotiation_finalization,
+    "todo_status_rollup": workflow.todo_status_rollup,
+    "profile_provisioning": workflow.profile_provisioning,
+    "patch_rows": workflow.patch_rows,
+    "profile_edit_coalescing": workflow.profile_edit_coalescing,
+    "cascade_delete": workflow.cascade_delete,
+    "notification_outbox": workflow.notification_outbox,
+    # change feed
+    "typed_table_scan": workflow.typed_table_scan,
+    "negotiation_price_drift": workflow.negotiation_price_drift,
+    "snapshot_upsert": workflow.snapshot_upsert,
+    "idempotent_load": workflow.idempotent_load,
+    "assignment_change_notices": workflow.assignment_change_notices,
+    "proposal_status_notices": workflow.proposal_status_notices,
+    "live_task_board_batch": workflow.live_task_board,
+    "unread_counters": workflow.unread_counters,
+    # guests and catalog
+    "member_profiles": guests.member_profiles,
+    "upcoming_birthdays": guests.upcoming_birthdays,
+    "feedback_classification": guests.feedback_classification,
+    "review_ranking": guests.review_ranking,
+    "review_summary": guests.review_summary,
+    "satisfaction_scores": guests.satisfaction_scores,
+    "membership_toggles": guests.membership_toggles,
+    "cart_replay": guests.cart_replay,
+    "loyalty_ledger": guests.loyalty_ledger,
+    "loyalty_status": guests.loyalty_status,
+    "referral_rewards": guests.referral_rewards,
+    "guest_activity_summary": guests.guest_activity_summary,
+    "catalog_search": guests.catalog_search,
+    "stock_levels": guests.stock_levels,
+    "offer_validity": guests.offer_validity,
+    "event_attendance": guests.event_attendance,
+    # reports
+    "daily_revenue": reports.daily_revenue,
+    "occupancy_metrics": reports.occupancy_metrics,
+    "revenue_breakdown": reports.revenue_breakdown,
+    "kpi_changes": reports.kpi_changes,
+    "operations_snapshot": reports.operations_snapshot,
+    "task_completion_report": reports.task_completion_report,
+    "overdue_report": reports.overdue_report,
+    "staff_performance": reports.staff_performance,
+    "vendor_performance": reports.vendor_performance,
+    "vendor_accounts": reports.vendor_accounts,
+    "complaint_resolution_funnel": reports.complaint_resolution_funnel,
+    "provider_response_latency": reports.provider_response_latency,
+    "manager_workload": reports.manager_workload,
+    "trending_tags": reports.trending_tags,
+    "daily_active_users_approx": reports.daily_active_users_approx,
+    "distinct_guests_by_channel_approx": reports.distinct_guests_by_channel_approx,
+    "response_time_percentiles_approx": reports.response_time_percentiles_approx,
+    # quality and access
+    "complaint_constraint_check": quality.complaint_constraint_check,
+    "task_constraint_check": quality.task_constraint_check,
+    "duplicate_key_check": quality.duplicate_key_check,
+    "orphan_reference_check": quality.orphan_reference_check,
+    "table_quality_audit": quality.table_quality_audit,
+    "complaint_visibility": access.complaint_visibility,
+    "task_visibility": access.task_visibility,
+    "task_row_visibility": access.task_row_visibility,
+    "access_audit": access.access_audit,
+    # attachments
+    "attachment_descriptions": attachments.attachment_descriptions,
+    "attachment_links": attachments.attachment_links,
+    "attachment_lists": attachments.attachment_lists,
+    "upload_admission": attachments.upload_admission,
+    "video_playback": attachments.video_playback,
 }
