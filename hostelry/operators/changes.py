@@ -94,9 +94,9 @@ def load_notification_inserts(notifications: DataFrame, changes: DataFrame) -> D
                       as_instant("new.created_at").alias("created_at"))
 
 
-def assignment_notices(changes: DataFrame, profiles: DataFrame) -> DataFrame:
+def assignment_notices(changes: DataFrame, profiles: DataFrame, dedupe: bool = True) -> DataFrame:
     """``task_assigned`` whenever a task insert or update gives it a new assignee."""
-    ev = changes_of(changes, "tasks", ["INSERT", "UPDATE"])
+    ev = changes_of(changes, "tasks", ["INSERT", "UPDATE"], dedupe)
     new_assignee = F.col("new.assigned_to")
     fired = new_assignee.isNotNull() & ((F.col("op") == "INSERT") | ~new_assignee.eqNullSafe(F.col("old.assigned_to")))
     hits = ev.where(fired).join(profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("user_id")),
@@ -105,9 +105,9 @@ def assignment_notices(changes: DataFrame, profiles: DataFrame) -> DataFrame:
                        F.concat(F.lit(notify.TASK_ASSIGNED_PREFIX), F.col("new.title")).alias("message"), "ts")
 
 
-def proposal_status_notices(changes: DataFrame, profiles: DataFrame) -> DataFrame:
+def proposal_status_notices(changes: DataFrame, profiles: DataFrame, dedupe: bool = True) -> DataFrame:
     """Provider notices for proposal updates that change status (not back to pending)."""
-    ev = changes_of(changes, "task_proposals", ["UPDATE"])
+    ev = changes_of(changes, "task_proposals", ["UPDATE"], dedupe)
     old_s, new_s = F.col("old.status"), F.col("new.status")
     fired = old_s.isNotNull() & new_s.isNotNull() & (old_s != new_s) & new_s.isin(*notify.PROPOSAL_TYPES)
     hits = ev.where(fired).join(profiles.select(F.col("id").alias("_pid"), "user_id"),

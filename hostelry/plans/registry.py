@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import access, attachments, commerce, guests, quality, reports, workflow
+from . import access, attachments, commerce, guests, quality, reports, streams, workflow
 
 JOBS = {
     # orders and checkout
@@ -113,4 +113,12 @@ JOBS = {
     "attachment_lists": attachments.attachment_lists,
     "upload_admission": attachments.upload_admission,
     "video_playback": attachments.video_playback,
+    # streams
+    "change_feed_capture": streams.change_feed_capture,
+    "live_task_board": streams.live_task_board,
+    "live_chat_feed": streams.live_chat_feed,
+    "unread_count_stream": streams.unread_count_stream,
+    "response_notice_stream": streams.response_notice_stream,
+    "streaming_notifications": streams.streaming_notifications,
+    "streaming_profile_edits": streams.streaming_profile_edits,
 }

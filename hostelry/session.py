@@ -56,3 +56,34 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
     return f"{shared_dir(spark)}/hostelry/{name}/{run}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the pandas state functions).
+
+    The package is zipped once per application and added with ``addPyFile``, which
+    distributes it to every executor.  Applications that install the package on
+    their executors can skip this.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="hostelry-pkg-")
+    archive = os.path.join(folder, "hostelry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
