@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import FINE, SUM, dec, nights, redemption, round_half_up
 from ..functions.text import error_list, filled, strip_ws
-from ..functions.time import utc_date, utc_midnight
+from ..functions.time import local_clock, utc_date, utc_midnight
 
 ROOM = "rooms"
 
@@ -248,3 +248,22 @@ def apply_offers(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(applied, F.coalesce(capped, dec(0))).otherwise(dec(0)).cast(FINE).alias("discount"),
         F.when(applied & (kind == "points_multiplier"), F.coalesce(o.points_multiplier, F.lit(1.0)))
         .otherwise(F.lit(1.0)).alias("multiplier"))
+
+
+# Day parts and running promotions by local hour: lunch [11, 15), evening [17, 23).
+MORNING_UNTIL, AFTERNOON_UNTIL = 12, 17
+PROMOTIONS = (("lunch", 11, 15), ("evening", 17, 23))
+
+
+def tag_dayparts(df: DataFrame, ts: str, tz: str, key: str = "id") -> DataFrame:
+    """Day part of each row's local time and the promotion running then, with minutes left."""
+    h, m = local_clock(ts, tz)
+    daypart = F.when(h < MORNING_UNTIL, "morning").when(h < AFTERNOON_UNTIL, "afternoon").otherwise("evening")
+    promo = F.lit(None).cast("string")
+    left = F.lit(None).cast("int")
+    for name, start, end in reversed(PROMOTIONS):
+        running = (h >= start) & (h < end)
+        promo = F.when(running, F.lit(name)).otherwise(promo)
+        left = F.when(running, (F.lit(end) - h) * 60 - m).otherwise(left)
+    return df.select(F.col(key).alias("order_id"), daypart.alias("daypart"), promo.alias("promotion"),
+                     left.cast("int").alias("minutes_left"))

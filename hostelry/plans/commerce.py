@@ -95,3 +95,8 @@ def offer_application(spark: SparkSession, root: str) -> DataFrame:
     """Promo-code matching, checks and capped discount or points multiplier per order."""
     t = Tables(spark, root)
     return ops.apply_offers(t.guest_orders, t.catalog)
+
+
+def daypart_tags(spark: SparkSession, root: str, tz: str = "America/Los_Angeles") -> DataFrame:
+    """Local day part and running promotion of every order's placement time."""
+    return ops.tag_dayparts(Tables(spark, root).guest_orders, "placed_at", tz)

@@ -17,6 +17,7 @@ JOBS = {
     "checkout_validation": commerce.checkout_validation,
     "checkout_pricing": commerce.checkout_pricing,
     "offer_application": commerce.offer_application,
+    "daypart_tags": commerce.daypart_tags,
     # workflow listings
     "assignee_directory": workflow.assignee_directory,
     "assignee_resolution": workflow.assignee_resolution,
