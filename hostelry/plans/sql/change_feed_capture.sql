@@ -1,6 +1,6 @@
 -- Current live rows of every table from the change feed.
 WITH w AS (
-  SELECT table_name, row_id, arg_max(op, (ts, seq)) AS op, arg_max(new_row, (ts, seq)) AS row_json,
+  SELECT table_name, row_id, arg_max_null(op, (ts, seq)) AS op, arg_max_null(new_row, (ts, seq)) AS row_json,
          max((ts, seq)) AS k
   FROM (SELECT DISTINCT ON (seq) * FROM row_changes) GROUP BY table_name, row_id
 )

@@ -1,6 +1,6 @@
 -- Proposals snapshot merged with the feed's latest proposal images.
 WITH s AS (
-  SELECT row_id, arg_max(new_row, (ts, seq)) AS n
+  SELECT row_id, arg_max_null(new_row, (ts, seq)) AS n
   FROM (SELECT DISTINCT ON (seq) * FROM row_changes WHERE table_name = 'task_proposals' AND op IN ('INSERT', 'UPDATE'))
   GROUP BY row_id
 )

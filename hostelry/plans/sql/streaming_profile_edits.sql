@@ -10,5 +10,5 @@ WITH e AS (
 )
 SELECT target_id AS profile_id,
        CASE field WHEN 'firstName' THEN 'first_name' WHEN 'lastName' THEN 'last_name' ELSE field END AS "column",
-       min(ts) AS burst_start, max(ts) AS ts, arg_max(value, (ts, seq)) AS value, count(*) AS edits
+       min(ts) AS burst_start, max(ts) AS ts, arg_max_null(value, (ts, seq)) AS value, count(*) AS edits
 FROM g GROUP BY target_id, field, b

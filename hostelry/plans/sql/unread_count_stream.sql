@@ -11,4 +11,4 @@ WITH e AS (
   SELECT user_id, ts, seq, sum(d) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
   FROM e WHERE user_id IS NOT NULL
 )
-SELECT user_id, arg_max(s, (ts, seq)) - least(0, min(s)) AS unread FROM s GROUP BY user_id
+SELECT user_id, arg_max_null(s, (ts, seq)) - least(0, min(s)) AS unread FROM s GROUP BY user_id
