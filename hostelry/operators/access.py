@@ -111,3 +111,69 @@ def access_audit(tables: dict[str, DataFrame]) -> DataFrame:
                           tables["task_messages"], tables["tasks"], p),
     ]
     return _union(parts)
+
+
+# ---------------------------------------------------------------- write authorization
+
+FEED_IMAGE_FIELDS = {
+    "tasks": ("created_by", "assigned_to"),
+    "task_proposals": ("task_id", "provider_id", "manager_id"),
+    "notifications": ("user_id",),
+    "task_messages": ("task_id", "sender_id"),
+    "todo_list": ("provider_id",),
+    "task_responses": ("task_id", "provider_id"),
+}
+
+
+def authorize_writes(changes: DataFrame, tasks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Judge each recorded write (``actor_id`` = acting account) by the per-table rules.
+
+    Inserts test the new row; updates must hold for both the old and the new row;
+    deletes are never allowed.  Provider columns hold profile ids and are compared
+    through the profile's account.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    fields = sorted({f for fs in FEED_IMAGE_FIELDS.values() for f in fs})
+    image = StructType([StructField(f, StringType()) for f in fields])
+    df = changes.select("seq", "ts", "table_name", "op", "row_id", "actor_id",
+                        F.from_json("new_row", image).alias("n"), F.from_json("old_row", image).alias("o"))
+    accounts = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_acct"))
+    managers = manager_viewers(profiles).select(F.col("viewer_id").alias("_mgr"))
+    task_people = (tasks.select(F.col("id").alias("_tid"), F.col("created_by").alias("_creator"),
+                                F.col("assigned_to").alias("_assignee_pid"))
+                   .join(accounts, F.col("_assignee_pid") == F.col("_pid"), "left")
+                   .select("_tid", "_creator", "_assignee_pid", F.col("_acct").alias("_assignee")))
+
+    def account_of(col_name: str, alias: str, frame: DataFrame) -> DataFrame:
+        a = accounts.select(F.col("_pid").alias(f"_{alias}_pid"), F.col("_acct").alias(alias))
+        return frame.join(a, F.col(col_name) == F.col(f"_{alias}_pid"), "left").drop(f"_{alias}_pid")
+
+    df = account_of("n.provider_id", "_new_provider", df)
+    df = account_of("o.provider_id", "_old_provider", df)
+    df = df.join(managers, F.col("actor_id") == F.col("_mgr"), "left").withColumn(
+        "_is_manager", F.col("_mgr").isNotNull())
+    df = df.join(task_people, F.coalesce(F.col("n.task_id"), F.col("o.task_id")) == F.col("_tid"), "left")
+    actor = F.col("actor_id")
+
+    def is_(c: str):
+        return F.coalesce(actor == F.col(c), F.lit(False))
+
+    t, op = F.col("table_name"), F.col("op")
+    ins, upd = op == "INSERT", op == "UPDATE"
+    allowed = (
+        F.when(op == "DELETE", F.lit(False))
+        .when(t == "tasks", F.col("_is_manager"))
+        .when(t == "notifications", F.when(ins, F.lit(True)).otherwise(is_("n.user_id") & is_("o.user_id")))
+        .when(t == "task_responses", F.when(ins, is_("_new_provider") & is_("_assignee"))
+              .otherwise(is_("_new_provider") & is_("_old_provider")))
+        .when(t == "task_proposals", F.when(ins, is_("_new_provider"))
+              .otherwise((is_("_new_provider") | is_("n.manager_id")) & (is_("_old_provider") | is_("o.manager_id"))))
+        .when(t == "todo_list", F.when(ins, F.lit(True)).otherwise(is_("_new_provider") & is_("_old_provider")))
+        .when(t == "task_messages", F.when(ins, is_("n.sender_id") & (is_("_creator") | is_("_assignee")))
+              .otherwise(is_("n.sender_id") & is_("o.sender_id")))
+        .otherwise(F.lit(False)))
+    reason = F.when(~allowed, F.when(op == "DELETE", F.lit("delete")).when(upd, F.lit("update_rule"))
+                    .otherwise(F.lit("insert_rule")))
+    return df.select("seq", "table_name", "op", "row_id", "actor_id", F.coalesce(allowed, F.lit(False)).alias(
+        "allowed"), reason.alias("reason"))
