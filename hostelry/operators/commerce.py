@@ -27,8 +27,9 @@ def _prices(catalog: DataFrame) -> DataFrame:
 def with_line_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``items`` (sum of line quantities) and ``subtotal`` (price x quantity over known,
     priced items) to every order row.  Empty or NULL line lists give 0 and 0.00."""
-    cols = orders.columns
-    # tag each order row before exploding, so its lines regroup into exactly that row
+    cols = [c for c in orders.columns if c != "lines"]
+    # tag each order row before exploding, so its lines regroup into exactly that row; the
+    # line array itself does not travel through the shuffle
     tagged = orders.select(F.monotonically_increasing_id().alias("_rid"), F.struct(*cols).alias("_o"),
                            F.col("lines").alias("_lines"))
     exploded = tagged.select("_rid", "_o", F.explode_outer("_lines").alias("_l"))
@@ -56,7 +57,7 @@ def order_subtotals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every order with ``subtotal``: room rate x nights for rooms, line subtotal otherwise."""
     rooms = with_room_rates(orders.where(F.col("channel") == ROOM), catalog)
     rooms = rooms.withColumn("subtotal", (F.col("rate") * F.col("nights")).cast(SUM)).drop(
-        "nights", "rate", "list_price")
+        "nights", "rate", "list_price", "lines")
     others = with_line_totals(orders.where(~F.col("channel").eqNullSafe(F.lit(ROOM))), catalog).drop("items")
     return rooms.unionByName(others)
 

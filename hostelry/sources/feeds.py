@@ -51,13 +51,15 @@ def text_struct(fields: Iterable[str]) -> StructType:
 
 
 def unique_changes(changes: DataFrame) -> DataFrame:
-    """Drop verbatim redeliveries: rows equal in ``seq`` are copies."""
-    return changes.dropDuplicates(["seq"])
+    """Drop verbatim redeliveries.  Rows equal in ``seq`` are whole-row copies, so a
+    hash-based ``distinct`` over the row (partial aggregation before the shuffle)
+    removes them without sorting."""
+    return changes.distinct()
 
 
 def unique_actions(actions: DataFrame) -> DataFrame:
-    """Drop verbatim redeliveries: rows equal in ``action_id`` are copies."""
-    return actions.dropDuplicates(["action_id"])
+    """Drop verbatim redeliveries (rows equal in ``action_id`` are whole-row copies)."""
+    return actions.distinct()
 
 
 def changes_of(changes: DataFrame, table: str, ops: Sequence[str] | None = None,
