@@ -333,3 +333,38 @@ def purge_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
     agg = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
     return agg.select("table_name", (F.col("_b") - F.col("_a")).cast("long").alias("deleted"),
                       F.col("_a").cast("long").alias("remaining"))
+
+
+# ---------------------------------------------------------------- sign-up form checks
+
+EMAIL_PATTERN = r"\S+@\S+\.\S+"
+MIN_PASSWORD_LENGTH = 8
+
+
+def registration_errors() -> Column:
+    """Failed sign-up checks, in form order, over the decoded payload ``p``."""
+    p = F.col("p")
+    role = p.role
+    provider = F.coalesce(role == "service_provider", F.lit(False))
+
+    def empty(c):
+        return ~F.coalesce(c != F.lit(""), F.lit(False))
+
+    length = p.password_length.try_cast("long")
+    return F.filter(F.array(
+        F.when(empty(role), F.lit("role")),
+        F.when(provider & empty(p.service_type), F.lit("service_type")),
+        F.when(provider & empty(p.service_category), F.lit("service_category")),
+        F.when(~has_text(p.first_name), F.lit("first_name")),
+        F.when(~has_text(p.last_name), F.lit("last_name")),
+        F.when(~has_text(p.phone), F.lit("phone")),
+        F.when(~F.coalesce(p.email.rlike(EMAIL_PATTERN), F.lit(False)), F.lit("email")),
+        F.when(~F.coalesce(length >= MIN_PASSWORD_LENGTH, F.lit(False)), F.lit("password")),
+        F.when(~F.coalesce(p.password_confirmed.try_cast("boolean"), F.lit(False)), F.lit("confirm")),
+    ), lambda x: x.isNotNull())
+
+
+def validate_registrations(actions: DataFrame) -> DataFrame:
+    signups = actions_of(actions, "signup")
+    return signups.select("action_id", registration_errors().alias("errors")).select(
+        "action_id", (F.size("errors") == 0).alias("valid"), "errors")

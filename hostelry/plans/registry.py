@@ -53,6 +53,8 @@ JOBS = {
     "patch_rows": workflow.patch_rows,
     "profile_edit_coalescing": workflow.profile_edit_coalescing,
     "cascade_delete": workflow.cascade_delete,
+    "registration_validation": workflow.registration_validation,
+    "report_export": workflow.report_export,
     "notification_outbox": workflow.notification_outbox,
     # change feed
     "typed_table_scan": workflow.typed_table_scan,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import instant
+from ..functions.time import instant, utc_date
 from ..operators import changes as ch
 from ..operators import complaints as cp
 from ..operators import inbox
@@ -352,3 +352,24 @@ def unread_counters(spark: SparkSession, root: str) -> DataFrame:
     """Per-user unread counters from the notification feed (batch form of the stream)."""
     return ch.unread_counters(read_table(spark, root, "row_changes"))
 
+
+
+def registration_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-up form checks per sign-up action."""
+    return wf.validate_registrations(Tables(spark, root).app_actions)
+
+
+def report_export(spark: SparkSession, root: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Export notifications partitioned by UTC creation date and verify the folder reads back.
+
+    Returns one row per written partition with its row count.
+    """
+    notes = Tables(spark, root).notifications.withColumn("created_date", utc_date("created_at"))
+    run = RunOutput(spark, "report_export", output)
+    written = run.write(notes, "notifications", partition_by=["created_date"], fmt=fmt)
+    source_rows = notes.count()
+    back_rows = written.count()
+    if back_rows != source_rows:
+        raise RuntimeError(f"export wrote {back_rows} rows for {source_rows} input rows")
+    return written.groupBy(F.col("created_date").cast("date").alias("created_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"))
