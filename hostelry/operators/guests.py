@@ -187,7 +187,7 @@ def loyalty_entries(orders: DataFrame, catalog: DataFrame, actions: DataFrame) -
     redeem = rev.where(F.coalesce(F.col("use_points"), F.lit(False))).select(
         F.col("guest_id").alias("member_id"), F.col("id").alias("source_id"), F.lit("redeem").alias("kind"),
         (-redeemed).alias("points"), F.col("placed_at").alias("ts")).where(F.col("points") != 0)
-    photo = reviews(actions).where(F.col("photos") >= 1).select(
+    photo = actions_of(actions, "review").where(as_long("p.photos") >= 1).select(
         F.col("actor_id").alias("member_id"), F.col("action_id").alias("source_id"),
         F.lit("photo_review").alias("kind"), F.lit(PHOTO_REVIEW_POINTS).cast("long").alias("points"), "ts")
     signups = actions_of(actions, "signup").where(F.col("actor_id").isNotNull())

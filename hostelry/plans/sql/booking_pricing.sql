@@ -13,7 +13,7 @@ WITH s AS (
 ), p AS (
   SELECT s.id, s.sub, CAST(floor(s.sub * 0.15 + 0.5) AS DECIMAL(18,2)) AS tax,
          CAST(COALESCE(a.add_ons, 0) AS DECIMAL(18,2)) AS add_ons,
-         CAST(CASE WHEN s.use_points THEN least(COALESCE(s.points, 0) / 100.0, 0.15 * s.sub) ELSE 0 END
+         CAST(CASE WHEN s.use_points THEN least(COALESCE(s.points, 0) * 0.01, 0.15 * s.sub) ELSE 0 END
               AS DECIMAL(18,2)) AS discount
   FROM s LEFT JOIN a ON a.id = s.id
 )

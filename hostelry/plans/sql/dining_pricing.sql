@@ -10,10 +10,10 @@ WITH li AS (
   GROUP BY ALL
 ), t AS (
   SELECT *, sub * 0.08 AS tax, CASE WHEN order_type = 'room_service' THEN 5 ELSE 0 END AS fee,
-         CASE WHEN use_points THEN least(COALESCE(points, 0) / 100.0, 0.20 * sub) ELSE 0 END AS discount
+         CASE WHEN use_points THEN least(COALESCE(points, 0) * 0.01, 0.20 * sub) ELSE 0 END AS discount
   FROM s
 ), u AS (
-  SELECT *, COALESCE(tip_amount, COALESCE(tip_percent, 0) / 100.0 * (sub + tax + fee)) AS tip FROM t
+  SELECT *, COALESCE(tip_amount, COALESCE(tip_percent, 0) * 0.01 * (sub + tax + fee)) AS tip FROM t
 )
 SELECT id AS order_id, CAST(sub AS DECIMAL(18,4)) AS sub, CAST(tax AS DECIMAL(18,4)) AS tax,
        CAST(fee AS DECIMAL(18,4)) AS fee, CAST(tip AS DECIMAL(18,4)) AS tip,

@@ -10,7 +10,7 @@ WITH li AS (
   GROUP BY ALL
 ), t AS (
   SELECT *, sub * 0.05 AS fee, sub * 0.08 AS tax,
-         CASE WHEN use_points THEN least(COALESCE(points, 0) / 100.0, 0.15 * sub) ELSE 0 END AS discount
+         CASE WHEN use_points THEN least(COALESCE(points, 0) * 0.01, 0.15 * sub) ELSE 0 END AS discount
   FROM s
 )
 SELECT id AS order_id, CAST(sub AS DECIMAL(18,4)) AS sub, CAST(fee AS DECIMAL(18,4)) AS fee,

@@ -12,7 +12,7 @@ WITH li AS (
   SELECT *, sub * 0.08 AS tax,
          CASE WHEN sub >= 100 THEN 0 WHEN shipping_method = 'express' THEN 15
               WHEN shipping_method = 'overnight' THEN 25 ELSE 0 END AS shipping,
-         CASE WHEN use_points THEN least(COALESCE(points, 0) / 100.0, 0.20 * sub) ELSE 0 END AS discount
+         CASE WHEN use_points THEN least(COALESCE(points, 0) * 0.01, 0.20 * sub) ELSE 0 END AS discount
   FROM s
 )
 SELECT id AS order_id, CAST(sub AS DECIMAL(18,4)) AS sub, CAST(tax AS DECIMAL(18,4)) AS tax,

@@ -10,7 +10,7 @@ WITH li AS (
   GROUP BY ALL
 ), t AS (
   SELECT *, (CASE WHEN insurance THEN sub * 0.08 ELSE 0 END) + (CASE WHEN photo_package THEN 75 ELSE 0 END) AS add_ons,
-         CASE WHEN use_points THEN least(COALESCE(points, 0) / 100.0, 0.20 * sub) ELSE 0 END AS discount
+         CASE WHEN use_points THEN least(COALESCE(points, 0) * 0.01, 0.20 * sub) ELSE 0 END AS discount
   FROM s
 )
 SELECT id AS order_id, CAST(sub AS DECIMAL(18,4)) AS sub, CAST(add_ons AS DECIMAL(18,4)) AS add_ons,
