@@ -88,3 +88,19 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value
     cond = [tagged["_slice"] == slices["_slice"]] + [tagged[c].eqNullSafe(slices[f"_k_{c}"]) for c in by]
     joined = tagged.join(slices, cond, "inner")
     return joined.select(*[tagged[c] for c in cols], (F.col("_local") + F.col("_before")).alias(name))
+
+
+def with_neighbor(df: DataFrame, by: Sequence[str], order: Sequence[Column], cols: Sequence[str],
+                  offset: int = 1, prefix: str = "next_") -> DataFrame:
+    """Add ``cols`` of the row ``offset`` places later (negative: earlier) in its group.
+
+    A ``lead``/``lag`` without a per-group window: rows are numbered with
+    ``positions`` and joined to their neighbour on (group, position), a key that
+    is unique per row, so a hot group spreads over the whole cluster.
+    """
+    ranked = positions(df, by, order, "_pos")
+    other = ranked.select(*[F.col(c).alias(f"_nb_{c}") for c in by], (F.col("_pos") - offset).alias("_nb_pos"),
+                          *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    cond = [ranked[c].eqNullSafe(other[f"_nb_{c}"]) for c in by] + [ranked["_pos"] == other["_nb_pos"]]
+    joined = ranked.join(other, cond, "left")
+    return joined.select(*[ranked[c] for c in df.columns], "_pos", *[f"{prefix}{c}" for c in cols])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fanout import fan_out
-from ..functions.rank import latest_by, positions
+from ..functions.rank import latest_by, positions, running_sum, with_neighbor
 from ..functions.text import error_list, has_text, strip_ws
 from . import notify
 
@@ -23,21 +23,25 @@ def complaint_duplicates(complaints: DataFrame, window_seconds: int = DUPLICATE_
     """Double submissions: same form content within ``window_seconds`` of each other, chained.
 
     Within one form key, sorting by time and starting a new chain wherever the gap
-    exceeds the window yields exactly the chains of pairs; each repeat points at
-    its chain's earliest row (ties: smallest id).
+    to the previous submission exceeds the window yields exactly the chains of
+    pairs; each repeat points at its chain's earliest row (ties: smallest id).
+    The form key is a SHA-256 digest of the normalized form fields, so the
+    (up to 20k-character) descriptions are hashed once instead of being shuffled
+    and sorted.  Previous rows, chain numbers and chain originals come from the
+    skew-safe rank helpers and grouped aggregates, never from one task per form.
     """
-    key = [F.lower(strip_ws("email")).alias("_email"), "room_number", "complaint_type", "description"]
-    df = complaints.select("id", "created_at", *key)
-    keys = ["_email", "room_number", "complaint_type", "description"]
-    df = df.dropna(subset=keys)
-    w = Window.partitionBy(*keys).orderBy("created_at", "id")
-    gap = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(w))
+    fields = [F.lower(strip_ws("email")), F.col("room_number"), F.col("complaint_type"), F.col("description")]
+    df = complaints.where(F.greatest(*[f.isNull() for f in fields]) == F.lit(False)).select(
+        "id", "created_at", F.sha2(F.concat_ws("\u0001", *fields), 256).alias("_form"))
+    order = [F.col("created_at"), F.col("id")]
+    df = with_neighbor(df, ["_form"], order, ["created_at"], -1, "prev_")
+    gap = F.unix_micros("created_at") - F.unix_micros("prev_created_at")
     df = df.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(window_seconds * 1_000_000)), 1).otherwise(0))
-    df = df.withColumn("_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    chain = Window.partitionBy(*keys, "_chain")
-    df = df.select("id", F.min_by("id", F.struct("created_at", "id")).over(chain).alias("original_id"),
-                   F.count(F.lit(1)).over(chain).alias("_size"))
-    return df.where((F.col("_size") >= 2) & (F.col("id") != F.col("original_id"))).select("id", "original_id")
+    df = running_sum(df.drop("_pos", "prev_created_at"), ["_form"], order, "_new", "_chain")
+    chains = df.groupBy("_form", "_chain").agg(
+        F.min_by("id", F.struct("created_at", "id")).alias("original_id"), F.count(F.lit(1)).alias("_size"))
+    j = df.join(chains.where(F.col("_size") >= 2), ["_form", "_chain"], "inner")
+    return j.where(F.col("id") != F.col("original_id")).select("id", "original_id")
 
 
 def room_hotspots(complaints: DataFrame, k: int = 20) -> DataFrame:

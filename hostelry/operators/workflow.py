@@ -7,11 +7,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fanout import fan_out
-from ..functions.rank import latest_by
+from ..functions.rank import latest_by, positions, with_neighbor
 from ..functions.text import concat_empty_nulls, has_text
 from ..sources.feeds import actions_of, as_money, changes_of
 from . import notify
@@ -114,14 +114,16 @@ def replay_proposals(proposals: DataFrame, actions: DataFrame) -> DataFrame:
     acts = acts.where(F.col("role").isin(MANAGER, PROVIDER) & F.col("action").isin(*PROPOSAL_ACTIONS))
     start = proposals.select(F.col("id").alias("_pid"), F.col("status").alias("_s0"))
     acts = acts.join(start, "_pid", "inner")
-    w = Window.partitionBy("_pid").orderBy("ts", "seq")
-    acts = acts.withColumn("_i", F.row_number().over(w))
+    acts = positions(acts, ["_pid"], [F.col("ts"), F.col("seq")], "_i")
     provider = F.col("role") == PROVIDER
     applicable = (F.when(F.col("_s0") == "pending", (F.col("_i") == 1) | provider)
                   .when(F.col("_s0") == "counter_proposed", provider).otherwise(F.lit(False)))
     acts = acts.withColumn("_ok", applicable)
-    stop = F.min(F.when(F.col("_ok") & (F.col("action") != "counter"), F.col("_i"))).over(Window.partitionBy("_pid"))
-    acts = acts.withColumn("_applied", F.col("_ok") & (stop.isNull() | (F.col("_i") <= stop)))
+    # the first applicable action that is not a counter ends the negotiation
+    stops = acts.groupBy(F.col("_pid").alias("_stop_pid")).agg(
+        F.min(F.when(F.col("_ok") & (F.col("action") != "counter"), F.col("_i"))).alias("_stop"))
+    acts = acts.join(stops, F.col("_pid") == F.col("_stop_pid"), "left")
+    acts = acts.withColumn("_applied", F.col("_ok") & (F.col("_stop").isNull() | (F.col("_i") <= F.col("_stop"))))
     applied = acts.where("_applied")
     a = F.col("action")
     status_patch = notify.map_value(a, ACTION_STATUS)
@@ -281,11 +283,9 @@ def profile_edits(actions: DataFrame) -> DataFrame:
 
 def coalesce_edits(edits: DataFrame, gap_ms: int = 500) -> DataFrame:
     """Keep an edit unless the next edit of its (profile, field) follows within ``gap_ms``."""
-    w = Window.partitionBy("profile_id", "field").orderBy("ts", "seq")
-    nxt = F.lead("ts").over(w)
-    within = F.coalesce(F.unix_micros(nxt) - F.unix_micros("ts") <= F.lit(gap_ms * 1000), F.lit(False))
-    return edits.withColumn("_within", within).where(~F.col("_within")).select(
-        "action_id", "profile_id", "column", "value", "ts")
+    paired = with_neighbor(edits, ["profile_id", "field"], [F.col("ts"), F.col("seq")], ["ts"], 1, "next_")
+    within = F.coalesce(F.unix_micros("next_ts") - F.unix_micros("ts") <= F.lit(gap_ms * 1000), F.lit(False))
+    return paired.where(~within).select("action_id", "profile_id", "column", "value", "ts")
 
 
 def patch_profiles(profiles: DataFrame, edits: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from hostelry.operators import catalog as cat
 from hostelry.operators import guests as gs
