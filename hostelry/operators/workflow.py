@@ -98,14 +98,14 @@ def _given(key: str) -> Column:
     return F.coalesce(F.col("payload").rlike(f'"{key}"\\s*:'), F.lit(False))
 
 
-def replay_proposals(proposals: DataFrame, actions: DataFrame) -> DataFrame:
-    """Final status and terms of every proposal after its manager and provider actions.
+def applied_proposal_actions(proposals: DataFrame, actions: DataFrame) -> DataFrame:
+    """The proposal actions that take effect, with the status before and after each.
 
     A manager acts only on ``pending``, a provider on ``pending`` or ``counter_proposed``;
     no action leads back to ``pending``.  So from ``pending`` the first valid action
     applies, from ``counter_proposed`` only provider actions apply, and after the
-    first applied action that is not a counter nothing more applies.  That makes
-    the applied set a window computation; field values are the last applied patch.
+    first applied action that is not a counter nothing more applies.  Every applied
+    action before the last is therefore a counter, which fixes each status before.
     """
     acts = actions_of(actions, "proposal_action").select(
         F.col("target_id").alias("_pid"), "ts", "seq", "payload", F.col("p.role").alias("role"),
@@ -119,14 +119,25 @@ def replay_proposals(proposals: DataFrame, actions: DataFrame) -> DataFrame:
     applicable = (F.when(F.col("_s0") == "pending", (F.col("_i") == 1) | provider)
                   .when(F.col("_s0") == "counter_proposed", provider).otherwise(F.lit(False)))
     acts = acts.withColumn("_ok", applicable)
-    # the first applicable action that is not a counter ends the negotiation
-    stops = acts.groupBy(F.col("_pid").alias("_stop_pid")).agg(
-        F.min(F.when(F.col("_ok") & (F.col("action") != "counter"), F.col("_i"))).alias("_stop"))
-    acts = acts.join(stops, F.col("_pid") == F.col("_stop_pid"), "left")
-    acts = acts.withColumn("_applied", F.col("_ok") & (F.col("_stop").isNull() | (F.col("_i") <= F.col("_stop"))))
-    applied = acts.where("_applied")
+    bounds = acts.groupBy(F.col("_pid").alias("_b_pid")).agg(
+        F.min(F.when(F.col("_ok") & (F.col("action") != "counter"), F.col("_i"))).alias("_stop"),
+        F.min(F.when(F.col("_ok"), F.col("_i"))).alias("_first"))
+    acts = acts.join(bounds, F.col("_pid") == F.col("_b_pid"), "left")
+    applied = acts.where(F.col("_ok") & (F.col("_stop").isNull() | (F.col("_i") <= F.col("_stop"))))
+    before = F.when(F.col("_i") == F.col("_first"), F.col("_s0")).otherwise(F.lit("counter_proposed"))
+    return applied.select("_pid", "ts", "seq", "payload", "role", "action", "price", "timeline", "notes", "reason",
+                          "_i", before.alias("status_before"),
+                          notify.map_value(F.col("action"), ACTION_STATUS).alias("status_after"))
+
+
+def replay_proposals(proposals: DataFrame, actions: DataFrame | None = None,
+                     applied: DataFrame | None = None) -> DataFrame:
+    """Final status and terms of every proposal after its manager and provider actions;
+    field values are the last applied patch of each field."""
+    if applied is None:
+        applied = applied_proposal_actions(proposals, actions)
     a = F.col("action")
-    status_patch = notify.map_value(a, ACTION_STATUS)
+    provider = F.col("role") == PROVIDER
     price_patch = F.when(a == "counter", F.col("price")).when(a == "finalize", F.col("price"))
     price_set = ((a == "counter") & F.col("price").isNotNull()) | ((a == "finalize") & _given("price"))
     notes_patch = F.when(a == "decline", F.col("reason")).otherwise(F.col("notes"))
@@ -137,7 +148,7 @@ def replay_proposals(proposals: DataFrame, actions: DataFrame) -> DataFrame:
                     | ((a == "finalize") & _given("timeline")))
     at = F.struct("ts", "seq")
     per = applied.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("applied"), F.max_by(status_patch, at).alias("_status"),
+        F.count(F.lit(1)).alias("applied"), F.max_by("status_after", at).alias("_status"),
         F.max_by(F.struct(price_patch.alias("v")), F.when(price_set, at)).alias("_price"),
         F.max_by(F.struct(notes_patch.alias("v")), F.when(notes_set, at)).alias("_notes"),
         F.max_by(F.struct(timeline_patch.alias("v")), F.when(timeline_set, at)).alias("_timeline"))
@@ -154,18 +165,21 @@ def replay_proposals(proposals: DataFrame, actions: DataFrame) -> DataFrame:
             out.append(F.when(F.col("_timeline").isNotNull(), F.col("_timeline.v")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return j.select(*out, F.coalesce(F.col("applied"), F.lit(0)).cast("long").alias("applied"),
-                    F.col("status").alias("_old_status"))
+    return j.select(*out, F.coalesce(F.col("applied"), F.lit(0)).cast("long").alias("applied"))
 
 
-def replay_status_notices(replayed: DataFrame, profiles: DataFrame) -> DataFrame:
-    changed = replayed.where(~F.col("status").eqNullSafe(F.col("_old_status"))
-                             & F.col("status").isin(*notify.PROPOSAL_TYPES))
-    hits = changed.join(profiles.select(F.col("id").alias("_p"), F.col("user_id").alias("_u")),
-                        F.col("provider_id") == F.col("_p"), "inner")
+def replay_status_notices(applied: DataFrame, proposals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One provider notice per applied action that changes the proposal's status."""
+    changed = applied.where(~F.col("status_after").eqNullSafe(F.col("status_before"))
+                            & F.col("status_after").isin(*notify.PROPOSAL_TYPES))
+    owners = proposals.select(F.col("id").alias("_prop"), "provider_id", "task_id")
+    hits = (changed.join(owners, F.col("_pid") == F.col("_prop"), "inner")
+            .join(profiles.select(F.col("id").alias("_p"), F.col("user_id").alias("_u")),
+                  F.col("provider_id") == F.col("_p"), "inner"))
     return notify.notification_rows(
-        hits, "proposal_replay", F.col("id"), F.col("_u"), notify.map_value(F.col("status"), notify.PROPOSAL_TYPES),
-        F.concat(F.lit(notify.PROPOSAL_STATUS_PREFIX), F.col("status")), F.col("updated_at"), task_id=F.col("task_id"))
+        hits, "proposal_replay", F.concat_ws("|", "_pid", F.col("_i").cast("string")), F.col("_u"),
+        notify.map_value(F.col("status_after"), notify.PROPOSAL_TYPES),
+        F.concat(F.lit(notify.PROPOSAL_STATUS_PREFIX), F.col("status_after")), F.col("ts"), task_id=F.col("task_id"))
 
 
 # ---------------------------------------------------------------- negotiation finalization

@@ -209,12 +209,13 @@ def room_issue_hotspots(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 
 def proposal_negotiation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Replay quote actions; write the replayed proposals and status-change notices."""
+    """Replay quote actions; write the applied actions, the replayed proposals and one
+    notice per effective status change."""
     t = Tables(spark, root)
     run = RunOutput(spark, "proposal_negotiation", output)
-    replayed = run.write(wf.replay_proposals(t.task_proposals, t.app_actions), "replayed")
-    run.write(wf.replay_status_notices(replayed, t.user_profiles), "notifications")
-    run.write(replayed.drop("applied", "_old_status"), "task_proposals")
+    applied = run.write(wf.applied_proposal_actions(t.task_proposals, t.app_actions), "applied_actions")
+    replayed = run.write(wf.replay_proposals(t.task_proposals, applied=applied), "task_proposals")
+    run.write(wf.replay_status_notices(applied, t.task_proposals, t.user_profiles), "notifications")
     return replayed.select(F.col("id").alias("proposal_id"), "status", "quoted_price", "proposed_timeline",
                            "proposal_notes", "applied")
 

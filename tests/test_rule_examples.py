@@ -130,3 +130,20 @@ def test_estimated_hours_reads_the_leading_number(spark):
 def test_status_label(spark):
     df = spark.createDataFrame([("in_review",), ("todo",), (None,)], "s string")
     assert [r[0] for r in df.select(tk.status_label("s")).collect()] == ["In Review", "Todo", None]
+
+
+def test_replay_notices_one_per_effective_status_change(spark):
+    props = table(spark, "task_proposals", [
+        {"id": "p1", "task_id": "t", "provider_id": "pp", "manager_id": "m", "status": "pending",
+         "quoted_price": money(100)}])
+    profiles = table(spark, "user_profiles", [{"id": "pp", "user_id": "u-pp", "email": "e", "role": "service_provider"}])
+    acts = table(spark, "app_actions", [
+        action(1, "proposal_action", "p1", {"role": "manager", "action": "counter", "price": 90}, "2026-01-01T00:00:01"),
+        action(2, "proposal_action", "p1", {"role": "service_provider", "action": "counter", "price": 95},
+               "2026-01-01T00:00:02"),
+        action(3, "proposal_action", "p1", {"role": "service_provider", "action": "finalize", "price": 95},
+               "2026-01-01T00:00:03")])
+    applied = wf.applied_proposal_actions(props, acts)
+    notices = wf.replay_status_notices(applied, props, profiles).orderBy("created_at").collect()
+    assert [n.type for n in notices] == ["proposal_updated", "proposal_accepted"]
+    assert all(n.user_id == "u-pp" for n in notices)
