@@ -34,11 +34,12 @@ def resolve_assignees(drafts: DataFrame, profiles: DataFrame, text_col: str = "a
     equi-join key, so no OR join condition is needed."""
     directory = assignee_directory(profiles).join(profiles.select(F.col("id").alias("profile_id"), "email"),
                                                   "profile_id")
-    keys = (directory.select("profile_id", "category", F.explode(F.array("label", "email")).alias("_key"))
+    keys = (directory.select("profile_id", F.col("category").alias("_category"),
+                             F.explode(F.array("label", "email")).alias("_key"))
             .where(F.col("_key").isNotNull())
-            .groupBy("category", "_key").agg(F.min("profile_id").alias("resolved_id")))
-    return drafts.join(keys, (drafts[text_col] == keys["_key"]) & (drafts[category_col] == keys["category"]),
-                       "left").drop("_key", "category")
+            .groupBy("_category", "_key").agg(F.min("profile_id").alias("resolved_id")))
+    return drafts.join(keys, (drafts[text_col] == keys["_key"]) & (drafts[category_col] == keys["_category"]),
+                       "left").drop("_key", "_category")
 
 
 def status_label(status: str | Column) -> Column:
@@ -204,28 +205,17 @@ def chat_history(messages: DataFrame) -> DataFrame:
     return ranked.select("id", "task_id", "position", "sender_label")
 
 
-def message_admission(messages: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Task-chat admission: non-blank text on a task still in ``todo``."""
+def message_admission(messages: DataFrame, tasks: DataFrame, mode: str = "task") -> DataFrame:
+    """Chat admission.  Task chat: non-blank text on a task still in ``todo``.  Negotiation
+    chat: text or at least one attachment, with no status gate."""
+    if mode == "negotiation":
+        has_files = F.coalesce(F.size("attachments"), F.lit(0)) > 0
+        reason = F.when(~has_text("message_text") & ~has_files, F.lit("empty"))
+        return messages.select("id", reason.alias("reason")).select(
+            "id", F.col("reason").isNull().alias("admitted"), "reason")
     status = tasks.select(F.col("id").alias("_t"), F.col("status").alias("_status"))
     df = messages.select("id", "task_id", "message_text").join(status, F.col("task_id") == F.col("_t"), "left")
     reason = (F.when(~has_text("message_text"), F.lit("blank"))
               .when(~F.coalesce(F.col("_status") == "todo", F.lit(False)), F.lit("task_status")))
     return df.select("id", reason.alias("reason")).select("id", F.col("reason").isNull().alias("admitted"),
                                                            "reason")
-
-
-DEFAULT_CHECKLIST = ("Task pending",)
-
-
-def prepare_staff_tasks(drafts: DataFrame) -> DataFrame:
-    """Staff task drafts made ready to save: title and assignee required, blank checklist
-    items dropped (``["Task pending"]`` when none remain), due date and time joined."""
-    items = F.filter(F.coalesce(F.col("checklist"), F.array().cast("array<string>")), lambda x: has_text(x))
-    checklist = F.when(F.size(items) > 0, items).otherwise(F.array(*[F.lit(x) for x in DEFAULT_CHECKLIST]))
-    due = F.try_to_timestamp(F.concat_ws(" ", F.col("due_date").cast("string"),
-                                         F.coalesce(F.col("due_time"), F.lit("00:00"))), F.lit("yyyy-MM-dd HH:mm"))
-    errors = F.filter(F.array(F.when(~has_text("title"), F.lit("title")),
-                              F.when(~has_text("assignee"), F.lit("assignee"))), lambda x: x.isNotNull())
-    return drafts.select("draft_id", F.col("title"), F.col("assignee"), checklist.alias("checklist"),
-                         F.when(F.col("due_date").isNotNull(), due).alias("due_at"), errors.alias("errors")).select(
-        "*", (F.size("errors") == 0).alias("ready"))
