@@ -64,6 +64,15 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, nam
     return df.withColumn(name, F.row_number().over(w).cast("long")).where(F.col(name) <= k)
 
 
+def recent_rows(df: DataFrame, order_col: str, k: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Newest-first listing: ``k`` newest rows per ``by`` group (ties by ``id``), or every row
+    numbered when ``k`` is None."""
+    order = [F.col(order_col).desc_nulls_last(), F.col("id").desc()]
+    if k is None:
+        return positions(df, by, order)
+    return top_k(df, by, order, k)
+
+
 def latest_by(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in ``order`` (a top-1 with partial limit before the shuffle)."""
     return top_k(df, by, order, 1, "_rank").drop("_rank")

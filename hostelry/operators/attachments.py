@@ -88,6 +88,22 @@ def task_attachment_lists(tasks: DataFrame, complaints: DataFrame, proposals: Da
         "task_id", F.coalesce(F.col("_files"), empty).alias("attachments"))
 
 
+def attachments_for(owners: DataFrame, links: DataFrame, files: DataFrame, owner_key: str = "id",
+                    link_key: str = "owner_id") -> DataFrame:
+    """Nested, id-sorted attachment list per owner row through a bridge table.
+
+    ``links`` maps ``link_key`` to ``attachment_id``; ``files`` holds attachment rows
+    (``id``, ``name``, ``size``).  Owners without attachments get an empty list.  For a
+    todo, pass its ``task_id`` as ``owner_key`` to list the task's attachments.
+    """
+    per_owner = (links.select(F.col(link_key).alias("_owner"), F.col("attachment_id").alias("_att")).distinct()
+                 .join(files.select(F.col("id").alias("_att"), F.struct("id", "name", "size").alias("file")), "_att")
+                 .groupBy("_owner").agg(F.sort_array(F.collect_list("file")).alias("_files")))
+    empty = F.array().cast(ArrayType(FILE))
+    return owners.join(per_owner, F.col(owner_key) == F.col("_owner"), "left").drop("_owner").withColumn(
+        "attachments_list", F.coalesce(F.col("_files"), empty)).drop("_files")
+
+
 # Upload limits: (files per batch, MiB per file).
 TASK_UPLOAD_LIMITS = (10, 50)
 QUOTE_UPLOAD_LIMITS = (5, 25)

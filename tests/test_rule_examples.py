@@ -147,3 +147,23 @@ def test_replay_notices_one_per_effective_status_change(spark):
     notices = wf.replay_status_notices(applied, props, profiles).orderBy("created_at").collect()
     assert [n.type for n in notices] == ["proposal_updated", "proposal_accepted"]
     assert all(n.user_id == "u-pp" for n in notices)
+
+
+def test_attachments_for_todos_through_their_task(spark):
+    from hostelry.operators.attachments import attachments_for
+    todos = table(spark, "todo_list", [{"id": "d1", "task_id": "t1", "provider_id": "p", "status": "pending",
+                                        "title": "x", "priority": "low"},
+                                       {"id": "d2", "task_id": "t2", "provider_id": "p", "status": "pending",
+                                        "title": "y", "priority": "low"}])
+    links = spark.createDataFrame([("t1", "b"), ("t1", "a"), ("t1", "a")], "owner_id string, attachment_id string")
+    files = spark.createDataFrame([("a", "a.pdf", 1), ("b", "b.png", 2)], "id string, name string, size long")
+    got = {r.id: [f.id for f in r.attachments_list] for r in attachments_for(todos, links, files, "task_id").collect()}
+    assert got == {"d1": ["a", "b"], "d2": []}
+
+
+def test_recent_rows_top_k_and_full_listing(spark):
+    from hostelry.functions.rank import recent_rows
+    df = spark.createDataFrame([(str(i), "g", i) for i in range(6)], "id string, g string, t int")
+    top = [r.id for r in recent_rows(df, "t", 2, ["g"]).orderBy("position").collect()]
+    full = [r.id for r in recent_rows(df, "t").orderBy("position").collect()]
+    assert top == ["5", "4"] and full == ["5", "4", "3", "2", "1", "0"]
