@@ -51,40 +51,62 @@ def visible_tasks(tasks: DataFrame, profiles: DataFrame) -> DataFrame:
     return _union([assigned.select("viewer_id", "task_id"), managed.select("viewer_id", "task_id")]).distinct()
 
 
-def visible_task_rows(responses: DataFrame, proposals: DataFrame, todos: DataFrame, messages: DataFrame,
-                      tasks: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Responses, quotes, todos and chat: task creator, the row's provider, the quote's manager,
-    or (chat) the task's assignee.  The manager role alone grants nothing here."""
+def task_row_viewers(df: DataFrame, table: str, tasks: DataFrame, profiles: DataFrame, extra: list[str],
+                     via_provider: bool, via_assignee: bool) -> DataFrame:
+    """Candidate viewers (table_name, row_id, viewer_id) of task-owned rows: the task's creator,
+    plus the row's provider account, the quote's manager or the task assignee's account."""
     account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_account"))
     task_cols = tasks.select(F.col("id").alias("_task"), F.col("created_by").alias("_creator"),
                              F.col("assigned_to").alias("_assignee"))
+    rows = df.select(F.col("id").alias("row_id"), "task_id", *extra).join(
+        task_cols, F.col("task_id") == F.col("_task"), "left")
+    ids = [F.col("_creator")]
+    if via_provider:
+        rows = rows.join(account, F.col("provider_id") == F.col("_pid"), "left").withColumnRenamed(
+            "_account", "_provider_account").drop("_pid")
+        ids.append(F.col("_provider_account"))
+    if via_assignee:
+        rows = rows.join(account, F.col("_assignee") == F.col("_pid"), "left").withColumnRenamed(
+            "_account", "_assignee_account").drop("_pid")
+        ids.append(F.col("_assignee_account"))
+    if "manager_id" in extra:
+        ids.append(F.col("manager_id"))
+    return rows.select(F.lit(table).alias("table_name"), "row_id",
+                       F.explode(F.array_distinct(F.array(*ids))).alias("viewer_id")).where(
+        F.col("viewer_id").isNotNull())
+
 
-    def candidates(df: DataFrame, table: str, extra: list[str], via_provider: bool, via_assignee: bool):
-        rows = df.select(F.col("id").alias("row_id"), "task_id", *extra).join(
-            task_cols, F.col("task_id") == F.col("_task"), "left")
-        ids = [F.col("_creator")]
-        if via_provider:
-            rows = rows.join(account, F.col("provider_id") == F.col("_pid"), "left").withColumnRenamed(
-                "_account", "_provider_account").drop("_pid")
-            ids.append(F.col("_provider_account"))
-        if via_assignee:
-            rows = rows.join(account, F.col("_assignee") == F.col("_pid"), "left").withColumnRenamed(
-                "_account", "_assignee_account").drop("_pid")
-            ids.append(F.col("_assignee_account"))
-        if "manager_id" in extra:
-            ids.append(F.col("manager_id"))
-        return rows.select(F.lit(table).alias("table_name"), "row_id",
-                           F.explode(F.array_distinct(F.array(*ids))).alias("viewer_id"))
-
-    parts = [candidates(responses, "task_responses", ["provider_id"], True, False),
-             candidates(proposals, "task_proposals", ["provider_id", "manager_id"], True, False),
-             candidates(todos, "todo_list", ["provider_id"], True, False),
-             candidates(messages, "task_messages", [], False, True)]
-    rows = _union(parts).where(F.col("viewer_id").isNotNull())
-    return rows.join(viewers(profiles), "viewer_id", "left_semi").select(
+def visible_task_rows(responses: DataFrame, proposals: DataFrame, todos: DataFrame, messages: DataFrame,
+                      tasks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Responses, quotes, todos and chat: task creator, the row's provider, the quote's manager,
+    or (chat) the task's assignee.  The manager role alone grants nothing here."""
+    parts = [task_row_viewers(responses, "task_responses", tasks, profiles, ["provider_id"], True, False),
+             task_row_viewers(proposals, "task_proposals", tasks, profiles, ["provider_id", "manager_id"], True, False),
+             task_row_viewers(todos, "todo_list", tasks, profiles, ["provider_id"], True, False),
+             task_row_viewers(messages, "task_messages", tasks, profiles, [], False, True)]
+    return _union(parts).join(viewers(profiles), "viewer_id", "left_semi").select(
         "viewer_id", "table_name", "row_id").distinct()
 
 
+def visible_message_attachments(links: DataFrame, messages: DataFrame, proposals: DataFrame, tasks: DataFrame,
+                                profiles: DataFrame) -> DataFrame:
+    """(account, message, attachment) readable for chat attachments: the message's sender, or the
+    provider or manager of any quote on the message's task - and, since the rule's own lookup is
+    itself under row rules, only if that account may also read the message."""
+    msg = messages.select(F.col("id").alias("message_id"), "task_id", "sender_id")
+    account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_acct"))
+    quote_people = (proposals.join(account, F.col("provider_id") == F.col("_pid"), "left")
+                    .select("task_id", F.explode(F.array_distinct(F.array("_acct", "manager_id"))).alias("viewer_id"))
+                    .where(F.col("viewer_id").isNotNull()).distinct())
+    l = links.select("message_id", "attachment_id").join(msg, "message_id")
+    senders = l.select(F.col("sender_id").alias("viewer_id"), "message_id", "attachment_id")
+    via_quotes = l.join(quote_people, "task_id").select("viewer_id", "message_id", "attachment_id")
+    candidates = senders.unionByName(via_quotes).where(F.col("viewer_id").isNotNull())
+    readable = task_row_viewers(messages, "task_messages", tasks, profiles, [], False, True).select(
+        "viewer_id", F.col("row_id").alias("message_id"))
+    return candidates.join(readable, ["viewer_id", "message_id"], "left_semi").distinct()
+
+
 def visible_own_rows(df: DataFrame, owner_col: str, profiles: DataFrame, table: str,
                      managers_see_all: bool = False) -> DataFrame:
     """Rows owned by the viewer (``owner_col`` = account), plus all rows for managers if granted."""

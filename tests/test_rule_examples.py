@@ -167,3 +167,21 @@ def test_recent_rows_top_k_and_full_listing(spark):
     top = [r.id for r in recent_rows(df, "t", 2, ["g"]).orderBy("position").collect()]
     full = [r.id for r in recent_rows(df, "t").orderBy("position").collect()]
     assert top == ["5", "4"] and full == ["5", "4", "3", "2", "1", "0"]
+
+
+def test_message_attachment_rule_needs_message_access(spark):
+    from hostelry.operators.access import visible_message_attachments
+    # accounts, tasks and messages made up for the test
+    profiles = table(spark, "user_profiles", [{"id": "pp", "user_id": "u-prov", "email": "e", "role": "service_provider"},
+                                              {"id": "pa", "user_id": "u-asg", "email": "e", "role": "service_provider"},
+                                              {"id": "pm", "user_id": "u-mgr", "email": "e", "role": "manager"}])
+    tasks = table(spark, "tasks", [{"id": "t1", "title": "x", "created_by": "u-mgr", "assigned_to": "pa",
+                                    "created_at": ts("2026-01-01T00:00:00")}])
+    messages = table(spark, "task_messages", [{"id": "m1", "task_id": "t1", "sender_id": "u-asg",
+                                               "sender_role": "service_provider", "message_text": "hi"}])
+    proposals = table(spark, "task_proposals", [{"id": "q1", "task_id": "t1", "provider_id": "pp", "manager_id": "u-mgr",
+                                                 "status": "pending"}])
+    links = spark.createDataFrame([("m1", "f1")], "message_id string, attachment_id string")
+    got = sorted(r.viewer_id for r in visible_message_attachments(links, messages, proposals, tasks, profiles).collect())
+    # the quoting provider is a candidate but cannot read the message itself
+    assert got == ["u-asg", "u-mgr"]
