@@ -49,8 +49,9 @@ def table_quality_audit(spark: SparkSession, root: str, output: str | None = Non
     summary row per table is returned."""
     t = Tables(spark, root)
     tables = {name: t.get(name) for name in WORKFLOW_TABLES}
-    orphans = qc.orphan_references(tables)
     run = RunOutput(spark, "table_quality_audit", output)
+    # every table's check reads the orphan list, so it is computed and written once
+    orphans = run.write(qc.orphan_references(tables), "orphan_references")
     summaries = []
     for name, df in tables.items():
         key = KEYS[name]

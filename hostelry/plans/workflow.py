@@ -360,17 +360,23 @@ def registration_validation(spark: SparkSession, root: str) -> DataFrame:
     return wf.validate_registrations(Tables(spark, root).app_actions)
 
 
-def report_export(spark: SparkSession, root: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def report_export(spark: SparkSession, root: str, output: str | None = None, fmt: str = "parquet",
+                  files_per_date: int = 1, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Export notifications partitioned by UTC creation date and verify the folder reads back.
 
-    Returns one row per written partition with its row count.
+    Rows are clustered by (date, hash bucket of id) before the write, so each date
+    folder gets ``files_per_date`` files (split further every ``max_rows_per_file``
+    rows) instead of one small file per writing task.  Returns one row per written
+    partition with its row count; the export is checked by reading the folder back.
     """
     notes = Tables(spark, root).notifications.withColumn("created_date", utc_date("created_at"))
-    run = RunOutput(spark, "report_export", output)
-    written = run.write(notes, "notifications", partition_by=["created_date"], fmt=fmt)
-    source_rows = notes.count()
-    back_rows = written.count()
-    if back_rows != source_rows:
-        raise RuntimeError(f"export wrote {back_rows} rows for {source_rows} input rows")
-    return written.groupBy(F.col("created_date").cast("date").alias("created_date")).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"))
+    clustered = notes.repartition(F.col("created_date"), F.pmod(F.xxhash64("id"), F.lit(files_per_date)))
+    path = RunOutput(spark, "report_export", output).table_path("notifications")
+    (clustered.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", str(max_rows_per_file))
+     .partitionBy("created_date").save(path))
+    counts = notes.groupBy("created_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    written = spark.read.format(fmt).load(path).count()
+    expected = counts.agg(F.sum("rows")).first()[0] or 0
+    if written != expected:
+        raise RuntimeError(f"export read back {written} rows for {expected} input rows")
+    return counts
