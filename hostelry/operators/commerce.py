@@ -114,30 +114,25 @@ def _channel_subtotals(orders: DataFrame, catalog: DataFrame, channel: str, extr
     return with_line_totals(subset, catalog).withColumnRenamed("subtotal", "sub")
 
 
-def price_dining(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Dining: sub + 8% tax + 5 room-service fee + tip - points (cap 20%), unrounded."""
-    df = _channel_subtotals(orders, catalog, "dining", ["order_type", "tip_amount", "tip_percent"])
-    tax = (F.col("sub") * dec("0.08")).cast(FINE)
+# Each channel's charges as column expressions over an order row with its subtotal ``sub``.
+
+def dining_parts(sub: Column) -> dict[str, Column]:
+    """Dining: 8% tax, 5 room-service fee, tip (amount, else percent of sub + tax + fee), points cap 20%."""
+    tax = (sub * dec("0.08")).cast(FINE)
     fee = F.when(F.col("order_type") == "room_service", dec(5)).otherwise(dec(0)).cast(FINE)
-    df = df.select("*", tax.alias("tax"), fee.alias("fee"))
     pct = F.coalesce(F.col("tip_percent"), F.lit(0)).cast("decimal(10,0)") / dec(100)
-    tip = F.coalesce(F.col("tip_amount").cast(FINE),
-                     (pct * (F.col("sub") + F.col("tax") + F.col("fee"))).cast(FINE))
-    df = df.select("*", tip.alias("tip"), redemption("points", "use_points", "0.20", "sub").alias("discount"))
-    total = F.col("sub") + F.col("tax") + F.col("fee") + F.col("tip") - F.col("discount")
-    return df.select(F.col("id").alias("order_id"), F.col("sub").cast(FINE).alias("sub"), "tax", "fee", "tip",
-                     "discount", total.cast(FINE).alias("total"))
+    tip = F.coalesce(F.col("tip_amount").cast(FINE), (pct * (sub + tax + fee)).cast(FINE))
+    discount = redemption("points", "use_points", "0.20", sub)
+    return {"tax": tax, "fee": fee, "tip": tip, "discount": discount,
+            "total": (sub + tax + fee + tip - discount).cast(FINE)}
 
 
-def price_event_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Event tickets: sub + 5% fee + 8% tax (both on sub) - points (cap 15%); tiers are not charged."""
-    df = _channel_subtotals(orders, catalog, "events", [])
-    df = df.select("*", (F.col("sub") * dec("0.05")).cast(FINE).alias("fee"),
-                   (F.col("sub") * dec("0.08")).cast(FINE).alias("tax"),
-                   redemption("points", "use_points", "0.15", "sub").alias("discount"))
-    total = F.col("sub") + F.col("fee") + F.col("tax") - F.col("discount")
-    return df.select(F.col("id").alias("order_id"), F.col("sub").cast(FINE).alias("sub"), "fee", "tax",
-                     "discount", total.cast(FINE).alias("total"))
+def event_parts(sub: Column) -> dict[str, Column]:
+    """Events: 5% service fee and 8% tax on the subtotal, points cap 15%; tiers are not charged."""
+    fee = (sub * dec("0.05")).cast(FINE)
+    tax = (sub * dec("0.08")).cast(FINE)
+    discount = redemption("points", "use_points", "0.15", sub)
+    return {"fee": fee, "tax": tax, "discount": discount, "total": (sub + fee + tax - discount).cast(FINE)}
 
 
 # Shipping charge by method, and delivery days by method.
@@ -146,36 +141,81 @@ DELIVERY_DAYS = {"standard": 5, "express": 2, "overnight": 1, "pickup": 1}
 FREE_SHIPPING_FROM = "100"
 
 
-def price_shop_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Shop: sub + 8% tax + shipping (free from 100) - points (cap 20%), and the delivery date."""
-    df = _channel_subtotals(orders, catalog, "shop", ["shipping_method", "placed_at"])
+def shop_parts(sub: Column) -> dict[str, Column]:
+    """Shop: 8% tax, shipping by method (free for every method from 100), points cap 20%."""
     method = F.col("shipping_method")
     fee = dec(0)
     for name, amount in SHIPPING_FEES.items():
         fee = F.when(method == name, dec(amount)).otherwise(fee)
-    shipping = F.when(F.col("sub") >= dec(FREE_SHIPPING_FROM), dec(0)).otherwise(fee).cast(FINE)
+    shipping = F.when(sub >= dec(FREE_SHIPPING_FROM), dec(0)).otherwise(fee).cast(FINE)
+    tax = (sub * dec("0.08")).cast(FINE)
+    discount = redemption("points", "use_points", "0.20", sub)
     days = F.lit(None).cast("int")
     for name, n in DELIVERY_DAYS.items():
         days = F.when(method == name, F.lit(n)).otherwise(days)
-    df = df.select("*", (F.col("sub") * dec("0.08")).cast(FINE).alias("tax"), shipping.alias("shipping"),
-                   redemption("points", "use_points", "0.20", "sub").alias("discount"),
-                   F.date_add(utc_date("placed_at"), days).alias("delivery_date"))
-    total = F.col("sub") + F.col("tax") + F.col("shipping") - F.col("discount")
-    return df.select(F.col("id").alias("order_id"), F.col("sub").cast(FINE).alias("sub"), "tax", "shipping",
-                     "discount", total.cast(FINE).alias("total"), "delivery_date")
+    return {"tax": tax, "shipping": shipping, "discount": discount,
+            "total": (sub + tax + shipping - discount).cast(FINE),
+            "delivery_date": F.date_add(utc_date("placed_at"), days)}
+
+
+def travel_parts(sub: Column) -> dict[str, Column]:
+    """Travel: insurance 8% of sub and photos 75 (optional), 8% tax on everything, points cap 20%."""
+    add_ons = (F.when(F.coalesce(F.col("insurance"), F.lit(False)), sub * dec("0.08")).otherwise(dec(0))
+               + F.when(F.coalesce(F.col("photo_package"), F.lit(False)), dec(75)).otherwise(dec(0))).cast(FINE)
+    tax = ((sub + add_ons) * dec("0.08")).cast(FINE)
+    discount = redemption("points", "use_points", "0.20", sub)
+    return {"add_ons": add_ons, "tax": tax, "discount": discount,
+            "total": (sub + add_ons + tax - discount).cast(FINE)}
+
+
+CHANNEL_PARTS = {"dining": dining_parts, "events": event_parts, "shop": shop_parts, "travel": travel_parts}
+CHANNEL_COLUMNS = {"dining": ["order_type", "tip_amount", "tip_percent"], "events": [],
+                   "shop": ["shipping_method", "placed_at"], "travel": ["insurance", "photo_package"]}
+
+
+def _price_channel(orders: DataFrame, catalog: DataFrame, channel: str, outputs: list[str]) -> DataFrame:
+    df = _channel_subtotals(orders, catalog, channel, CHANNEL_COLUMNS[channel])
+    parts = CHANNEL_PARTS[channel](F.col("sub"))
+    return df.select(F.col("id").alias("order_id"), F.col("sub").cast(FINE).alias("sub"),
+                     *[parts[o].alias(o) for o in outputs])
+
+
+def price_dining(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Dining: sub + 8% tax + 5 for room service + tip - points (cap 20%), unrounded."""
+    return _price_channel(orders, catalog, "dining", ["tax", "fee", "tip", "discount", "total"])
+
+
+def price_event_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Event tickets: sub + 5% fee + 8% tax (both on sub) - points (cap 15%); tiers are not charged."""
+    return _price_channel(orders, catalog, "events", ["fee", "tax", "discount", "total"])
+
+
+def price_shop_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Shop: sub + 8% tax + shipping (free from 100) - points (cap 20%), and the delivery date."""
+    return _price_channel(orders, catalog, "shop", ["tax", "shipping", "discount", "total", "delivery_date"])
 
 
 def price_travel_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Travel: (sub + insurance 8% of sub + photos 75) x 1.08 - points (cap 20%)."""
-    df = _channel_subtotals(orders, catalog, "travel", ["insurance", "photo_package"])
-    add_ons = (F.when(F.coalesce(F.col("insurance"), F.lit(False)), F.col("sub") * dec("0.08")).otherwise(dec(0))
-               + F.when(F.coalesce(F.col("photo_package"), F.lit(False)), dec(75)).otherwise(dec(0)))
-    df = df.select("*", add_ons.cast(FINE).alias("add_ons"))
-    df = df.select("*", ((F.col("sub") + F.col("add_ons")) * dec("0.08")).cast(FINE).alias("tax"),
-                   redemption("points", "use_points", "0.20", "sub").alias("discount"))
-    total = F.col("sub") + F.col("add_ons") + F.col("tax") - F.col("discount")
-    return df.select(F.col("id").alias("order_id"), F.col("sub").cast(FINE).alias("sub"), "add_ons", "tax",
-                     "discount", total.cast(FINE).alias("total"))
+    return _price_channel(orders, catalog, "travel", ["add_ons", "tax", "discount", "total"])
+
+
+def checkout_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(order_id, total) of every order of every channel.
+
+    All cart channels share one line-total pass; each row then takes its channel's
+    formula.  Room bookings are priced by ``price_bookings``.
+    """
+    cols = sorted({c for cs in CHANNEL_COLUMNS.values() for c in cs})
+    carts = orders.where(F.col("channel").isin(*CHANNEL_PARTS)).select("id", "channel", "lines", "points",
+                                                                        "use_points", *cols)
+    priced = with_line_totals(carts, catalog)
+    total = F.lit(None).cast(FINE)
+    for channel, parts in CHANNEL_PARTS.items():
+        total = F.when(F.col("channel") == channel, parts(F.col("subtotal"))["total"]).otherwise(total)
+    carts_total = priced.select(F.col("id").alias("order_id"), total.alias("total"))
+    rooms_total = price_bookings(orders, catalog).select("order_id", F.col("total").cast(FINE).alias("total"))
+    return carts_total.unionByName(rooms_total)
 
 
 # Receipt code prefix and the number of trailing epoch-millisecond digits, per channel.

@@ -77,11 +77,7 @@ def checkout_pricing(spark: SparkSession, root: str, output: str | None = None)
     """
     t = Tables(spark, root)
     orders, catalog = t.guest_orders, t.catalog
-    totals = (ops.price_bookings(orders, catalog).select("order_id", "total")
-              .unionByName(ops.price_dining(orders, catalog).select("order_id", "total"))
-              .unionByName(ops.price_event_orders(orders, catalog).select("order_id", "total"))
-              .unionByName(ops.price_shop_orders(orders, catalog).select("order_id", "total"))
-              .unionByName(ops.price_travel_orders(orders, catalog).select("order_id", "total")))
+    totals = ops.checkout_totals(orders, catalog)
     receipts = ops.order_receipts(orders).join(ops.validate_checkouts(orders), "order_id", "left")
     table = receipts.join(totals, "order_id", "left").select(
         "order_id", "channel", "receipt_code", "card_last4", F.col("total").cast("decimal(18,4)").alias("total"),
