@@ -34,8 +34,9 @@ def with_line_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
                            F.col("lines").alias("_lines"))
     exploded = tagged.select("_rid", "_o", F.explode_outer("_lines").alias("_l"))
     priced = exploded.join(_prices(catalog), F.col("_l.item_id") == F.col("_item"), "left")
-    per_order = priced.groupBy("_rid").agg(
-        F.first("_o").alias("_o"),
+    # grouping by the row tag and the (functionally dependent) order struct keeps the
+    # aggregation hash-based: no per-group "first" buffer that would force a sort
+    per_order = priced.groupBy("_rid", "_o").agg(
         F.coalesce(F.sum("_l.quantity"), F.lit(0)).cast("long").alias("items"),
         F.coalesce(F.sum(F.col("_price") * F.col("_l.quantity")), dec(0)).cast(SUM).alias("subtotal"))
     return per_order.select("_o.*", "items", "subtotal")
