@@ -2,11 +2,14 @@
 
 A counter is +1 per insert and -1 per update that marks a notification read,
 floored at 0 after every step, in (ts, seq) order.  A floored walk ends at
-``S_n - min(S_0..S_n)`` (running sums S, S_0 = 0), and two consecutive runs
-combine as ``(t, m) = (t1 + t2, min(m1, t1 + m2))``.  So each user's state is
-the summary (t, m) of everything older than the lateness bound plus the
-recent events themselves; a late event is placed in order among the recent
-ones, and events older than the bound are folded into the summary.
+``S_n - min(S_0..S_n)`` (running sums S, S_0 = 0), and consecutive runs of
+events combine through their summaries ``(t, m)`` = (total, lowest prefix).
+
+State is kept per (user, hour bucket), not per user, so a very busy account is
+spread over many keys: each bucket holds its own events until the watermark
+(event time minus the lateness bound) passes its end, and emits its summary
+whenever it changes.  The counter view folds the latest bucket summaries of
+each user in bucket order - a running sum of totals plus a minimum.
 """
 
 from __future__ import annotations
@@ -18,76 +21,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.rank import latest_by
-from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, text_struct
+from ..functions.rank import running_sum
 from ..session import ship_package
+from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, text_struct
 from .common import StreamRun, read_changes, run_available
 
 DEFAULT_LATENESS_DAYS = 30
-MICROS_PER_DAY = 86_400_000_000
+BUCKET_MICROS = 3_600_000_000
 
-OUTPUT = "user_id string, unread long, seen_micros long"
-STATE = "t long, m long, horizon long, ev_ts array<long>, ev_seq array<long>, ev_d array<long>"
+OUTPUT = "user_id string, bucket long, t long, m long"
+STATE = "ev_ts array<long>, ev_seq array<long>, ev_d array<long>"
 
 
 def counter_steps(changes: DataFrame) -> DataFrame:
-    """(user_id, ts, seq, delta) per notification change."""
+    """(user_id, ts, bucket, seq, delta) per notification change."""
     schema = text_struct(ROW_IMAGE_FIELDS["notifications"])
     n, o = F.from_json("new_row", schema), F.from_json("old_row", schema)
     user = F.coalesce(n.user_id, o.user_id)
     read_now = F.coalesce(as_bool(n.is_read), F.lit(False)) & ~F.coalesce(as_bool(o.is_read), F.lit(False))
     delta = F.when(F.col("op") == "INSERT", 1).when((F.col("op") == "UPDATE") & read_now, -1).otherwise(0)
-    return changes.select(user.alias("user_id"), F.unix_micros("ts").alias("ts_micros"), "seq",
+    micros = F.unix_micros("ts")
+    return changes.select(user.alias("user_id"), "ts", micros.alias("ts_micros"),
+                          F.floor(micros / F.lit(BUCKET_MICROS)).cast("long").alias("bucket"), "seq",
                           delta.cast("long").alias("delta")).where(F.col("user_id").isNotNull())
 
 
-def _fold(t: int, m: int, deltas) -> tuple[int, int]:
+def summarize(deltas) -> tuple[int, int]:
+    """(total, lowest prefix including the empty one) of deltas in order."""
+    t, m = 0, 0
     for d in deltas:
         t += int(d)
         m = min(m, t)
     return t, m
 
 
-def make_counter_function(lateness_days: int = DEFAULT_LATENESS_DAYS):
-    lateness = lateness_days * MICROS_PER_DAY
+def make_bucket_function(lateness_days: int = DEFAULT_LATENESS_DAYS):
+    lateness_ms = lateness_days * 86_400_000
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         if state.exists:
-            t, m, horizon, ev_ts, ev_seq, ev_d = state.get
-            recent = pd.DataFrame({"ts_micros": list(ev_ts), "seq": list(ev_seq), "delta": list(ev_d)})
+            ev_ts, ev_seq, ev_d = state.get
+            held = pd.DataFrame({"ts_micros": list(ev_ts), "seq": list(ev_seq), "delta": list(ev_d)})
         else:
-            t, m, horizon = 0, 0, None
-            recent = pd.DataFrame({"ts_micros": [], "seq": [], "delta": []})
-        frames = [recent] + [b[["ts_micros", "seq", "delta"]] for b in batches]
-        ev = pd.concat(frames, ignore_index=True).astype("int64")
-        if horizon is not None:
-            ev = ev[ev["ts_micros"] >= horizon]
-        ev = ev.drop_duplicates("seq").sort_values(["ts_micros", "seq"])
-        if len(ev):
-            new_horizon = int(ev["ts_micros"].max()) - lateness
-            horizon = new_horizon if horizon is None else max(horizon, new_horizon)
-        old = ev[ev["ts_micros"] < horizon] if horizon is not None else ev.iloc[0:0]
-        keep = ev.drop(old.index)
-        t, m = _fold(t, m, old["delta"])
-        total, low = _fold(t, m, keep["delta"])
-        state.update((t, m, horizon, keep["ts_micros"].tolist(), keep["seq"].tolist(), keep["delta"].tolist()))
-        seen = int(ev["ts_micros"].max()) if len(ev) else 0
-        yield pd.DataFrame({"user_id": [key[0]], "unread": [total - low], "seen_micros": [seen]})
+            held = pd.DataFrame({"ts_micros": [], "seq": [], "delta": []})
+        ev = pd.concat([held] + [b[["ts_micros", "seq", "delta"]] for b in batches], ignore_index=True)
+        ev = ev.astype("int64").drop_duplicates("seq").sort_values(["ts_micros", "seq"])
+        state.update((ev["ts_micros"].tolist(), ev["seq"].tolist(), ev["delta"].tolist()))
+        bucket_end_ms = (int(key[1]) + 1) * (BUCKET_MICROS // 1000)
+        state.setTimeoutTimestamp(bucket_end_ms + lateness_ms)
+        t, m = summarize(ev["delta"])
+        yield pd.DataFrame({"user_id": [key[0]], "bucket": [int(key[1])], "t": [t], "m": [m]})
 
     return update
 
 
+def fold_buckets(summaries: DataFrame) -> DataFrame:
+    """Per user: ``T_n - min(0, min_j(T_{j-1} + m_j))`` over buckets in order."""
+    prefix = running_sum(summaries, ["user_id"], [F.col("bucket")], "t", "_upto")
+    low = (F.col("_upto") - F.col("t") + F.col("m"))
+    return prefix.groupBy("user_id").agg(F.sum("t").alias("_total"), F.min(low).alias("_low")).select(
+        "user_id", (F.col("_total") - F.least(F.lit(0).cast("long"), F.col("_low"))).cast("long").alias("unread"))
+
+
 def unread_count_stream(spark: SparkSession, feed: str, base: str | None = None,
                         max_files_per_trigger: int | None = None,
                         lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
     ship_package(spark)
     run = StreamRun(spark, "unread_count_stream", base)
     steps = counter_steps(read_changes(spark, feed, "notifications", None, max_files_per_trigger))
-    counters = steps.groupBy("user_id").applyInPandasWithState(
-        make_counter_function(lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(lambda: counters.writeStream.outputMode("update").foreachBatch(run.batch_writer())
+    steps = steps.withWatermark("ts", f"{lateness_days} days")
+    buckets = steps.groupBy("user_id", "bucket").applyInPandasWithState(
+        make_bucket_function(lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    run_available(lambda: buckets.writeStream.outputMode("update").foreachBatch(run.batch_writer())
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
     log = run.read_log()
     if log is None:
         return spark.createDataFrame([], "user_id string, unread long")
-    return latest_by(log, ["user_id"], [F.col("batch_id").desc()]).select("user_id", "unread")
+    latest = log.groupBy("user_id", "bucket").agg(F.max_by(F.struct("t", "m"), "batch_id").alias("s")).select(
+        "user_id", "bucket", "s.t", "s.m")
+    return fold_buckets(latest)
