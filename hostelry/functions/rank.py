@@ -5,11 +5,9 @@ without sending a whole group to one task: a global range-partitioned sort
 splits a hot group across tasks, each task numbers its slice, and a small
 per-(task, group) count table supplies the offset of each slice.
 
-The slice tags come from physical partitions, so the tagged rows are
-materialized once with a reliable ``checkpoint()`` (in the checkpoint folder
-the session names): every later step then reads the same tags, whatever
-adaptive execution does to the shuffle reads, and a lost executor cannot
-re-tag rows differently.
+The slice tags come from physical partitions of a range shuffle with an
+explicit partition count, which adaptive execution leaves as it is, so every
+consumer of the tags reads the same values.
 
 ``top_k`` keeps the first ``k`` rows per group with ``row_number() <= k``;
 Spark plans it as a partial ``WindowGroupLimit`` before the shuffle, so at
@@ -26,18 +24,18 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def _tag_slices(ordered: DataFrame) -> DataFrame:
-    """Tag rows of a globally sorted frame with their partition (slice) and in-slice order,
-    materialized so that the tags are read back identically by every consumer."""
-    tagged = ordered.select("*", F.spark_partition_id().alias("_slice"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    sc = ordered.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; skew-safe ranking needs a checkpoint folder")
-        sc.setCheckpointDir(configured)
-    return tagged.checkpoint(eager=True)
+def _tag_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Range-partition rows on ``keys`` into a fixed number of slices, sort each slice and tag
+    rows with their slice and in-slice order.
+
+    The shuffle has an explicit partition count, so adaptive execution neither coalesces
+    nor locally re-reads it: every consumer, and every recomputation after a lost
+    executor, sees the same slices in the same (total) order and hence the same tags.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return ranged.select("*", F.spark_partition_id().alias("_slice"),
+                         F.monotonically_increasing_id().alias("_mid"))
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -47,7 +45,7 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: s
     """
     cols = df.columns
     keys = [F.col(c) for c in by]
-    tagged = _tag_slices(df.orderBy(*keys, *order))
+    tagged = _tag_slices(df, [*keys, *order])
     slices = tagged.groupBy("_slice", *by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("_slice", *[F.col(c).alias(f"_k_{c}") for c in by], "_first",
@@ -87,7 +85,7 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value
     earlier slices of a group are added as an offset.
     """
     cols = df.columns
-    tagged = _tag_slices(df.orderBy(*[F.col(c) for c in by], *order))
+    tagged = _tag_slices(df, [*[F.col(c) for c in by], *order])
     local = Window.partitionBy("_slice", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     tagged = tagged.withColumn("_local", F.sum(value).over(local))
     slices = tagged.groupBy("_slice", *by).agg(F.sum(value).alias("_total"))
