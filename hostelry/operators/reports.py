@@ -254,3 +254,40 @@ def vendor_accounts(quotes: DataFrame, as_of: dt.datetime, quote_valid_days: int
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def provider_workload(profiles: DataFrame, todos: DataFrame, proposals: DataFrame, responses: DataFrame,
+                      as_of: dt.datetime, recent_days: int = 30) -> DataFrame:
+    """Per service profile: open and overdue todos, open quotes and responses in the last
+    ``recent_days`` - a dispatcher's view for spreading new tasks."""
+    providers = profiles.where(F.col("service_category").isin("internal", "external")).select(
+        F.col("id").alias("profile_id"), F.col("service_category").alias("category"))
+    open_todo = ~F.col("status").eqNullSafe(F.lit("completed"))
+    overdue = open_todo & F.col("due_date").isNotNull() & (utc_midnight("due_date") < F.lit(as_of))
+    t = todos.groupBy(F.col("provider_id").alias("_p1")).agg(F.count_if(open_todo).alias("open_todos"),
+                                                            F.count_if(overdue).alias("overdue_todos"))
+    q = proposals.where(F.col("status").isin("pending", "counter_proposed")).groupBy(
+        F.col("provider_id").alias("_p2")).agg(F.count(F.lit(1)).alias("open_quotes"))
+    since = as_of - dt.timedelta(days=recent_days)
+    r = responses.where((F.col("created_at") >= F.lit(since)) & (F.col("created_at") < F.lit(as_of))).groupBy(
+        F.col("provider_id").alias("_p3")).agg(F.count(F.lit(1)).alias("recent_responses"))
+    j = (providers.join(t, F.col("profile_id") == F.col("_p1"), "left")
+         .join(q, F.col("profile_id") == F.col("_p2"), "left")
+         .join(r, F.col("profile_id") == F.col("_p3"), "left"))
+    return j.select("profile_id", "category", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
+                                                ("open_todos", "overdue_todos", "open_quotes", "recent_responses")])
+
+
+# Age buckets of the complaint backlog: (label, lower bound in hours), ascending.
+BACKLOG_BUCKETS = (("under_1d", 0), ("1_3d", 24), ("3_7d", 72), ("over_7d", 168))
+
+
+def complaint_backlog(complaints: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Unresolved complaints (open or acknowledged, created before ``as_of``) by type and age bucket."""
+    live = complaints.where(F.col("status").isin("open", "acknowledged") & (F.col("created_at") < F.lit(as_of)))
+    age = hours_between(F.lit(as_of), "created_at")
+    bucket = F.lit(BACKLOG_BUCKETS[0][0])
+    for label, low in BACKLOG_BUCKETS[1:]:
+        bucket = F.when(age >= low, F.lit(label)).otherwise(bucket)
+    return live.groupBy("complaint_type", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).cast("long").alias("complaints"), F.max(age).alias("oldest_hours"))

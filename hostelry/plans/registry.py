@@ -96,6 +96,8 @@ JOBS = {
     "complaint_resolution_funnel": reports.complaint_resolution_funnel,
     "provider_response_latency": reports.provider_response_latency,
     "manager_workload": reports.manager_workload,
+    "provider_workload": reports.provider_workload,
+    "complaint_backlog_aging": reports.complaint_backlog_aging,
     "trending_tags": reports.trending_tags,
     "daily_active_users_approx": reports.daily_active_users_approx,
     "distinct_guests_by_channel_approx": reports.distinct_guests_by_channel_approx,

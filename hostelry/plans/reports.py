@@ -108,3 +108,14 @@ def vendor_accounts(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:
     """Per vendor (quoting provider): accepted, pending and declined quote value, distinct tasks
     with an accepted quote, and pending quotes still valid ``quote_valid_days`` after submission."""
     return rp.vendor_accounts(Tables(spark, root).task_proposals, instant(as_of), quote_valid_days)
+
+
+def provider_workload(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z") -> DataFrame:
+    """Open and overdue todos, open quotes and recent responses per service provider."""
+    t = Tables(spark, root)
+    return rp.provider_workload(t.user_profiles, t.todo_list, t.task_proposals, t.task_responses, instant(as_of))
+
+
+def complaint_backlog_aging(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z") -> DataFrame:
+    """Unresolved complaints by type and age bucket."""
+    return rp.complaint_backlog(Tables(spark, root).complaints, instant(as_of))
