@@ -1,11 +1,15 @@
 """Streaming profile-edit debounce: the final value of each keystroke burst.
 
 A burst is a maximal run of edits of one (profile, field) whose consecutive
-edits are at most ``gap_ms`` apart.  Each (profile, field) keeps its recent
-edits in state (bounded by the lateness horizon); every batch re-forms the
-bursts of the keys it touched and emits them.  Because a late edit can only
-extend or join bursts, the view keeps, per key, the emitted bursts that no
-later-emitted burst contains.
+edits are at most ``gap_ms`` apart.  State is kept per (profile, field, hour):
+each hour's recent edits until the watermark (event time minus the lateness
+bound) passes the hour's end, so even a very busy field is spread over many
+keys.  Every batch re-forms and emits the bursts of the hours it touched.
+
+The view first keeps, per hour, the emitted bursts no later emission contains
+(a late edit can only extend or join bursts), then joins bursts of adjacent
+hours that are at most ``gap_ms`` apart - with the rank-keyed neighbour join and
+running sums, not a per-field window.
 """
 
 from __future__ import annotations
@@ -17,24 +21,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.rank import running_sum, with_neighbor
 from ..operators.workflow import edit_column
-from ..sources.feeds import text_struct
 from ..session import ship_package
+from ..sources.feeds import text_struct
 from .common import StreamRun, read_actions, run_available
 
 DEFAULT_LATENESS_DAYS = 1
-MICROS_PER_DAY = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
-OUTPUT = ("profile_id string, field string, burst_start_micros long, end_micros long, value string, "
+OUTPUT = ("profile_id string, field string, hour long, burst_start_micros long, end_micros long, value string, "
           "edits long")
-STATE = "horizon long, ids array<string>, ts array<long>, seq array<long>, vals array<string>"
+STATE = "ids array<string>, ts array<long>, seq array<long>, vals array<string>"
 
 
 def edit_events(actions: DataFrame) -> DataFrame:
     p = F.from_json("payload", text_struct(("field", "value")))
+    micros = F.unix_micros("ts")
     return actions.where(F.col("kind") == "profile_edit").select(
-        F.col("target_id").alias("profile_id"), p.field.alias("field"), "action_id",
-        F.unix_micros("ts").alias("ts_micros"), "seq", p.value.alias("value"))
+        F.col("target_id").alias("profile_id"), p.field.alias("field"),
+        F.floor(micros / F.lit(HOUR_MICROS)).cast("long").alias("hour"), "action_id", "ts",
+        micros.alias("ts_micros"), "seq", p.value.alias("value"))
 
 
 def bursts(ev: pd.DataFrame, gap_micros: int) -> pd.DataFrame:
@@ -48,32 +55,28 @@ def bursts(ev: pd.DataFrame, gap_micros: int) -> pd.DataFrame:
 
 
 def make_burst_function(gap_ms: int = 500, lateness_days: int = DEFAULT_LATENESS_DAYS):
-    gap, lateness = gap_ms * 1000, lateness_days * MICROS_PER_DAY
+    gap = gap_ms * 1000
+    lateness_ms = lateness_days * 86_400_000
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         if state.exists:
-            horizon, ids, ts, seq, vals = state.get
+            ids, ts, seq, vals = state.get
             held = pd.DataFrame({"action_id": list(ids), "ts_micros": list(ts), "seq": list(seq),
                                  "value": list(vals)})
         else:
-            horizon, held = None, pd.DataFrame({"action_id": [], "ts_micros": [], "seq": [], "value": []})
+            held = pd.DataFrame({"action_id": [], "ts_micros": [], "seq": [], "value": []})
         cols = ["action_id", "ts_micros", "seq", "value"]
         ev = pd.concat([held] + [b[cols] for b in batches], ignore_index=True)
         ev["ts_micros"] = ev["ts_micros"].astype("int64")
         ev["seq"] = ev["seq"].astype("int64")
-        if horizon is not None:
-            ev = ev[ev["ts_micros"] >= horizon]
         ev = ev.drop_duplicates("action_id").sort_values(["ts_micros", "seq"]).reset_index(drop=True)
-        if ev.empty:
-            return
+        state.update((ev["action_id"].tolist(), ev["ts_micros"].tolist(), ev["seq"].tolist(), ev["value"].tolist()))
+        state.setTimeoutTimestamp((int(key[2]) + 1) * (HOUR_MICROS // 1000) + lateness_ms)
         out = bursts(ev, gap)
-        new_horizon = int(ev["ts_micros"].max()) - lateness
-        horizon = new_horizon if horizon is None else max(horizon, new_horizon)
-        closed_end = out.loc[out["end_micros"] < horizon, "end_micros"]
-        if len(closed_end):
-            ev = ev[ev["ts_micros"] > int(closed_end.max())]
-        state.update((horizon, ev["action_id"].tolist(), ev["ts_micros"].tolist(), ev["seq"].tolist(),
-                      ev["value"].tolist()))
+        out.insert(0, "hour", int(key[2]))
         out.insert(0, "field", key[1])
         out.insert(0, "profile_id", key[0])
         yield out
@@ -81,16 +84,27 @@ def make_burst_function(gap_ms: int = 500, lateness_days: int = DEFAULT_LATENESS
     return update
 
 
-def burst_view(log: DataFrame) -> DataFrame:
-    """Final bursts: per key, the emitted bursts not contained in another (latest emission wins)."""
-    w = (Window.partitionBy("profile_id", "field")
+def burst_view(log: DataFrame, gap_ms: int = 500) -> DataFrame:
+    """Final bursts from the emitted per-hour bursts."""
+    w = (Window.partitionBy("profile_id", "field", "hour")
          .orderBy(F.col("burst_start_micros").asc(), F.col("end_micros").desc(), F.col("batch_id").desc()))
     prev_end = F.max("end_micros").over(w.rowsBetween(Window.unboundedPreceding, -1))
     kept = log.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNull()
                                                        | (F.col("end_micros") > F.col("_prev_end")))
-    return kept.select("profile_id", edit_column(F.col("field")).alias("column"),
-                       F.timestamp_micros("burst_start_micros").alias("burst_start"),
-                       F.timestamp_micros("end_micros").alias("ts"), "value", F.col("edits").cast("long"))
+    kept = kept.select("profile_id", "field", "burst_start_micros", "end_micros", "value", "edits")
+    # join bursts of neighbouring hours that are within the gap of each other
+    key, order = ["profile_id", "field"], [F.col("burst_start_micros"), F.col("end_micros")]
+    paired = with_neighbor(kept, key, order, ["end_micros"], -1, "prev_").drop("_pos")
+    new = F.when(F.col("prev_end_micros").isNull()
+                 | (F.col("burst_start_micros") - F.col("prev_end_micros") > F.lit(gap_ms * 1000)), 1).otherwise(0)
+    numbered = running_sum(paired.withColumn("_new", new.cast("long")).drop("prev_end_micros"), key, order, "_new",
+                           "_burst")
+    merged = numbered.groupBy("profile_id", "field", "_burst").agg(
+        F.min("burst_start_micros").alias("_start"), F.max("end_micros").alias("_end"),
+        F.max_by("value", "end_micros").alias("value"), F.sum("edits").alias("edits"))
+    return merged.select("profile_id", edit_column(F.col("field")).alias("column"),
+                         F.timestamp_micros("_start").alias("burst_start"), F.timestamp_micros("_end").alias("ts"),
+                         "value", F.col("edits").cast("long"))
 
 
 def streaming_profile_edits(spark: SparkSession, feed: str, base: str | None = None,
@@ -99,12 +113,13 @@ def streaming_profile_edits(spark: SparkSession, feed: str, base: str | None = N
     ship_package(spark)
     run = StreamRun(spark, "streaming_profile_edits", base)
     ev = edit_events(read_actions(spark, feed, ("profile_edit",), max_files_per_trigger))
-    out = ev.groupBy("profile_id", "field").applyInPandasWithState(
-        make_burst_function(gap_ms, lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+    ev = ev.withWatermark("ts", f"{lateness_days} days")
+    out = ev.groupBy("profile_id", "field", "hour").applyInPandasWithState(
+        make_burst_function(gap_ms, lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
     run_available(lambda: out.writeStream.outputMode("update").foreachBatch(run.batch_writer())
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
     log = run.read_log()
     if log is None:
         return spark.createDataFrame([], "profile_id string, column string, burst_start timestamp, "
                                          "ts timestamp, value string, edits long")
-    return burst_view(log)
+    return burst_view(log, gap_ms)
