@@ -11,6 +11,9 @@ snapshot is the last logged winner per row that is not a DELETE.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +54,7 @@ def change_feed_capture(spark: SparkSession, feed: str, base: str | None = None,
     run = StreamRun(spark, "change_feed_capture", base)
     run_available(lambda: start_capture(spark, feed, run, None, max_files_per_trigger))
     live = live_rows(spark, run)
-    path = write_table(live, f"{run.base}/snapshots/{_stamp(spark)}", partition_by=["table_name"])
+    path = write_table(live, f"{run.base}/snapshots/{_stamp()}", partition_by=["table_name"])
     return spark.read.parquet(path).select("table_name", "row_id", "row_json", "last_ts", "last_seq")
 
 
@@ -65,7 +68,5 @@ def live_task_board(spark: SparkSession, feed: str, base: str | None = None,
         F.count(F.lit(1)).cast("long").alias("tasks"), F.count("n.assigned_to").cast("long").alias("assigned"))
 
 
-def _stamp(spark: SparkSession) -> str:
-    import time
-    import uuid
+def _stamp() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
