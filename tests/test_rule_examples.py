@@ -197,3 +197,13 @@ def test_staff_task_preparation(spark):
     got = {r.draft_id: r for r in prepare_staff_tasks(drafts).collect()}
     assert got["d1"].checklist == ["check seal"] and got["d1"].ready and got["d1"].due_at.hour == 14
     assert got["d2"].checklist == ["Task pending"] and got["d2"].errors == ["title", "assignee"]
+
+
+def test_fan_out_refuses_an_unbounded_recipient_set(spark):
+    import pytest
+    from hostelry.functions.fanout import fan_out
+    rows = spark.createDataFrame([("c1",), ("c2",)], "id string")
+    recipients = spark.createDataFrame([(f"m{i}",) for i in range(5)], "manager string")
+    assert fan_out(rows, recipients, max_recipients=5).count() == 10
+    with pytest.raises(ValueError):
+        fan_out(rows, recipients, max_recipients=4)
