@@ -52,7 +52,7 @@ def table_quality_audit(spark: SparkSession, root: str, output: str | None = Non
     run = RunOutput(spark, "table_quality_audit", output)
     # every table's check reads the orphan list, so it is computed and written once
     orphans = run.write(qc.orphan_references(tables), "orphan_references")
-    summaries = []
+    audited_tables = {}
     for name, df in tables.items():
         key = KEYS[name]
         dup_keys = qc.duplicate_keys(df, name, key).select(F.col("key_value").alias("_dup"))
@@ -66,10 +66,12 @@ def table_quality_audit(spark: SparkSession, root: str, output: str | None = Non
                           F.when(F.col("_dup").isNotNull(), F.array(F.lit(f"{key}:duplicate")))
                           .otherwise(F.array().cast("array<string>")),
                           F.coalesce(F.col("_orphans"), F.array().cast("array<string>")))
-        audited = checked.select(*df.columns, errors.alias("errors")).withColumn("accepted", F.size("errors") == 0)
-        written = run.write(audited, name, partition_by=["accepted"])
-        summaries.append(written.groupBy(F.lit(name).alias("table_name")).agg(
-            F.count(F.lit(1)).cast("long").alias("rows"),
-            F.count_if(F.col("accepted").cast("boolean")).cast("long").alias("accepted"),
-            F.count_if(~F.col("accepted").cast("boolean")).cast("long").alias("quarantined")))
+        audited_tables[name] = checked.select(*df.columns, errors.alias("errors")).withColumn(
+            "accepted", F.size("errors") == 0)
+    written_tables = run.write_many(audited_tables, {name: ["accepted"] for name in audited_tables})
+    summaries = [written.groupBy(F.lit(name).alias("table_name")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(F.col("accepted").cast("boolean")).cast("long").alias("accepted"),
+        F.count_if(~F.col("accepted").cast("boolean")).cast("long").alias("quarantined"))
+        for name, written in written_tables.items()]
     return reduce(DataFrame.unionByName, summaries)

@@ -265,7 +265,7 @@ def cascade_delete(spark: SparkSession, root: str, before: str = "2025-04-01T00:
     t = Tables(spark, root)
     tables = {name: t.get(name) for name in ("tasks", *wf.CHILD_TABLES)}
     run = RunOutput(spark, "cascade_delete", output)
-    kept = {name: run.write(df, name) for name, df in wf.purge_tasks(tables, instant(before)).items()}
+    kept = run.write_many(wf.purge_tasks(tables, instant(before)))
     return wf.purge_counts(tables, kept)
 
 

@@ -6,7 +6,8 @@ verifies it and cuts the lineage of what follows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +46,15 @@ class RunOutput:
         """Write a table of this run and return it read back."""
         path = write_table(df, self.table_path(name), partition_by, fmt)
         return read_back(self.spark, path, fmt)
+
+    def write_many(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
+                   parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables of this run as concurrent Spark jobs and return them read back.
+
+        Each write is its own job; submitting them from a few threads lets the
+        scheduler run their stages side by side instead of one table at a time.
+        """
+        parts = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self.write, df, name, parts.get(name, ())) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
