@@ -1,6 +1,7 @@
 """Workflow rules as set-based transforms: task creation and response notices,
 todos from acceptances and negotiations, proposal replay, todo status events,
-profile provisioning and patches, and cascading deletes."""
+profile provisioning and patches, cascading deletes, sign-up checks, and the
+processing of task and response forms."""
 
 from __future__ import annotations
 
