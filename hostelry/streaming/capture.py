@@ -6,7 +6,9 @@ Redeliveries and late rows cannot change a winner wrongly: a redelivered
 event ties with itself and a late older event loses to the newer one, and a
 winning DELETE stays as a tombstone so an older update cannot revive the row.
 Each batch writes the winners it changed to ``log/batch_id=N``; the live
-snapshot is the last logged winner per row that is not a DELETE.
+snapshot is the last logged winner per row that is not a DELETE.  After each
+run the log is folded into ``compacted/upto=N``, so a view reads one compacted
+table plus the batches logged since, not the whole history.
 """
 
 from __future__ import annotations
@@ -36,13 +38,50 @@ def start_capture(spark: SparkSession, feed: str, run: StreamRun, table: str | N
             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
 
 
+def _child_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numeric suffixes of ``<prefix>N`` folders under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def _winners_since(spark: SparkSession, run: StreamRun) -> tuple[DataFrame | None, int]:
+    """Latest logged winner per row: the last compaction plus the batches logged after it."""
+    compactions = _child_dirs(spark, f"{run.base}/compacted", "upto=")
+    upto = compactions[-1] if compactions else -1
+    batches = [b for b in _child_dirs(spark, run.log, "batch_id=") if b > upto]
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{run.base}/compacted/upto={upto}").withColumn("batch_id", F.lit(upto)))
+    if batches:
+        parts.append(spark.read.option("basePath", run.log).parquet(*[f"{run.log}/batch_id={b}" for b in batches])
+                     .select("table_name", "row_id", "w", "batch_id"))
+    if not parts:
+        return None, upto
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = both.groupBy("table_name", "row_id").agg(F.max_by("w", "batch_id").alias("w"))
+    return latest, max([upto, *batches])
+
+
+def compact(spark: SparkSession, run: StreamRun) -> None:
+    """Fold the logged batches into ``compacted/upto=<last batch>`` (tombstones included), so
+    later views read one compacted table plus the batches that follow it."""
+    latest, last = _winners_since(spark, run)
+    if latest is None or last in _child_dirs(spark, f"{run.base}/compacted", "upto="):
+        return
+    latest.write.mode("overwrite").parquet(f"{run.base}/compacted/upto={last}")
+
+
 def live_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The current live rows from the capture log (last logged winner per row)."""
-    log = run.read_log()
-    if log is None:
+    """The current live rows: the latest logged winner per row that is not a DELETE."""
+    latest, _ = _winners_since(spark, run)
+    if latest is None:
         schema = "table_name string, row_id string, row_json string, last_ts timestamp, last_seq bigint"
         return spark.createDataFrame([], schema)
-    latest = log.groupBy("table_name", "row_id").agg(F.max_by("w", "batch_id").alias("w"))
     return latest.where(F.col("w.op").isin("INSERT", "UPDATE")).select(
         "table_name", "row_id", F.col("w.new_row").alias("row_json"), F.col("w.ts").alias("last_ts"),
         F.col("w.seq").alias("last_seq"))
@@ -53,6 +92,7 @@ def change_feed_capture(spark: SparkSession, feed: str, base: str | None = None,
     """Drain the feed into the capture log, then write and return the per-table live snapshot."""
     run = StreamRun(spark, "change_feed_capture", base)
     run_available(lambda: start_capture(spark, feed, run, None, max_files_per_trigger))
+    compact(spark, run)
     live = live_rows(spark, run)
     path = write_table(live, f"{run.base}/snapshots/{_stamp()}", partition_by=["table_name"])
     return spark.read.parquet(path).select("table_name", "row_id", "row_json", "last_ts", "last_seq")
@@ -63,6 +103,7 @@ def live_task_board(spark: SparkSession, feed: str, base: str | None = None,
     """Live task counts by status, from the streaming capture of the task feed."""
     run = StreamRun(spark, "live_task_board", base)
     run_available(lambda: start_capture(spark, feed, run, "tasks", max_files_per_trigger))
+    compact(spark, run)
     rows = live_rows(spark, run).select(F.from_json("row_json", text_struct(ROW_IMAGE_FIELDS["tasks"])).alias("n"))
     return rows.groupBy(F.col("n.status").alias("status")).agg(
         F.count(F.lit(1)).cast("long").alias("tasks"), F.count("n.assigned_to").cast("long").alias("assigned"))
