@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..sources.feeds import ROW_IMAGE_FIELDS, text_struct
 from ..sources.sinks import write_table
-from .common import StreamRun, read_changes, run_available
+from .common import StreamRun, compact_log, read_changes, resolved_log, run_available
 
 WINNER = "struct<op:string,new_row:string,ts:timestamp,seq:bigint>"
 
@@ -38,47 +38,19 @@ def start_capture(spark: SparkSession, feed: str, run: StreamRun, table: str | N
             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
 
 
-def _child_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numeric suffixes of ``<prefix>N`` folders under ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
-
-
-def _winners_since(spark: SparkSession, run: StreamRun) -> tuple[DataFrame | None, int]:
-    """Latest logged winner per row: the last compaction plus the batches logged after it."""
-    compactions = _child_dirs(spark, f"{run.base}/compacted", "upto=")
-    upto = compactions[-1] if compactions else -1
-    batches = [b for b in _child_dirs(spark, run.log, "batch_id=") if b > upto]
-    parts = []
-    if upto >= 0:
-        parts.append(spark.read.parquet(f"{run.base}/compacted/upto={upto}").withColumn("batch_id", F.lit(upto)))
-    if batches:
-        parts.append(spark.read.option("basePath", run.log).parquet(*[f"{run.log}/batch_id={b}" for b in batches])
-                     .select("table_name", "row_id", "w", "batch_id"))
-    if not parts:
-        return None, upto
-    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = both.groupBy("table_name", "row_id").agg(F.max_by("w", "batch_id").alias("w"))
-    return latest, max([upto, *batches])
+def latest_winners(rows: DataFrame) -> DataFrame:
+    """Latest logged winner per row (by batch), keeping its batch id."""
+    return rows.groupBy("table_name", "row_id").agg(
+        F.max_by(F.struct("w", "batch_id"), "batch_id").alias("_l")).select("table_name", "row_id", "_l.w", "_l.batch_id")
 
 
 def compact(spark: SparkSession, run: StreamRun) -> None:
-    """Fold the logged batches into ``compacted/upto=<last batch>`` (tombstones included), so
-    later views read one compacted table plus the batches that follow it."""
-    latest, last = _winners_since(spark, run)
-    if latest is None or last in _child_dirs(spark, f"{run.base}/compacted", "upto="):
-        return
-    latest.write.mode("overwrite").parquet(f"{run.base}/compacted/upto={last}")
+    compact_log(spark, run, latest_winners)
 
 
 def live_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The current live rows: the latest logged winner per row that is not a DELETE."""
-    latest, _ = _winners_since(spark, run)
+    latest, _ = resolved_log(spark, run, latest_winners)
     if latest is None:
         schema = "table_name string, row_id string, row_json string, last_ts timestamp, last_seq bigint"
         return spark.createDataFrame([], schema)

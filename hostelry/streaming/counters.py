@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.rank import running_sum
 from ..session import ship_package
 from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, text_struct
-from .common import StreamRun, read_changes, run_available
+from .common import StreamRun, compact_log, read_changes, resolved_log, run_available
 
 DEFAULT_LATENESS_DAYS = 30
 BUCKET_MICROS = 3_600_000_000
@@ -97,9 +97,14 @@ def unread_count_stream(spark: SparkSession, feed: str, base: str | None = None,
         make_bucket_function(lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
     run_available(lambda: buckets.writeStream.outputMode("update").foreachBatch(run.batch_writer())
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    log = run.read_log()
-    if log is None:
+    compact_log(spark, run, latest_summaries)
+    latest, _ = resolved_log(spark, run, latest_summaries)
+    if latest is None:
         return spark.createDataFrame([], "user_id string, unread long")
-    latest = log.groupBy("user_id", "bucket").agg(F.max_by(F.struct("t", "m"), "batch_id").alias("s")).select(
-        "user_id", "bucket", "s.t", "s.m")
-    return fold_buckets(latest)
+    return fold_buckets(latest.drop("batch_id"))
+
+
+def latest_summaries(rows: DataFrame) -> DataFrame:
+    """Latest logged summary per (user, bucket), keeping its batch id."""
+    return rows.groupBy("user_id", "bucket").agg(F.max_by(F.struct("t", "m", "batch_id"), "batch_id").alias("s")).select(
+        "user_id", "bucket", "s.t", "s.m", "s.batch_id")

@@ -25,7 +25,7 @@ from ..functions.rank import running_sum, with_neighbor
 from ..operators.workflow import edit_column
 from ..session import ship_package
 from ..sources.feeds import text_struct
-from .common import StreamRun, read_actions, run_available
+from .common import StreamRun, compact_log, read_actions, resolved_log, run_available
 
 DEFAULT_LATENESS_DAYS = 1
 HOUR_MICROS = 3_600_000_000
@@ -84,14 +84,20 @@ def make_burst_function(gap_ms: int = 500, lateness_days: int = DEFAULT_LATENESS
     return update
 
 
-def burst_view(log: DataFrame, gap_ms: int = 500) -> DataFrame:
-    """Final bursts from the emitted per-hour bursts."""
+def current_hour_bursts(rows: DataFrame) -> DataFrame:
+    """Per hour, the emitted bursts no later emission contains (latest emission first)."""
     w = (Window.partitionBy("profile_id", "field", "hour")
          .orderBy(F.col("burst_start_micros").asc(), F.col("end_micros").desc(), F.col("batch_id").desc()))
     prev_end = F.max("end_micros").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    kept = log.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNull()
-                                                       | (F.col("end_micros") > F.col("_prev_end")))
-    kept = kept.select("profile_id", "field", "burst_start_micros", "end_micros", "value", "edits")
+    kept = rows.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNull()
+                                                        | (F.col("end_micros") > F.col("_prev_end")))
+    return kept.select("profile_id", "field", "hour", "burst_start_micros", "end_micros", "value", "edits",
+                       "batch_id")
+
+
+def burst_view(current: DataFrame, gap_ms: int = 500) -> DataFrame:
+    """Final bursts: the current per-hour bursts joined across hours within the gap."""
+    kept = current.select("profile_id", "field", "burst_start_micros", "end_micros", "value", "edits")
     # join bursts of neighbouring hours that are within the gap of each other
     key, order = ["profile_id", "field"], [F.col("burst_start_micros"), F.col("end_micros")]
     paired = with_neighbor(kept, key, order, ["end_micros"], -1, "prev_").drop("_pos")
@@ -118,8 +124,9 @@ def streaming_profile_edits(spark: SparkSession, feed: str, base: str | None = N
         make_burst_function(gap_ms, lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
     run_available(lambda: out.writeStream.outputMode("update").foreachBatch(run.batch_writer())
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    log = run.read_log()
-    if log is None:
+    compact_log(spark, run, current_hour_bursts)
+    current, _ = resolved_log(spark, run, current_hour_bursts)
+    if current is None:
         return spark.createDataFrame([], "profile_id string, column string, burst_start timestamp, "
                                          "ts timestamp, value string, edits long")
-    return burst_view(log, gap_ms)
+    return burst_view(current, gap_ms)
