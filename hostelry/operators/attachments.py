@@ -158,6 +158,6 @@ def ingest_files(spark: SparkSession, folder: str, user_id: str, base_url: str,
     return files.select(
         F.sha2(F.concat_ws("|", F.lit(user_id), F.col("path")), 256).alias("id"), F.lit(user_id).alias("user_id"),
         key.alias("filename"), name.alias("original_name"), F.col("length").alias("file_size"), mime.alias("mime_type"),
-        F.concat(F.lit(base_url.rstrip("/") + "/"), key).alias("b2_url"), key.alias("b2_file_id"),
+        F.concat(F.lit(base_url.rstrip("/") + "/"), key).alias("file_url"), key.alias("file_key"),
         kind.alias("file_type"), F.lit(True).alias("is_public"), F.lit(as_of).alias("created_at"),
         F.lit(as_of).alias("updated_at"))
