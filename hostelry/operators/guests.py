@@ -127,7 +127,8 @@ def cart_state(actions: DataFrame) -> DataFrame:
     floored at 0, whose final value is ``S_n - least(0, min S_i)`` for the
     unfloored running sums ``S_i`` starting at ``S_0 = v0``.
     """
-    ev = actions_of(actions, list(CART_KINDS)).select(
+    # an event without a cart id belongs to no cart
+    ev = actions_of(actions, list(CART_KINDS)).where(F.col("target_id").isNotNull()).select(
         F.col("target_id").alias("cart_id"), "kind", F.col("p.item_id").alias("item_id"),
         as_long("p.quantity").alias("quantity"), F.struct("ts", "seq").alias("_at"))
     clears = ev.where(F.col("kind") == "cart_clear").groupBy("cart_id").agg(F.max("_at").alias("_cleared"))
