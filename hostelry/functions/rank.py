@@ -5,9 +5,9 @@ without sending a whole group to one task: a global range-partitioned sort
 splits a hot group across tasks, each task numbers its slice, and a small
 per-(task, group) count table supplies the offset of each slice.
 
-The slice tags come from physical partitions of a range shuffle with an
-explicit partition count, which adaptive execution leaves as it is, so every
-consumer of the tags reads the same values.
+The slice tags come from physical partitions of a sampled range shuffle, so
+they are materialized once with a reliable checkpoint and every later step
+reads the same tags.
 
 ``top_k`` keeps the first ``k`` rows per group with ``row_number() <= k``;
 Spark plans it as a partial ``WindowGroupLimit`` before the shuffle, so at
@@ -25,17 +25,25 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit
 
 
 def _tag_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Range-partition rows on ``keys`` into a fixed number of slices, sort each slice and tag
-    rows with their slice and in-slice order.
+    """Range-partition rows on ``keys`` into a fixed number of slices, sort each slice, tag
+    rows with their slice and in-slice order, and materialize the tags.
 
-    The shuffle has an explicit partition count, so adaptive execution neither coalesces
-    nor locally re-reads it: every consumer, and every recomputation after a lost
-    executor, sees the same slices in the same (total) order and hence the same tags.
+    Range bounds come from sampling, and every execution of a range shuffle samples
+    afresh; the tags are therefore written once with a reliable ``checkpoint()`` (in
+    the checkpoint folder the session names), so every consumer - and every
+    recomputation after a lost executor - reads the same tags.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; skew-safe ranking needs a checkpoint folder")
+        sc.setCheckpointDir(configured)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    return ranged.select("*", F.spark_partition_id().alias("_slice"),
-                         F.monotonically_increasing_id().alias("_mid"))
+    tagged = ranged.select("*", F.spark_partition_id().alias("_slice"),
+                           F.monotonically_increasing_id().alias("_mid"))
+    return tagged.checkpoint(eager=True)
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:

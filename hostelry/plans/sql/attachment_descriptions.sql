@@ -17,6 +17,6 @@ SELECT owner_type, owner_id, attachment_id,
             WHEN lower(ext) IN ('zip', 'rar', '7z', 'tar', 'gz') THEN 'archive' ELSE 'other' END AS kind,
        coalesce(nullif(upper(ext), ''), 'FILE') AS ext_label,
        CASE WHEN size IS NULL OR size = 0 THEN '' WHEN size < 1024 THEN CAST(size AS VARCHAR) || 'B'
-            WHEN size < 1048576 THEN printf('%.1f', size / 1024.0) || 'KB'
-            ELSE printf('%.1f', size / 1048576.0) || 'MB' END AS size_label
+            WHEN size < 1048576 THEN printf('%.1f', floor(size / 1024.0 * 10 + 0.5) / 10) || 'KB'
+            ELSE printf('%.1f', floor(size / 1048576.0 * 10 + 0.5) / 10) || 'MB' END AS size_label
 FROM e
