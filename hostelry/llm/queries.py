@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat_format import format_conversations, read_conversations
 from .decontamination import find_leaks
 from .line_dedup import deduplicate_lines
+from .html_text import extract_text
+from .neighbours import nearest
 from .packing import pack
+from .scratch import new_folder
 from .simhash import near_duplicates
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from .warc import read_archives, write_archives
 
 TOXIC_FROM = 0.3
 
@@ -62,3 +67,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return pack(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and check, from the formatted text alone, what it says."""
+    read = read_conversations(format_conversations(conversations))
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then report each record as it is read back from the archives."""
+    archives = new_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    return extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
