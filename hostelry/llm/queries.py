@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .chat_format import format_conversations, read_conversations
 from .decontamination import find_leaks
+from .language import fit_language, identify
 from .line_dedup import deduplicate_lines
 from .html_text import extract_text
 from .neighbours import nearest
@@ -93,3 +94,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page."""
     return extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, and whether it was held out of training."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_language(documents.where(~held_out()))
+    return identify(documents.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
