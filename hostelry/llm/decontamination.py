@@ -65,6 +65,12 @@ def _filter_of(codes: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _in_filter(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether the slot of each code is set: always so for the filter's own codes, rarely for others."""
+    slot = codes & np.uint64((1 << FILTER_BITS) - 1)
+    return (bitmap[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & 1 > 0
+
+
 def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) of each item found in a document.
 
@@ -98,8 +104,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = 0.6) -
             for part in text_slices(batch, "text"):
                 words = words_of(part.column("text"))
                 codes, first = grams(words, SEED_WORDS)
-                slot = codes & np.uint64((1 << FILTER_BITS) - 1)
-                hit = (slots[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & 1 > 0
+                hit = _in_filter(slots, codes)
                 rows = pa.array(words.row[first[hit]])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(rows), pa.array(codes[hit].view(np.int64))], ["doc_id", "code"])
 
@@ -122,7 +127,6 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = 0.6) -
         F.collect_list(F.struct("at", "code", F.coalesce("documents", F.lit(0)).alias("documents"))).alias("runs")).mapInArrow(
         choose, "item_id long, code long").distinct()
     pairs = hits.join(seeds, "code").select("doc_id", "item_id").distinct()
-    # a stored table has a known size: small ones are sent to the documents, large ones are shuffled with them
     wanted = stored(pairs.join(items.select("item_id", "words"), "item_id").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("item_id", "words")).alias("_items")), "suspects")
 
@@ -143,6 +147,16 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = 0.6) -
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds)],
                                                  ["doc_id", "item_id", "score", "first_word", "last_word"])
 
+    suspects = spark.sparkContext.broadcast(_filter_of(wanted.select(F.xxhash64("_id").alias("code"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = suspects.value
+        for batch in batches:
+            found = _in_filter(slots, batch.column("code").to_numpy().view(np.uint64))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found))
+
+    # texts without a suspect stay where they are; only the others move to meet their items
+    documents = documents.withColumn("code", F.xxhash64("doc_id")).mapInArrow(keep, "doc_id long, text string")
     aligned = documents.join(wanted, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_items").mapInArrow(
         compare, "doc_id long, item_id long, score double, first_word int, last_word int")
     best = F.max(F.struct("score", F.negative("first_word").alias("_from"), "first_word", "last_word"))
