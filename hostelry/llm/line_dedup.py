@@ -79,7 +79,7 @@ class LineIndex:
         self.levels[0].append(name)
         self._compact()
         # read by path, not by bucket, so that a line found in very many documents can be split
-        repeated = self.spark.read.parquet(path).where("repeated").select("key", "owner")
+        repeated = self.spark.read.schema("key binary, owner long, repeated boolean").parquet(path).where("repeated").select("key", "owner")
         return stored(lines.join(repeated, "key").where("doc_id <> owner").select("doc_id", "version", "line"), "owned-lines")
 
     def _compact(self) -> None:

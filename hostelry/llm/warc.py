@@ -27,6 +27,7 @@ INDEX = "page_id long, bundle string, frame int, position long, size long"
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
            "payload binary")
 RECORD_ID = "urn:page:"
+FRAMES_PER_TASK = 32
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -155,6 +156,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record in the index of `folder`, read from its bundle: see RECORDS for the columns."""
     frames = spark.read.schema(INDEX).parquet(f"{folder}/index").groupBy("bundle", "frame").agg(
         F.collect_list(F.struct("position", "size")).alias("places"))
+    # an index is small beside its archives, so its size says nothing about the work: go by frames
+    tasks = frames.count() // FRAMES_PER_TASK + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, name = None, None
@@ -167,4 +170,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 data = reader.frame(row["frame"])
                 yield pa.RecordBatch.from_pylist([parse_record(data[p["position"]:p["position"] + p["size"]]) for p in row["places"]], schema=kind)
 
-    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(read, RECORDS)
+    return frames.repartitionByRange(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(read, RECORDS)
