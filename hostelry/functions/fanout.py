@@ -1,8 +1,9 @@
-"""Fan-out of rows to a small, bounded recipient set (e.g. every manager).
+"""Fan-out of rows to every member of a role (e.g. every manager).
 
-Some rules address every member of a small role by definition, so their
-output is rows x recipients.  The recipient set is counted first and must
-stay under ``max_recipients``; only then is it broadcast.
+Some rules address a whole role by definition, so their output is rows x
+recipients.  Recipients are split into buckets and each row visits every
+bucket, which makes the pairing an equi-join of any size: Spark broadcasts a
+small recipient set by itself and shuffles a large one.
 """
 
 from __future__ import annotations
@@ -10,21 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_RECIPIENTS = 10_000
+BUCKETS = 16
 
 
-def bounded_recipients(recipients: DataFrame, max_recipients: int = DEFAULT_MAX_RECIPIENTS) -> DataFrame:
-    """Check the size of a recipient set and mark it for broadcast."""
-    n = recipients.count()
-    if n > max_recipients:
-        raise ValueError(f"recipient set has {n} rows, above the broadcast bound {max_recipients}")
-    return F.broadcast(recipients)
-
-
-def fan_out(rows: DataFrame, recipients: DataFrame, condition: Column | None = None,
-            max_recipients: int = DEFAULT_MAX_RECIPIENTS) -> DataFrame:
-    """Pair every row with every recipient satisfying ``condition`` (bounded broadcast)."""
-    small = bounded_recipients(recipients, max_recipients)
-    if condition is None:
-        return rows.crossJoin(small)
-    return rows.join(small, condition, "inner")
+def fan_out(rows: DataFrame, recipients: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Pair every row with every recipient satisfying ``condition``."""
+    bucket = F.pmod(F.xxhash64(*recipients.columns), F.lit(BUCKETS)).cast("int")
+    spread = rows.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))))
+    pairs = spread.join(recipients.withColumn("_bucket", bucket), "_bucket")
+    return (pairs if condition is None else pairs.where(condition)).drop("_bucket")

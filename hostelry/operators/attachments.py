@@ -144,7 +144,8 @@ DEFAULT_MIME = "application/octet-stream"
 
 def ingest_files(spark: SparkSession, folder: str, user_id: str, base_url: str, as_of: dt.datetime,
                  prefix: str = "uploads") -> DataFrame:
-    """Files of a folder -> attachment rows: object key ``prefix/epochMillis-name``, URL
+    """Files of a folder -> attachment rows: object key ``prefix/epochMillis-file-name`` with a code of the
+    file's path, so that files of one name stay apart, URL
     ``base/key``, media type by extension (default octet-stream) and file kind by media type.
     File contents are not read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
@@ -152,7 +153,8 @@ def ingest_files(spark: SparkSession, folder: str, user_id: str, base_url: str,
     name = F.element_at(F.split("path", "/"), -1)
     mime_map = F.create_map(*[F.lit(x) for kv in MIME_TYPES.items() for x in kv])
     mime = F.coalesce(F.element_at(mime_map, F.lower(extension(name))), F.lit(DEFAULT_MIME))
-    key = F.concat(F.lit(prefix + "/"), F.lit(str(int(as_of.timestamp() * 1000))), F.lit("-"), name)
+    key = F.concat(F.lit(prefix + "/"), F.lit(str(int(as_of.timestamp() * 1000))), F.lit("-"),
+                    F.substring(F.sha2("path", 256), 1, 12), F.lit("-"), name)
     kind = (F.when(mime.startswith("image/"), "image").when(mime.startswith("video/"), "video")
             .when(mime.startswith("audio/"), "audio").otherwise("file"))
     return files.select(

@@ -117,21 +117,29 @@ def proposal_status_notices(changes: DataFrame, profiles: DataFrame, dedupe: boo
                        F.concat(F.lit(notify.PROPOSAL_STATUS_PREFIX), new_s).alias("message"), "ts")
 
 
-def unread_counters(changes: DataFrame) -> DataFrame:
-    """Per-user unread counter from notification inserts (+1) and mark-read updates (-1),
-    floored at 0 after each step, in (ts, seq) order.
-
-    The floored walk ends at ``S_n - least(0, min S_i)`` over the unfloored running
-    sums, so only a running sum per user is needed.
-    """
-    ev = changes_of(changes, "notifications")
+def counter_steps(changes: DataFrame) -> DataFrame:
+    """(user_id, ts, seq, delta) per notification change: +1 per insert, -1 per update that marks it read."""
+    ev = changes_of(changes, "notifications", dedupe=False)
     user = F.coalesce(F.col("new.user_id"), F.col("old.user_id"))
     delta = (F.when(F.col("op") == "INSERT", 1)
              .when((F.col("op") == "UPDATE") & F.coalesce(as_bool("new.is_read"), F.lit(False))
                    & ~F.coalesce(as_bool("old.is_read"), F.lit(False)), -1).otherwise(0))
-    steps = ev.select(user.alias("user_id"), "ts", "seq", delta.cast("long").alias("_d")).where(
+    return ev.select(user.alias("user_id"), "ts", "seq", delta.cast("long").alias("delta")).where(
         F.col("user_id").isNotNull())
-    walk = running_sum(steps, ["user_id"], [F.col("ts"), F.col("seq")], "_d", "_s")
+
+
+def fold_counters(steps: DataFrame) -> DataFrame:
+    """Per-user sum of steps in (ts, seq) order, floored at 0 after each; redelivered steps count once.
+
+    The floored walk ends at ``S_n - least(0, min S_i)`` over the unfloored running
+    sums, so only a running sum per user is needed.
+    """
+    walk = running_sum(steps.dropDuplicates(["seq"]), ["user_id"], [F.col("ts"), F.col("seq")], "delta", "_s")
     agg = walk.groupBy("user_id").agg(F.max_by("_s", F.struct("ts", "seq")).alias("_sn"), F.min("_s").alias("_m"))
     return agg.select("user_id", (F.col("_sn") - F.least(F.lit(0).cast("long"), F.col("_m"))).cast("long").alias(
         "unread"))
+
+
+def unread_counters(changes: DataFrame) -> DataFrame:
+    """Per-user unread counter from the notification changes of a feed."""
+    return fold_counters(counter_steps(changes))

@@ -88,15 +88,14 @@ def stay_quotes(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_bookings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Room bookings: stay subtotal + 15% tax (whole units) + untaxed add-ons - points (cap 15%)."""
-    # tag rows straight off the scan (before any shuffle) so both uses below see the same tags
-    tagged = orders.where(F.col("channel") == ROOM).select(
-        F.monotonically_increasing_id().alias("_rid"), "id", "room_id", "check_in", "check_out", "add_on_ids",
+    rooms = orders.where(F.col("channel") == ROOM).select(
+        "id", "room_id", "check_in", "check_out", "add_on_ids",
         "points", "use_points")
-    stays = with_room_rates(tagged, catalog)
-    addons = (tagged.select("_rid", F.explode(F.array_distinct("add_on_ids")).alias("_addon"))
+    stays = with_room_rates(rooms, catalog)
+    addons = (rooms.select(F.col("id").alias("_order"), F.explode(F.array_distinct("add_on_ids")).alias("_addon"))
               .join(_prices(catalog), F.col("_addon") == F.col("_item"), "inner")
-              .groupBy("_rid").agg(F.sum("_price").cast(SUM).alias("add_ons")))
-    priced = stays.join(addons, "_rid", "left")
+              .groupBy("_order").agg(F.sum("_price").cast(SUM).alias("add_ons")))
+    priced = stays.join(addons, F.col("id") == F.col("_order"), "left")
     sub = (F.col("rate") * F.col("nights")).cast(SUM)
     df = priced.select(
         F.col("id").alias("order_id"), sub.alias("sub"),

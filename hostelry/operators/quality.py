@@ -92,8 +92,8 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     Equality is tested on a hash of the whole row, counted per key with the
     partial aggregation of ``groupBy``, so a hot key never gathers its rows.
     """
-    # null flags keep (x, NULL) and (NULL, x) apart, since the hash skips NULL values
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    # a plain hash skips NULLs wherever they are nested; written out as JSON they keep their place
+    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
     per_key = (df.where(F.col(key).isNotNull())
                .select(F.col(key).cast("string").alias("key_value"), row_hash.alias("_h"))
                .groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"), F.min("_h").alias("_lo"),

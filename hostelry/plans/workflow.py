@@ -328,7 +328,8 @@ def notification_outbox(spark: SparkSession, root: str, as_of: str | None = None
     parts.append(notify.notification_rows(created, "task_created", F.concat_ws("|", "task_id", "type", "rule"),
                                           F.col("user_id"), F.col("type"), F.col("message"), F.col("created_at"),
                                           task_id=F.col("task_id")))
-    assigned = ch.assignment_notices(t.row_changes, profiles)
+    # a new task's assignee is already told by the creation rules, so only later changes count here
+    assigned = ch.assignment_notices(t.row_changes.where(F.col("op") == "UPDATE"), profiles)
     parts.append(notify.notification_rows(assigned, "task_assigned_change", F.col("seq"), F.col("user_id"),
                                           F.col("type"), F.col("message"), F.col("ts"), task_id=F.col("task_id")))
     responses = wf.response_notices(wf.processed_responses(t.task_responses, t.tasks, profiles))

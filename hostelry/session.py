@@ -62,39 +62,3 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
     return f"{shared_dir(spark)}/hostelry/{name}/{run}"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the pandas state functions).
-
-    When the shared folder is a local or mounted file system the package is zipped
-    into a fresh run folder there and added with ``addPyFile``, which distributes it
-    to every executor.  On other storage the package must be installed on the
-    executors (the usual deployment), and nothing is shipped.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    target = new_output_dir(spark, "package")
-    if "://" in target and not target.startswith("file:"):
-        _SHIPPED.add(app)
-        return
-    folder = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(folder, exist_ok=True)
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    archive = os.path.join(folder, "hostelry.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -40,7 +40,4 @@ def live_chat_feed(spark: SparkSession, feed: str, base: str | None = None,
     stream = decoded_messages(read_changes(spark, feed, "task_messages", ("INSERT",), max_files_per_trigger))
     run_available(lambda: stream.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start(run.log))
-    log = run.read_log()
-    if log is None:
-        log = spark.createDataFrame([], MESSAGE_LOG)
-    return chat_view(log)
+    return chat_view(run.read_log(MESSAGE_LOG))

@@ -1,110 +1,24 @@
 """Live per-user unread counters from notification inserts and mark-read updates.
 
-A counter is +1 per insert and -1 per update that marks a notification read,
-floored at 0 after every step, in (ts, seq) order.  A floored walk ends at
-``S_n - min(S_0..S_n)`` (running sums S, S_0 = 0), and consecutive runs of
-events combine through their summaries ``(t, m)`` = (total, lowest prefix).
-
-State is kept per (user, hour bucket), not per user, so a very busy account is
-spread over many keys: each bucket holds its own events until the watermark
-(event time minus the lateness bound) passes its end, and emits its summary
-whenever it changes.  The counter view folds the latest bucket summaries of
-each user in bucket order - a running sum of totals plus a minimum.
+The stream only decodes and appends counter steps, so it holds no state and a
+row counts however late it arrives.  The counters are the same fold over those
+steps as in the batch job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..functions.rank import running_sum
-from ..session import ship_package
-from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, text_struct
-from .common import StreamRun, compact_log, read_changes, resolved_log, run_available
-
-DEFAULT_LATENESS_DAYS = 30
-BUCKET_MICROS = 3_600_000_000
-
-OUTPUT = "user_id string, bucket long, t long, m long"
-STATE = "ev_ts array<long>, ev_seq array<long>, ev_d array<long>"
-
-
-def counter_steps(changes: DataFrame) -> DataFrame:
-    """(user_id, ts, bucket, seq, delta) per notification change."""
-    schema = text_struct(ROW_IMAGE_FIELDS["notifications"])
-    n, o = F.from_json("new_row", schema), F.from_json("old_row", schema)
-    user = F.coalesce(n.user_id, o.user_id)
-    read_now = F.coalesce(as_bool(n.is_read), F.lit(False)) & ~F.coalesce(as_bool(o.is_read), F.lit(False))
-    delta = F.when(F.col("op") == "INSERT", 1).when((F.col("op") == "UPDATE") & read_now, -1).otherwise(0)
-    micros = F.unix_micros("ts")
-    return changes.select(user.alias("user_id"), "ts", micros.alias("ts_micros"),
-                          F.floor(micros / F.lit(BUCKET_MICROS)).cast("long").alias("bucket"), "seq",
-                          delta.cast("long").alias("delta")).where(F.col("user_id").isNotNull())
-
 
-def summarize(deltas) -> tuple[int, int]:
-    """(total, lowest prefix including the empty one) of deltas in order."""
-    t, m = 0, 0
-    for d in deltas:
-        t += int(d)
-        m = min(m, t)
-    return t, m
+from ..operators.changes import counter_steps, fold_counters
+from .common import StreamRun, read_changes, run_available
 
-
-def make_bucket_function(lateness_days: int = DEFAULT_LATENESS_DAYS):
-    lateness_ms = lateness_days * 86_400_000
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            ev_ts, ev_seq, ev_d = state.get
-            held = pd.DataFrame({"ts_micros": list(ev_ts), "seq": list(ev_seq), "delta": list(ev_d)})
-        else:
-            held = pd.DataFrame({"ts_micros": [], "seq": [], "delta": []})
-        ev = pd.concat([held] + [b[["ts_micros", "seq", "delta"]] for b in batches], ignore_index=True)
-        ev = ev.astype("int64").drop_duplicates("seq").sort_values(["ts_micros", "seq"])
-        state.update((ev["ts_micros"].tolist(), ev["seq"].tolist(), ev["delta"].tolist()))
-        bucket_end_ms = (int(key[1]) + 1) * (BUCKET_MICROS // 1000)
-        state.setTimeoutTimestamp(bucket_end_ms + lateness_ms)
-        t, m = summarize(ev["delta"])
-        yield pd.DataFrame({"user_id": [key[0]], "bucket": [int(key[1])], "t": [t], "m": [m]})
-
-    return update
-
-
-def fold_buckets(summaries: DataFrame) -> DataFrame:
-    """Per user: ``T_n - min(0, min_j(T_{j-1} + m_j))`` over buckets in order."""
-    prefix = running_sum(summaries, ["user_id"], [F.col("bucket")], "t", "_upto")
-    low = (F.col("_upto") - F.col("t") + F.col("m"))
-    return prefix.groupBy("user_id").agg(F.sum("t").alias("_total"), F.min(low).alias("_low")).select(
-        "user_id", (F.col("_total") - F.least(F.lit(0).cast("long"), F.col("_low"))).cast("long").alias("unread"))
+STEP_LOG = "user_id string, ts timestamp, seq bigint, delta bigint"
 
 
 def unread_count_stream(spark: SparkSession, feed: str, base: str | None = None,
-                        max_files_per_trigger: int | None = None,
-                        lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    ship_package(spark)
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     run = StreamRun(spark, "unread_count_stream", base)
     steps = counter_steps(read_changes(spark, feed, "notifications", None, max_files_per_trigger))
-    steps = steps.withWatermark("ts", f"{lateness_days} days")
-    buckets = steps.groupBy("user_id", "bucket").applyInPandasWithState(
-        make_bucket_function(lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(lambda: buckets.writeStream.outputMode("update").foreachBatch(run.batch_writer())
-                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    compact_log(spark, run, latest_summaries)
-    latest, _ = resolved_log(spark, run, latest_summaries)
-    if latest is None:
-        return spark.createDataFrame([], "user_id string, unread long")
-    return fold_buckets(latest.drop("batch_id"))
-
-
-def latest_summaries(rows: DataFrame) -> DataFrame:
-    """Latest logged summary per (user, bucket), keeping its batch id."""
-    return rows.groupBy("user_id", "bucket").agg(F.max_by(F.struct("t", "m", "batch_id"), "batch_id").alias("s")).select(
-        "user_id", "bucket", "s.t", "s.m", "s.batch_id")
+    run_available(lambda: steps.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start(run.log))
+    return fold_counters(run.read_log(STEP_LOG))

@@ -1,132 +1,48 @@
 """Streaming profile-edit debounce: the final value of each keystroke burst.
 
 A burst is a maximal run of edits of one (profile, field) whose consecutive
-edits are at most ``gap_ms`` apart.  State is kept per (profile, field, hour):
-each hour's recent edits until the watermark (event time minus the lateness
-bound) passes the hour's end, so even a very busy field is spread over many
-keys.  Every batch re-forms and emits the bursts of the hours it touched.
-
-The view first keeps, per hour, the emitted bursts no later emission contains
-(a late edit can only extend or join bursts), then joins bursts of adjacent
-hours that are at most ``gap_ms`` apart - with the rank-keyed neighbour join and
-running sums, not a per-field window.
+edits are at most ``gap_ms`` apart.  The stream only decodes and appends edits,
+so an edit that arrives late still extends or joins its bursts.  Bursts are
+formed over the logged edits with the rank-keyed neighbour join and running
+sums, which spread a very busy field over the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.rank import running_sum, with_neighbor
 from ..operators.workflow import edit_column
-from ..session import ship_package
 from ..sources.feeds import text_struct
-from .common import StreamRun, compact_log, read_actions, resolved_log, run_available
-
-DEFAULT_LATENESS_DAYS = 1
-HOUR_MICROS = 3_600_000_000
+from .common import StreamRun, read_actions, run_available
 
-OUTPUT = ("profile_id string, field string, hour long, burst_start_micros long, end_micros long, value string, "
-          "edits long")
-STATE = "ids array<string>, ts array<long>, seq array<long>, vals array<string>"
+EDIT_LOG = "action_id string, profile_id string, field string, ts timestamp, seq bigint, value string"
 
 
 def edit_events(actions: DataFrame) -> DataFrame:
     p = F.from_json("payload", text_struct(("field", "value")))
-    micros = F.unix_micros("ts")
     return actions.where(F.col("kind") == "profile_edit").select(
-        F.col("target_id").alias("profile_id"), p.field.alias("field"),
-        F.floor(micros / F.lit(HOUR_MICROS)).cast("long").alias("hour"), "action_id", "ts",
-        micros.alias("ts_micros"), "seq", p.value.alias("value"))
-
-
-def bursts(ev: pd.DataFrame, gap_micros: int) -> pd.DataFrame:
-    """Bursts of one key's edits (sorted by ts, seq)."""
-    gaps = ev["ts_micros"].diff()
-    burst_no = (gaps.isna() | (gaps > gap_micros)).cumsum()
-    g = ev.groupby(burst_no.values, sort=True)
-    return pd.DataFrame({"burst_start_micros": g["ts_micros"].first().values,
-                         "end_micros": g["ts_micros"].last().values,
-                         "value": g["value"].last().values, "edits": g.size().values})
-
-
-def make_burst_function(gap_ms: int = 500, lateness_days: int = DEFAULT_LATENESS_DAYS):
-    gap = gap_ms * 1000
-    lateness_ms = lateness_days * 86_400_000
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            ids, ts, seq, vals = state.get
-            held = pd.DataFrame({"action_id": list(ids), "ts_micros": list(ts), "seq": list(seq),
-                                 "value": list(vals)})
-        else:
-            held = pd.DataFrame({"action_id": [], "ts_micros": [], "seq": [], "value": []})
-        cols = ["action_id", "ts_micros", "seq", "value"]
-        ev = pd.concat([held] + [b[cols] for b in batches], ignore_index=True)
-        ev["ts_micros"] = ev["ts_micros"].astype("int64")
-        ev["seq"] = ev["seq"].astype("int64")
-        ev = ev.drop_duplicates("action_id").sort_values(["ts_micros", "seq"]).reset_index(drop=True)
-        state.update((ev["action_id"].tolist(), ev["ts_micros"].tolist(), ev["seq"].tolist(), ev["value"].tolist()))
-        state.setTimeoutTimestamp((int(key[2]) + 1) * (HOUR_MICROS // 1000) + lateness_ms)
-        out = bursts(ev, gap)
-        out.insert(0, "hour", int(key[2]))
-        out.insert(0, "field", key[1])
-        out.insert(0, "profile_id", key[0])
-        yield out
-
-    return update
-
-
-def current_hour_bursts(rows: DataFrame) -> DataFrame:
-    """Per hour, the emitted bursts no later emission contains (latest emission first)."""
-    w = (Window.partitionBy("profile_id", "field", "hour")
-         .orderBy(F.col("burst_start_micros").asc(), F.col("end_micros").desc(), F.col("batch_id").desc()))
-    prev_end = F.max("end_micros").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    kept = rows.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNull()
-                                                        | (F.col("end_micros") > F.col("_prev_end")))
-    return kept.select("profile_id", "field", "hour", "burst_start_micros", "end_micros", "value", "edits",
-                       "batch_id")
+        "action_id", F.col("target_id").alias("profile_id"), p.field.alias("field"), "ts", "seq", p.value.alias("value"))
 
 
-def burst_view(current: DataFrame, gap_ms: int = 500) -> DataFrame:
-    """Final bursts: the current per-hour bursts joined across hours within the gap."""
-    kept = current.select("profile_id", "field", "burst_start_micros", "end_micros", "value", "edits")
-    # join bursts of neighbouring hours that are within the gap of each other
-    key, order = ["profile_id", "field"], [F.col("burst_start_micros"), F.col("end_micros")]
-    paired = with_neighbor(kept, key, order, ["end_micros"], -1, "prev_").drop("_pos")
-    new = F.when(F.col("prev_end_micros").isNull()
-                 | (F.col("burst_start_micros") - F.col("prev_end_micros") > F.lit(gap_ms * 1000)), 1).otherwise(0)
-    numbered = running_sum(paired.withColumn("_new", new.cast("long")).drop("prev_end_micros"), key, order, "_new",
-                           "_burst")
+def burst_view(edits: DataFrame, gap_ms: int = 500) -> DataFrame:
+    """Bursts of logged edits; a redelivered edit counts once and the last edit's value stands, NULL included."""
+    key, order = ["profile_id", "field"], [F.col("ts"), F.col("seq")]
+    paired = with_neighbor(edits.dropDuplicates(["action_id"]), key, order, ["ts"], -1, "prev_").drop("_pos")
+    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    new = F.when(gap <= F.lit(gap_ms * 1000), 0).otherwise(1)
+    numbered = running_sum(paired.withColumn("_new", new.cast("long")).drop("prev_ts"), key, order, "_new", "_burst")
     merged = numbered.groupBy("profile_id", "field", "_burst").agg(
-        F.min("burst_start_micros").alias("_start"), F.max("end_micros").alias("_end"),
-        F.max_by("value", "end_micros").alias("value"), F.sum("edits").alias("edits"))
-    return merged.select("profile_id", edit_column(F.col("field")).alias("column"),
-                         F.timestamp_micros("_start").alias("burst_start"), F.timestamp_micros("_end").alias("ts"),
-                         "value", F.col("edits").cast("long"))
+        F.min("ts").alias("burst_start"), F.max(F.struct("ts", "seq", "value")).alias("_last"), F.count(F.lit(1)).alias("edits"))
+    return merged.select("profile_id", edit_column(F.col("field")).alias("column"), "burst_start",
+                         F.col("_last.ts").alias("ts"), F.col("_last.value").alias("value"), "edits")
 
 
 def streaming_profile_edits(spark: SparkSession, feed: str, base: str | None = None,
-                            max_files_per_trigger: int | None = None, gap_ms: int = 500,
-                            lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    ship_package(spark)
+                            max_files_per_trigger: int | None = None, gap_ms: int = 500) -> DataFrame:
     run = StreamRun(spark, "streaming_profile_edits", base)
-    ev = edit_events(read_actions(spark, feed, ("profile_edit",), max_files_per_trigger))
-    ev = ev.withWatermark("ts", f"{lateness_days} days")
-    out = ev.groupBy("profile_id", "field", "hour").applyInPandasWithState(
-        make_burst_function(gap_ms, lateness_days), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(lambda: out.writeStream.outputMode("update").foreachBatch(run.batch_writer())
-                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    compact_log(spark, run, current_hour_bursts)
-    current, _ = resolved_log(spark, run, current_hour_bursts)
-    if current is None:
-        return spark.createDataFrame([], "profile_id string, column string, burst_start timestamp, "
-                                         "ts timestamp, value string, edits long")
-    return burst_view(current, gap_ms)
+    edits = edit_events(read_actions(spark, feed, ("profile_edit",), max_files_per_trigger))
+    run_available(lambda: edits.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start(run.log))
+    return burst_view(run.read_log(EDIT_LOG), gap_ms)

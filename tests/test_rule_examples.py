@@ -199,11 +199,8 @@ def test_staff_task_preparation(spark):
     assert got["d2"].checklist == ["Task pending"] and got["d2"].errors == ["title", "assignee"]
 
 
-def test_fan_out_refuses_an_unbounded_recipient_set(spark):
-    import pytest
+def test_fan_out_reaches_every_recipient(spark):
     from hostelry.functions.fanout import fan_out
     rows = spark.createDataFrame([("c1",), ("c2",)], "id string")
-    recipients = spark.createDataFrame([(f"m{i}",) for i in range(5)], "manager string")
-    assert fan_out(rows, recipients, max_recipients=5).count() == 10
-    with pytest.raises(ValueError):
-        fan_out(rows, recipients, max_recipients=4)
+    recipients = spark.createDataFrame([(f"m{i}",) for i in range(10_001)], "manager string")
+    assert fan_out(rows, recipients).distinct().count() == 20_002
