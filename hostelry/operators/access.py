@@ -107,6 +107,50 @@ def visible_message_attachments(links: DataFrame, messages: DataFrame, proposals
     return candidates.join(readable, ["viewer_id", "message_id"], "left_semi").distinct()
 
 
+def visible_chat_files(messages: DataFrame, proposals: DataFrame, tasks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(account, message, attachment) of files sent in task chats: the accounts that may read the message,
+    as the task's creator or assignee, and sent it or take part in a quote on its task."""
+    files = messages.select(F.col("id").alias("message_id"), "task_id", "sender_id",
+                            F.explode(F.array_distinct("attachments.id")).alias("attachment_id")).where("attachment_id is not null")
+    account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("viewer_id"))
+    assigned = tasks.join(account, F.col("assigned_to") == F.col("_pid")).select(F.col("id").alias("task_id"), "viewer_id")
+    readers = tasks.select(F.col("id").alias("task_id"), F.col("created_by").alias("viewer_id")).union(assigned).distinct()
+    quoting = proposals.select("task_id", F.col("manager_id").alias("viewer_id")).union(
+        proposals.join(account, F.col("provider_id") == F.col("_pid")).select("task_id", "viewer_id")).distinct()
+    readers = readers.join(viewers(profiles), "viewer_id", "left_semi").join(
+        quoting.withColumn("_quoting", F.lit(True)), ["task_id", "viewer_id"], "left")
+    return files.join(readers, "task_id").where(F.col("_quoting") | (F.col("viewer_id") == F.col("sender_id"))).select(
+        "viewer_id", "message_id", "attachment_id").distinct()
+
+
+def open_policy_exposure(profiles: DataFrame, complaints: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per account and table: rows readable today, and how many more it could read if every account read every row.
+
+    Managers read everything, so they need one row each, not a pair per row of the table.
+    """
+    account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("viewer_id"), F.col("email").alias("_email"),
+                              (F.col("role") == "manager").alias("_manager")).where("viewer_id is not null")
+    everyone = account.groupBy("viewer_id").agg(F.coalesce(F.max("_manager"), F.lit(False)).alias("_manager"))
+
+    filed = complaints.select("user_id", "email")
+    own = profiles.where("user_id is not null").groupBy(F.col("user_id").alias("viewer_id")).count()
+    # an own complaint that also carries the account's email counts once
+    by_account = filed.groupBy(F.col("user_id").alias("viewer_id")).count()
+    emails = account.select("viewer_id", "_email").distinct()
+    by_email = filed.join(emails, F.col("email") == F.col("_email")).where(
+        ~F.col("user_id").eqNullSafe(F.col("viewer_id"))).groupBy("viewer_id").count()
+    assigned = tasks.join(account.select("_pid", "viewer_id").distinct(), F.col("assigned_to") == F.col("_pid")).groupBy("viewer_id").count()
+    parts = []
+    for name, table, readable in (("user_profiles", profiles, own), ("complaints", complaints, by_account.union(by_email)),
+                                  ("tasks", tasks, assigned)):
+        size = table.agg(F.count(F.lit(1)).alias("_all"))
+        readable = readable.groupBy("viewer_id").agg(F.sum("count").alias("_own"))
+        rows = everyone.join(readable, "viewer_id", "left").crossJoin(size)
+        seen = F.when(F.col("_manager"), F.col("_all")).otherwise(F.coalesce("_own", F.lit(0)))
+        parts.append(rows.select("viewer_id", F.lit(name).alias("table_name"), seen.alias("readable"), (F.col("_all") - seen).alias("exposed")))
+    return _union(parts)
+
+
 def visible_own_rows(df: DataFrame, owner_col: str, profiles: DataFrame, table: str,
                      managers_see_all: bool = False) -> DataFrame:
     """Rows owned by the viewer (``owner_col`` = account), plus all rows for managers if granted."""

@@ -32,3 +32,15 @@ def access_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every (account, table, row) readable under all row rules."""
     t = Tables(spark, root)
     return ac.access_audit({name: t.get(name) for name in WORKFLOW_TABLES})
+
+
+def message_attachment_visibility(spark: SparkSession, root: str) -> DataFrame:
+    """(account, message, attachment) for files sent in task chats."""
+    t = Tables(spark, root)
+    return ac.visible_chat_files(t.task_messages, t.task_proposals, t.tasks, t.user_profiles)
+
+
+def open_policy_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How many more rows each account could read under the open rule set."""
+    t = Tables(spark, root)
+    return ac.open_policy_exposure(t.user_profiles, t.complaints, t.tasks)

@@ -112,6 +112,8 @@ JOBS = {
     "task_visibility": access.task_visibility,
     "task_row_visibility": access.task_row_visibility,
     "access_audit": access.access_audit,
+    "message_attachment_visibility": access.message_attachment_visibility,
+    "open_policy_exposure": access.open_policy_exposure,
     # attachments
     "attachment_descriptions": attachments.attachment_descriptions,
     "attachment_links": attachments.attachment_links,
