@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -33,17 +35,11 @@ def _tag_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     the checkpoint folder the session names), so every consumer - and every
     recomputation after a lost executor - reads the same tags.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; skew-safe ranking needs a checkpoint folder")
-        sc.setCheckpointDir(configured)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.select("*", F.spark_partition_id().alias("_slice"),
                            F.monotonically_increasing_id().alias("_mid"))
-    return tagged.checkpoint(eager=True)
+    return checkpointed(tagged)
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:

@@ -188,21 +188,23 @@ FEED_IMAGE_FIELDS = {
     "task_messages": ("task_id", "sender_id"),
     "todo_list": ("provider_id",),
     "task_responses": ("task_id", "provider_id"),
+    "complaints": ("user_id",),
+    "user_profiles": ("user_id",),
 }
 
 
-def authorize_writes(changes: DataFrame, tasks: DataFrame, profiles: DataFrame) -> DataFrame:
+def authorize_writes(writes: DataFrame, tasks: DataFrame, profiles: DataFrame) -> DataFrame:
     """Judge each recorded write (``actor_id`` = acting account) by the per-table rules.
 
     Inserts test the new row; updates must hold for both the old and the new row;
-    deletes are never allowed.  Provider columns hold profile ids and are compared
+    deletes and writes to tables without rules are never allowed.  Provider columns hold profile ids and are compared
     through the profile's account.
     """
     from pyspark.sql.types import StringType, StructField, StructType
 
     fields = sorted({f for fs in FEED_IMAGE_FIELDS.values() for f in fs})
     image = StructType([StructField(f, StringType()) for f in fields])
-    df = changes.select("seq", "ts", "table_name", "op", "row_id", "actor_id",
+    df = writes.select("id", "ts", "table_name", "op", "row_id", "actor_id",
                         F.from_json("new_row", image).alias("n"), F.from_json("old_row", image).alias("o"))
     accounts = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_acct"))
     managers = manager_viewers(profiles).select(F.col("viewer_id").alias("_mgr"))
@@ -230,6 +232,8 @@ def authorize_writes(changes: DataFrame, tasks: DataFrame, profiles: DataFrame)
     allowed = (
         F.when(op == "DELETE", F.lit(False))
         .when(t == "tasks", F.col("_is_manager"))
+        .when(t == "user_profiles", F.when(ins, is_("n.user_id")).otherwise(is_("n.user_id") & is_("o.user_id")))
+        .when(t == "complaints", ins | F.col("_is_manager") | (is_("n.user_id") & is_("o.user_id")))
         .when(t == "notifications", F.when(ins, F.lit(True)).otherwise(is_("n.user_id") & is_("o.user_id")))
         .when(t == "task_responses", F.when(ins, is_("_new_provider") & is_("_assignee"))
               .otherwise(is_("_new_provider") & is_("_old_provider")))
@@ -241,5 +245,5 @@ def authorize_writes(changes: DataFrame, tasks: DataFrame, profiles: DataFrame)
         .otherwise(F.lit(False)))
     reason = F.when(~allowed, F.when(op == "DELETE", F.lit("delete")).when(upd, F.lit("update_rule"))
                     .otherwise(F.lit("insert_rule")))
-    return df.select("seq", "table_name", "op", "row_id", "actor_id", F.coalesce(allowed, F.lit(False)).alias(
+    return df.select("id", "table_name", "op", "row_id", "actor_id", F.coalesce(allowed, F.lit(False)).alias(
         "allowed"), reason.alias("reason"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import ArrayType
@@ -119,18 +119,13 @@ def admit_uploads(batches: DataFrame, max_files: int, max_mb: int) -> DataFrame:
         "owner_id", "attachment_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def video_playback(files: DataFrame, video_uploads: DataFrame, base_url: str) -> DataFrame:
-    """For video files: the streaming playback id when its upload is ``ready``, else the file URL."""
-    videos = files.where(file_kind(extension(F.col("file.name"))) == "video").select(
-        "owner_type", "owner_id", F.col("file.id").alias("attachment_id"), F.col("file.name").alias("filename"))
-    ready = video_uploads.select(F.col("filename").alias("_f"), "playback_id", F.col("status").alias("_st"))
-    j = videos.join(ready, F.col("filename") == F.col("_f"), "left")
-    streaming = F.col("playback_id").isNotNull() & (F.col("_st") == "ready")
-    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("attachment_id"), F.lit("/"), F.col("filename"))
-    return j.select("owner_type", "owner_id", "attachment_id", "filename",
-                    F.when(streaming, F.col("playback_id")).alias("playback_id"),
-                    F.when(streaming, F.lit("stream")).otherwise(F.lit("file")).alias("source"),
-                    F.when(streaming, F.concat(F.lit("stream:"), F.col("playback_id"))).otherwise(url).alias("src"))
+def video_playback(uploads: DataFrame, processing: DataFrame) -> DataFrame:
+    """Where each uploaded video plays from: its playback id once processing is ``ready``, else the file's URL."""
+    videos = uploads.where((file_kind(extension(F.col("name"))) == "video") | F.coalesce(F.col("mime_type").startswith("video/"), F.lit(False)))
+    ready = processing.where("status = 'ready' and playback_id is not null").select("filename", "playback_id")
+    return videos.join(ready, "filename", "left").select(
+        "id", "filename", "playback_id", F.when(F.col("playback_id").isNotNull(), "stream").otherwise("file").alias("source"),
+        F.when(F.col("playback_id").isNull(), F.col("url")).alias("url"))
 
 
 # Media type by file extension, for files the uploader did not label.
@@ -142,6 +137,17 @@ MIME_TYPES = {
 DEFAULT_MIME = "application/octet-stream"
 
 
+def media_type(name: Column) -> Column:
+    """Media type of a file by its extension."""
+    by_extension = F.create_map(*[F.lit(x) for kv in MIME_TYPES.items() for x in kv])
+    return F.coalesce(F.element_at(by_extension, F.lower(extension(name))), F.lit(DEFAULT_MIME))
+
+
+def media_kind(mime: Column) -> Column:
+    return (F.when(mime.startswith("image/"), "image").when(mime.startswith("video/"), "video")
+            .when(mime.startswith("audio/"), "audio").otherwise("file"))
+
+
 def ingest_files(spark: SparkSession, folder: str, user_id: str, base_url: str, as_of: dt.datetime,
                  prefix: str = "uploads") -> DataFrame:
     """Files of a folder -> attachment rows: object key ``prefix/epochMillis-file-name`` with a code of the
@@ -151,15 +157,12 @@ def ingest_files(spark: SparkSession, folder: str, user_id: str, base_url: str,
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
              .select("path", "length", "modificationTime"))
     name = F.element_at(F.split("path", "/"), -1)
-    mime_map = F.create_map(*[F.lit(x) for kv in MIME_TYPES.items() for x in kv])
-    mime = F.coalesce(F.element_at(mime_map, F.lower(extension(name))), F.lit(DEFAULT_MIME))
+    mime = media_type(name)
     key = F.concat(F.lit(prefix + "/"), F.lit(str(int(as_of.timestamp() * 1000))), F.lit("-"),
                     F.substring(F.sha2("path", 256), 1, 12), F.lit("-"), name)
-    kind = (F.when(mime.startswith("image/"), "image").when(mime.startswith("video/"), "video")
-            .when(mime.startswith("audio/"), "audio").otherwise("file"))
     return files.select(
         F.sha2(F.concat_ws("|", F.lit(user_id), F.col("path")), 256).alias("id"), F.lit(user_id).alias("user_id"),
         key.alias("filename"), name.alias("original_name"), F.col("length").alias("file_size"), mime.alias("mime_type"),
         F.concat(F.lit(base_url.rstrip("/") + "/"), key).alias("file_url"), key.alias("file_key"),
-        kind.alias("file_type"), F.lit(True).alias("is_public"), F.lit(as_of).alias("created_at"),
+        media_kind(mime).alias("file_type"), F.lit(True).alias("is_public"), F.lit(as_of).alias("created_at"),
         F.lit(as_of).alias("updated_at"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rank import latest_by, running_sum
+from ..functions.rank import latest_by, running_sum, with_neighbor
 from ..sources.feeds import (ROW_IMAGE_FIELDS, as_bool, as_instant, as_money, changes_of, text_struct,
                              unique_changes)
 from . import notify
@@ -143,3 +143,18 @@ def fold_counters(steps: DataFrame) -> DataFrame:
 def unread_counters(changes: DataFrame) -> DataFrame:
     """Per-user unread counter from the notification changes of a feed."""
     return fold_counters(counter_steps(changes))
+
+
+def task_history(changes: DataFrame) -> DataFrame:
+    """Versions of each task: its status and assignee with the time from which and until which it had them.
+
+    A version ends when a later event changes either value or removes the task; events that change neither add none.
+    """
+    order = [F.col("ts"), F.col("seq")]
+    events = changes_of(changes, "tasks").select(
+        "row_id", "ts", "seq", F.when((F.col("op") != "DELETE") & F.col("new_row").isNotNull(), F.struct(
+            F.col("new.status").alias("status"), F.col("new.assigned_to").alias("assigned_to"))).alias("state"))
+    turns = with_neighbor(events, ["row_id"], order, ["state"], -1, "last_").where(~F.col("state").eqNullSafe(F.col("last_state")))
+    return with_neighbor(turns.select("row_id", "ts", "seq", "state"), ["row_id"], order, ["ts"]).where("state is not null").select(
+        F.col("row_id").alias("task_id"), F.col("seq").alias("from_seq"), F.col("ts").alias("valid_from"),
+        F.col("next_ts").alias("valid_to"), "state.status", "state.assigned_to")

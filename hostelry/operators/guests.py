@@ -10,10 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import dec
+from ..functions.graph import connected_components
+from ..functions.money import SUM, dec
 from ..functions.rank import latest_by, positions, running_sum
-from ..functions.text import blank_if_null
+from ..functions.text import blank_if_null, strip_ws
 from ..functions.time import MICROS_PER_DAY, utc_date, utc_midnight
+from ..session import checkpointed
 from ..sources.feeds import actions_of, as_bool, as_int, as_long
 from .commerce import order_revenue
 
@@ -154,6 +156,41 @@ def cart_state(actions: DataFrame) -> DataFrame:
     return both.select("cart_id", "item_id", final.cast("long").alias("quantity")).where(F.col("quantity") > 0)
 
 
+def abandoned_carts(actions: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Carts that still hold items and were not checked out at or after their last event, with owner and value.
+
+    Unknown items and items without a price are worth nothing.
+    """
+    events = actions.where(F.col("kind").isin(*CART_KINDS) & F.col("target_id").isNotNull())
+    last = events.groupBy(F.col("target_id").alias("cart_id")).agg(F.max(F.struct("ts", "seq", "actor_id")).alias("_last"))
+    prices = catalog.select(F.col("id").alias("item_id"), "price")
+    left = cart_state(actions).join(prices, "item_id", "left").groupBy("cart_id").agg(
+        F.sum("quantity").alias("items"), F.coalesce(F.sum(F.col("price") * F.col("quantity")), dec(0)).cast(SUM).alias("value"))
+    placed = orders.where("cart_id is not null").groupBy("cart_id").agg(F.max("placed_at").alias("_placed"))
+    return left.join(last, "cart_id").join(placed, "cart_id", "left").where(
+        F.col("_placed").isNull() | (F.col("_placed") < F.col("_last.ts"))).select(
+        "cart_id", "_last.actor_id", F.col("_last.ts").alias("last_event"), "items", "value")
+
+
+def guest_identities(profiles: DataFrame, complaints: DataFrame, orders: DataFrame) -> DataFrame:
+    """Accounts and email addresses that belong to one person, over any chain of rows that name both.
+
+    An identity is named by its lowest account, or its lowest address if it has none. Text without exactly one ``@``
+    between other text is no address.
+    """
+    rows = profiles.select("user_id", "email").union(complaints.select("user_id", "email")).union(
+        orders.select("guest_id", "contact.email"))
+    email = F.lower(strip_ws("email"))
+    # the first letter tells accounts from addresses and sorts accounts first
+    pairs = checkpointed(rows.select(F.concat(F.lit("a"), "user_id").alias("a"),
+                                     F.when(email.rlike("^[^@]+@[^@]+$"), F.concat(F.lit("e"), email)).alias("b")).distinct())
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    named = connected_components(pairs, checkpointed)
+    return nodes.join(named, "node", "left").select(
+        F.when(F.col("node").startswith("a"), "account").otherwise("email").alias("kind"), F.substring("node", 2, 1 << 30).alias("node"),
+        F.substring(F.coalesce("component", "node"), 2, 1 << 30).alias("identity_id"))
+
+
 # Points earned per unit of revenue by channel, and the redemption cap by channel.
 EARN_RATES = {"rooms": 10, "dining": 5, "events": 6}
 REDEEM_CAPS = {"rooms": "0.15", "events": "0.15", "dining": "0.20"}

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import SUM, dec
@@ -227,33 +226,45 @@ def manager_workload(profiles: DataFrame, notifications: DataFrame, tasks: DataF
                                      "acknowledgements")])
 
 
-def trending_tags(items: DataFrame, k: int = 5) -> DataFrame:
-    """Tags carried by the most catalog items (ties by tag), with their rank."""
-    counts = items.select(F.explode(F.array_distinct("tags")).alias("tag"), "id").where(
-        F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("items"))
-    top = counts.orderBy(F.col("items").desc(), F.col("tag").asc()).limit(k)
-    return top.select("tag", F.col("items").cast("long"),
-                      F.row_number().over(Window.orderBy(F.col("items").desc(), F.col("tag").asc())).alias("rank"))
+def trending_tags(posts: DataFrame, k: int = 5) -> DataFrame:
+    """Tags carried by the most posts (ties by tag), with their rank."""
+    counts = posts.select(F.explode(F.array_distinct("tags")).alias("tag")).where(
+        F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+    order = [F.col("posts").desc(), F.col("tag").asc()]
+    return counts.orderBy(*order).limit(k).select("tag", "posts", F.row_number().over(Window.orderBy(*order)).alias("rank"))
 
 
-def vendor_accounts(quotes: DataFrame, as_of: dt.datetime, quote_valid_days: int = 30) -> DataFrame:
-    """Per vendor: quote value by state, tasks won and pending quotes still valid at ``as_of``."""
-    status = F.col("status")
-    valid_from = as_of - dt.timedelta(days=quote_valid_days)
-    still_valid = (status == "pending") & (F.col("created_at") >= F.lit(valid_from)) & (F.col("created_at") <= F.lit(as_of))
-
-    def value(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("quoted_price"))), dec(0)).cast(SUM)
-
-    return quotes.groupBy(F.col("provider_id").alias("vendor_id")).agg(
-        value(status == "accepted").alias("accepted_value"), value(status == "pending").alias("pending_value"),
-        value(status == "declined").alias("declined_value"),
-        F.count_distinct(F.when(status == "accepted", F.col("task_id"))).cast("long").alias("tasks_won"),
-        F.count_if(still_valid).cast("long").alias("valid_pending_quotes"))
+def vendor_accounts(invoices: DataFrame, quotes: DataFrame, as_of: dt.datetime, quote_valid_days: int = 30) -> DataFrame:
+    """Per vendor: invoice amounts by state, distinct tasks billed, and pending quotes still valid at ``as_of``."""
+    def amount(status: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("amount"))), dec(0)).cast(SUM).alias(status)
 
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    states = ("paid", "pending", "overdue")
+    billed = invoices.groupBy("vendor_id").agg(*[amount(s) for s in states])
+    tasks = invoices.select("vendor_id", F.explode("tasks").alias("task_id")).distinct().groupBy("vendor_id").agg(
+        F.count("task_id").alias("tasks_billed"))
+    valid_from = as_of - dt.timedelta(days=quote_valid_days)
+    valid = quotes.where((F.col("status") == "pending") & F.col("created_at").between(F.lit(valid_from), F.lit(as_of))).groupBy(
+        F.col("provider_id").alias("vendor_id")).agg(F.count("*").alias("valid_quotes"))
+    return billed.join(tasks, "vendor_id", "left").join(valid, "vendor_id", "full").select(
+        "vendor_id", *[F.coalesce(s, dec(0)).cast(SUM).alias(f"{s}_amount") for s in states],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tasks_billed", "valid_quotes")])
+
+
+def room_availability(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rooms booked and left per room type, for every night from the first to the last one that anybody booked."""
+    rooms = catalog.where("channel = 'rooms'").select(F.col("id").alias("room_id"), "max_availability")
+    stays = orders.where((F.col("channel") == "rooms") & ~F.coalesce(F.col("status").isin("cancelled", "no_show"), F.lit(False))).select(
+        "room_id", utc_date("check_in").alias("arrival"), utc_date("check_out").alias("departure")).where("arrival < departure")
+    # stays of the same type and dates are counted before they are spread over their nights
+    stays = stays.groupBy("room_id", "arrival", "departure").agg(F.count("*").alias("rooms")).join(rooms.select("room_id"), "room_id")
+    booked = stays.select("room_id", "rooms", F.explode(F.sequence("arrival", F.date_sub("departure", 1))).alias("night")).groupBy(
+        "room_id", "night").agg(F.sum("rooms").alias("booked"))
+    span = stays.agg(F.min("arrival").alias("first"), F.date_sub(F.max("departure"), 1).alias("last")).where("first is not null")
+    calendar = rooms.crossJoin(F.broadcast(span)).select("room_id", "max_availability", F.explode(F.sequence("first", "last")).alias("night"))
+    booked_or_none = F.coalesce("booked", F.lit(0).cast("long"))
+    return calendar.join(booked, ["room_id", "night"], "left").select(
+        "room_id", "night", booked_or_none.alias("booked"), (F.col("max_availability") - booked_or_none).cast("long").alias("free"))
 
 
 def provider_workload(profiles: DataFrame, todos: DataFrame, proposals: DataFrame, responses: DataFrame,

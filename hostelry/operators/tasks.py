@@ -219,20 +219,3 @@ def message_admission(messages: DataFrame, tasks: DataFrame, mode: str = "task")
               .when(~F.coalesce(F.col("_status") == "todo", F.lit(False)), F.lit("task_status")))
     return df.select("id", reason.alias("reason")).select("id", F.col("reason").isNull().alias("admitted"),
                                                            "reason")
-
-
-DEFAULT_CHECKLIST = ("Task pending",)
-
-
-def prepare_staff_tasks(drafts: DataFrame) -> DataFrame:
-    """Staff task drafts made ready to save: title and assignee required, blank checklist
-    items dropped (``["Task pending"]`` when none remain), due date and time joined."""
-    items = F.filter(F.coalesce(F.col("checklist"), F.array().cast("array<string>")), lambda x: has_text(x))
-    checklist = F.when(F.size(items) > 0, items).otherwise(F.array(*[F.lit(x) for x in DEFAULT_CHECKLIST]))
-    due = F.try_to_timestamp(F.concat_ws(" ", F.col("due_date").cast("string"),
-                                         F.coalesce(F.col("due_time"), F.lit("00:00"))), F.lit("yyyy-MM-dd HH:mm"))
-    errors = F.filter(F.array(F.when(~has_text("title"), F.lit("title")),
-                              F.when(~has_text("assignee"), F.lit("assignee"))), lambda x: x.isNotNull())
-    return drafts.select("draft_id", F.col("title"), F.col("assignee"), checklist.alias("checklist"),
-                         F.when(F.col("due_date").isNotNull(), due).alias("due_at"), errors.alias("errors")).select(
-        "*", (F.size("errors") == 0).alias("ready"))

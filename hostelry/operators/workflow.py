@@ -1,7 +1,6 @@
 """Workflow rules as set-based transforms: task creation and response notices,
 todos from acceptances and negotiations, proposal replay, todo status events,
-profile provisioning and patches, cascading deletes, sign-up checks, and the
-processing of task and response forms."""
+profile provisioning and patches, cascading deletes and sign-up checks."""
 
 from __future__ import annotations
 
@@ -368,66 +367,3 @@ def validate_registrations(actions: DataFrame) -> DataFrame:
     signups = actions_of(actions, "signup")
     return signups.select("action_id", registration_errors().alias("errors")).select(
         "action_id", (F.size("errors") == 0).alias("valid"), "errors")
-
-
-# ---------------------------------------------------------------- form submissions
-
-def record_responses(submissions: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Provider response forms -> (responses, proposals).
-
-    The response message is the reason of a decline, the notes of a proposal and
-    NULL for an accept; a ``propose`` also creates a ``pending`` proposal whose
-    manager is the task's creator.
-    """
-    valid = submissions.where(F.col("action").isin(*RESPONSE_ACTIONS))
-    message = F.when(F.col("action") == "decline", F.col("reason")).when(F.col("action") == "propose",
-                                                                         F.col("notes"))
-    responses = valid.select("id", "task_id", "provider_id", "action", message.alias("response_message"),
-                             F.col("submitted_at").alias("created_at"), F.col("submitted_at").alias("updated_at"))
-    creators = tasks.select(F.col("id").alias("_t"), F.col("created_by").alias("manager_id"))
-    proposals = (valid.where(F.col("action") == "propose").join(creators, F.col("task_id") == F.col("_t"), "inner")
-                 .select(F.sha2(F.concat(F.lit("proposal|"), F.col("id")), 256).alias("id"), "task_id", "provider_id",
-                         "manager_id", F.lit("pending").alias("status"), F.col("price").alias("quoted_price"),
-                         F.col("notes").alias("proposal_notes"), F.col("timeline").alias("proposed_timeline"),
-                         F.col("submitted_at").alias("created_at"), F.col("submitted_at").alias("updated_at")))
-    return responses, proposals
-
-
-def create_tasks(drafts: DataFrame, complaints: DataFrame, profiles: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Task forms -> task rows with ``errors``.
-
-    A linked complaint prefills a blank title (``Address: <type> - <room>``), description
-    and priority.  Title, priority, assignment type and assignee are required; the
-    assignee text resolves through the directory.  Status is ``todo``, blank optional
-    fields become NULL and the budget text is parsed.
-    """
-    from .tasks import resolve_assignees
-
-    c = complaints.select(F.col("id").alias("_c"), F.col("complaint_type").alias("_type"),
-                          F.col("room_number").alias("_room"), F.col("description").alias("_desc"),
-                          F.col("priority").alias("_prio"))
-    d = drafts.join(c, F.col("complaint_id") == F.col("_c"), "left")
-
-    def blank_to_null(col_name: str) -> Column:
-        return F.when(has_text(col_name), F.col(col_name))
-
-    prefill_title = F.when(F.col("_c").isNotNull(), F.concat(F.lit("Address: "), F.col("_type"), F.lit(" - "),
-                                                             F.col("_room")))
-    d = d.select("*", F.coalesce(blank_to_null("title"), prefill_title).alias("_title"),
-                 F.coalesce(blank_to_null("description"), F.col("_desc")).alias("_description"),
-                 F.coalesce(blank_to_null("priority"), F.col("_prio")).alias("_priority"))
-    d = resolve_assignees(d, profiles, "assignee_text", "assigned_category")
-    errors = F.filter(F.array(F.when(~has_text("_title"), F.lit("title")),
-                              F.when(~has_text("_priority"), F.lit("priority")),
-                              F.when(~has_text("assigned_category"), F.lit("assignment_type")),
-                              F.when(F.col("resolved_id").isNull(), F.lit("assignee"))), lambda x: x.isNotNull())
-    return d.select(
-        F.col("draft_id").alias("id"), "complaint_id", F.col("_title").alias("title"),
-        F.col("_description").alias("description"), F.col("_priority").alias("priority"),
-        F.lit("todo").alias("status"), blank_to_null("category").alias("category"),
-        F.col("resolved_id").alias("assigned_to"), blank_to_null("assignee_text").alias("assignee_name"),
-        "assigned_category", "due_date", blank_to_null("estimated_time").alias("estimated_time"),
-        blank_to_null("payment_terms").alias("payment_terms"), F.col("complaint_id").isNotNull().alias(
-            "is_from_complaint"),
-        F.regexp_replace(F.col("budget_text"), r"[,$\s]", "").try_cast("decimal(12,2)").alias("budget"),
-        "created_by", F.lit(as_of).alias("created_at"), F.lit(as_of).alias("updated_at"), errors.alias("errors"))

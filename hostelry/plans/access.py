@@ -40,6 +40,12 @@ def message_attachment_visibility(spark: SparkSession, root: str) -> DataFrame:
     return ac.visible_chat_files(t.task_messages, t.task_proposals, t.tasks, t.user_profiles)
 
 
+def write_authorization(spark: SparkSession, root: str) -> DataFrame:
+    """Each write of the write log, allowed or denied for the account that sent it."""
+    t = Tables(spark, root)
+    return ac.authorize_writes(t.write_log, t.tasks, t.user_profiles)
+
+
 def open_policy_exposure(spark: SparkSession, root: str) -> DataFrame:
     """How many more rows each account could read under the open rule set."""
     t = Tables(spark, root)

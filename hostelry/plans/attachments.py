@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import attachments as at
 from ..sources.tables import Tables
 
-VIDEO_UPLOADS = StructType([StructField("filename", StringType()), StructField("playback_id", StringType()),
-                            StructField("status", StringType())])
-
-
 def _owners(t: Tables) -> dict[str, DataFrame]:
     return {name: t.get(name) for name in at.OWNER_TYPES}
 
@@ -43,14 +37,7 @@ def upload_admission(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(at.admit_uploads(t.task_proposals, *at.QUOTE_UPLOAD_LIMITS)))
 
 
-def video_playback(spark: SparkSession, root: str, video_uploads: DataFrame | None = None,
-                   base_url: str = "https://files.invalid") -> DataFrame:
-    """Playback source of every video attached to a chat message.
-
-    ``video_uploads`` (filename, playback_id, status) records the streaming
-    service's processing state; without it every video plays from its file URL.
-    """
+def video_playback(spark: SparkSession, root: str) -> DataFrame:
+    """Where every uploaded video plays from."""
     t = Tables(spark, root)
-    uploads = video_uploads if video_uploads is not None else spark.createDataFrame([], VIDEO_UPLOADS)
-    files = at.owned_files({"task_messages": t.task_messages})
-    return at.video_playback(files, uploads, base_url).where(F.col("attachment_id").isNotNull())
+    return at.video_playback(t.uploads, t.video_uploads)

@@ -96,3 +96,15 @@ def event_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Tickets sold, seats left and fill rate per event."""
     t = Tables(spark, root)
     return cat.event_attendance(t.catalog, t.guest_orders)
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Carts left with items and never checked out, with their owner and value."""
+    t = Tables(spark, root)
+    return gs.abandoned_carts(t.app_actions, t.guest_orders, t.catalog)
+
+
+def guest_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and email addresses grouped by the person they belong to."""
+    t = Tables(spark, root)
+    return gs.guest_identities(t.user_profiles, t.complaints, t.guest_orders)

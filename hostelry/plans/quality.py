@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as qc
-from ..sources.schemas import KEYS, SCHEMAS, WORKFLOW_TABLES
+from ..sources.schemas import KEYS, WORKFLOW_TABLES
 from ..sources.sinks import RunOutput
 from ..sources.tables import Tables
 
+# tables whose keys are checked for repeats
+KEYED_TABLES = (*WORKFLOW_TABLES, "row_changes", "app_actions", "catalog", "guest_orders")
+
 
 def _checked(spark: SparkSession, root: str, table: str, output: str | None) -> DataFrame:
     checked = qc.check_constraints(Tables(spark, root).get(table), table)
@@ -33,7 +36,7 @@ def task_constraint_check(spark: SparkSession, root: str, output: str | None = N
 def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Key values found on more than one row, per table."""
     t = Tables(spark, root)
-    parts = [qc.duplicate_keys(t.get(name), name, KEYS[name]) for name in SCHEMAS]
+    parts = [qc.duplicate_keys(t.get(name), name, KEYS[name]) for name in KEYED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import access, attachments, commerce, guests, quality, reports, streams, workflow
+from . import access, attachments, commerce, forms, guests, quality, reports, streams, workflow
 
 JOBS = {
     # orders and checkout
@@ -20,7 +20,7 @@ JOBS = {
     "daypart_tags": commerce.daypart_tags,
     # workflow listings
     "assignee_directory": workflow.assignee_directory,
-    "assignee_resolution": workflow.assignee_resolution,
+    "assignee_resolution": forms.assignee_resolution,
     "open_complaints": workflow.open_complaints,
     "task_search": workflow.task_search,
     "provider_todo_board": workflow.provider_todo_board,
@@ -43,6 +43,10 @@ JOBS = {
     "task_creation_notices": workflow.task_creation_notices,
     "task_response_processing": workflow.task_response_processing,
     "complaint_intake": workflow.complaint_intake,
+    "task_intake": forms.task_intake,
+    "response_intake": forms.response_intake,
+    "staff_task_preparation": forms.staff_task_preparation,
+    "task_history": workflow.task_history,
     "complaint_acknowledgement": workflow.complaint_acknowledgement,
     "complaint_duplicates": workflow.complaint_duplicates,
     "room_issue_hotspots": workflow.room_issue_hotspots,
@@ -74,6 +78,8 @@ JOBS = {
     "satisfaction_scores": guests.satisfaction_scores,
     "membership_toggles": guests.membership_toggles,
     "cart_replay": guests.cart_replay,
+    "abandoned_carts": guests.abandoned_carts,
+    "guest_identities": guests.guest_identities,
     "loyalty_ledger": guests.loyalty_ledger,
     "loyalty_status": guests.loyalty_status,
     "referral_rewards": guests.referral_rewards,
@@ -84,6 +90,7 @@ JOBS = {
     "event_attendance": guests.event_attendance,
     # reports
     "daily_revenue": reports.daily_revenue,
+    "room_availability": reports.room_availability,
     "occupancy_metrics": reports.occupancy_metrics,
     "revenue_breakdown": reports.revenue_breakdown,
     "kpi_changes": reports.kpi_changes,
@@ -113,12 +120,14 @@ JOBS = {
     "task_row_visibility": access.task_row_visibility,
     "access_audit": access.access_audit,
     "message_attachment_visibility": access.message_attachment_visibility,
+    "write_authorization": access.write_authorization,
     "open_policy_exposure": access.open_policy_exposure,
     # attachments
     "attachment_descriptions": attachments.attachment_descriptions,
     "attachment_links": attachments.attachment_links,
     "attachment_lists": attachments.attachment_lists,
     "upload_admission": attachments.upload_admission,
+    "upload_registration": forms.upload_registration,
     "video_playback": attachments.video_playback,
     # streams
     "change_feed_capture": streams.change_feed_capture,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import instant
 from ..operators import approx
 from ..operators import reports as rp
+from ..operators.forms import records_of
 from ..sources.tables import Tables
 
 
@@ -82,11 +83,6 @@ def manager_workload(spark: SparkSession, root: str) -> DataFrame:
     return rp.manager_workload(t.user_profiles, t.notifications, t.tasks, t.task_proposals, t.app_actions)
 
 
-def trending_tags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Tags carried by the most catalog items."""
-    return rp.trending_tags(Tables(spark, root).catalog, k)
-
-
 def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active accounts per day."""
     return approx.daily_active_users(Tables(spark, root).app_actions)
@@ -103,13 +99,6 @@ def response_time_percentiles_approx(spark: SparkSession, root: str) -> DataFram
     return approx.response_time_percentiles(t.tasks, t.task_responses)
 
 
-def vendor_accounts(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z",
-                    quote_valid_days: int = 30) -> DataFrame:
-    """Per vendor (quoting provider): accepted, pending and declined quote value, distinct tasks
-    with an accepted quote, and pending quotes still valid ``quote_valid_days`` after submission."""
-    return rp.vendor_accounts(Tables(spark, root).task_proposals, instant(as_of), quote_valid_days)
-
-
 def provider_workload(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z") -> DataFrame:
     """Open and overdue todos, open quotes and recent responses per service provider."""
     t = Tables(spark, root)
@@ -119,3 +108,20 @@ def provider_workload(spark: SparkSession, root: str, as_of: str = "2026-06-01T0
 def complaint_backlog_aging(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z") -> DataFrame:
     """Unresolved complaints by type and age bucket."""
     return rp.complaint_backlog(Tables(spark, root).complaints, instant(as_of))
+
+
+def trending_tags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Tags carried by the most blog posts."""
+    return rp.trending_tags(records_of(Tables(spark, root).portal_records, "post", "id"), k)
+
+
+def vendor_accounts(spark: SparkSession, root: str, as_of: str = "2026-06-01T00:00:00Z", quote_valid_days: int = 30) -> DataFrame:
+    """Per vendor: invoice amounts by state, distinct tasks billed, and pending quotes still valid."""
+    t = Tables(spark, root)
+    return rp.vendor_accounts(records_of(t.portal_records, "invoice", "id"), t.task_proposals, instant(as_of), quote_valid_days)
+
+
+def room_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Rooms booked and left per room type and night."""
+    t = Tables(spark, root)
+    return rp.room_availability(t.guest_orders, t.catalog)

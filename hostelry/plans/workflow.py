@@ -117,18 +117,6 @@ def message_admission(spark: SparkSession, root: str) -> DataFrame:
     return tk.message_admission(t.task_messages, t.tasks)
 
 
-def assignee_resolution(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve the assignee text of task drafts to profile ids.
-
-    Drafts are the tasks as typed by managers: their recorded ``assignee_name``
-    and ``assigned_category``.
-    """
-    t = Tables(spark, root)
-    drafts = t.tasks.select(F.col("id").alias("task_id"), F.col("assignee_name").alias("assignee_text"),
-                            "assigned_category", "assigned_to")
-    return tk.resolve_assignees(drafts, t.user_profiles)
-
-
 # ---------------------------------------------------------------- notifications
 
 
@@ -282,6 +270,11 @@ def negotiation_price_drift(spark: SparkSession, root: str) -> DataFrame:
     return ch.price_drift(read_table(spark, root, "row_changes"))
 
 
+def task_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Which status and assignee every task had from when to when; writes the history table."""
+    return RunOutput(spark, "task_history", output).write(ch.task_history(Tables(spark, root).row_changes), "task_history")
+
+
 def snapshot_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest proposal rows into the proposals snapshot (written anew)."""
     t = Tables(spark, root)

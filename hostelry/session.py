@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins at
 # runtime (broadcast when a side is measured small, split skewed partitions)
@@ -57,6 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder, so that what follows neither repeats its work nor
+    depends on lost executors."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]

@@ -105,6 +105,36 @@ GUEST_ORDERS = _s(
                    ("zip", StringType()))),
     ("room_number", StringType()))
 
+WRITE_LOG = _s(
+    ("id", StringType()), ("ts", TimestampType()), ("actor_id", StringType()), ("table_name", StringType()),
+    ("op", StringType()), ("row_id", StringType()), ("old_row", StringType()), ("new_row", StringType()))
+
+UPLOADS = _s(
+    ("id", StringType()), ("form_id", StringType()), ("round", LongType()), ("user_id", StringType()),
+    ("folder", StringType()), ("name", StringType()), ("filename", StringType()), ("size", LongType()),
+    ("mime_type", StringType()), ("url", StringType()), ("uploaded_at", TimestampType()))
+
+VIDEO_UPLOADS = _s(("filename", StringType()), ("status", StringType()), ("playback_id", StringType()))
+
+# The portal's small collections in one table: a struct per kind of record, NULL in all other kinds.
+PORTAL_RECORDS = _s(
+    ("id", StringType()), ("kind", StringType()),
+    ("task_draft", _s(*[(c, StringType()) for c in (
+        "complaint_id", "title", "description", "priority", "assigned_category", "assignee_text", "category", "due_date",
+        "estimated_time", "payment_terms", "budget_text", "created_by")], ("created_at", TimestampType()))),
+    ("response", _s(*[(c, StringType()) for c in (
+        "task_id", "provider_id", "action", "reason", "notes", "price", "timeline")], ("submitted_at", TimestampType()))),
+    ("staff_draft", _s(
+        ("title", StringType()), ("description", StringType()), ("priority", StringType()), ("category", StringType()),
+        ("assign_to", StringType()), ("checklist", ArrayType(StringType())), ("due_date", StringType()),
+        ("due_time", StringType()), ("estimated_time", StringType()), ("created_at", TimestampType()))),
+    ("invoice", _s(
+        ("vendor_id", StringType()), ("amount", MONEY), ("status", StringType()), ("issued_date", DateType()),
+        ("due_date", DateType()), ("tasks", ArrayType(StringType())))),
+    ("post", _s(
+        ("title", StringType()), ("category", StringType()), ("featured", BooleanType()), ("tags", ArrayType(StringType())),
+        ("published_at", TimestampType()))))
+
 SCHEMAS: dict[str, StructType] = {
     "user_profiles": USER_PROFILES,
     "complaints": COMPLAINTS,
@@ -118,6 +148,10 @@ SCHEMAS: dict[str, StructType] = {
     "app_actions": APP_ACTIONS,
     "catalog": CATALOG,
     "guest_orders": GUEST_ORDERS,
+    "write_log": WRITE_LOG,
+    "uploads": UPLOADS,
+    "video_uploads": VIDEO_UPLOADS,
+    "portal_records": PORTAL_RECORDS,
 }
 
 # Key column of each table (its first column).

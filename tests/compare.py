@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("catalog", "user_profiles", "complaints", "tasks", "task_responses", "task_proposals", "todo_list",
-          "task_messages", "notifications", "row_changes", "app_actions", "guest_orders")
+          "task_messages", "notifications", "row_changes", "app_actions", "guest_orders", "write_log",
+          "uploads", "video_uploads", "portal_records")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

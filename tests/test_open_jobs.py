@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hostelry.operators import attachments as at
 from hostelry.operators import tasks as tk
-from hostelry.plans import access, attachments, commerce, quality, registry, reports, workflow
+from hostelry.plans import access, commerce, quality, registry, reports, workflow
 from hostelry.sources.tables import Tables
 from tests.rows import table
 
@@ -51,37 +51,40 @@ def test_quality_audit_splits_every_row(spark, sf_dir):
     assert audit["tasks"].quarantined >= bad_tasks
 
 
+def records(spark, root, kind):
+    return [r[kind] for r in Tables(spark, root).portal_records.where(F.col("kind") == kind).collect()]
+
+
 def test_vendor_accounts_brute_force(spark, sf_dir):
     got = {r.vendor_id: r for r in reports.vendor_accounts(spark, sf_dir).collect()}
-    acc = collections.defaultdict(lambda: [0, set()])
-    for p in Tables(spark, sf_dir).task_proposals.collect():
-        if p.status == "accepted":
-            acc[p.provider_id][0] += p.quoted_price or 0
-            acc[p.provider_id][1].add(p.task_id)
-    for vendor, (value, tasks) in acc.items():
-        assert got[vendor].accepted_value == value and got[vendor].tasks_won == len(tasks)
+    amounts, tasks = collections.Counter(), collections.defaultdict(set)
+    for invoice in records(spark, sf_dir, "invoice"):
+        amounts[invoice.vendor_id, invoice.status] += invoice.amount or 0
+        tasks[invoice.vendor_id] |= set(invoice.tasks or [])
+    assert tasks
+    for vendor, billed in tasks.items():
+        row = got[vendor]
+        assert (row.paid_amount, row.pending_amount, row.overdue_amount) == tuple(
+            amounts[vendor, s] for s in ("paid", "pending", "overdue"))
+        assert row.tasks_billed == len(billed - {None})
 
 
 def test_trending_tags_brute_force(spark, sf_dir):
-    counts = collections.Counter()
-    for r in Tables(spark, sf_dir).catalog.collect():
-        counts.update(set(t for t in (r.tags or []) if t is not None))
+    counts = collections.Counter(t for post in records(spark, sf_dir, "post") for t in set(post.tags or []) - {None})
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    got = [(r.tag, r.items) for r in reports.trending_tags(spark, sf_dir).orderBy("rank").collect()]
+    got = [(r.tag, r.posts) for r in reports.trending_tags(spark, sf_dir).orderBy("rank").collect()]
     assert got == expected
 
 
-def test_video_playback_prefers_ready_streams(spark, sf_dir):
-    files = at.owned_files({"task_messages": Tables(spark, sf_dir).task_messages})
-    videos = files.where(at.file_kind(at.extension(F.col("file.name"))) == "video").select("file.name").limit(2).collect()
-    names = [v.name for v in videos]
-    uploads = spark.createDataFrame([(names[0], "pb-1", "ready"), (names[-1], "pb-2", "processing")],
-                                    "filename string, playback_id string, status string")
-    got = attachments.video_playback(spark, sf_dir, video_uploads=uploads)
-    first = got.where(F.col("filename") == names[0]).collect()
-    assert first and all(r.source == "stream" and r.playback_id == "pb-1" for r in first)
-    if names[-1] != names[0]:
-        assert all(r.source == "file" for r in got.where(F.col("filename") == names[-1]).collect())
+def test_video_playback_prefers_ready_streams(spark):
+    # uploads made up for the test
+    uploads = table(spark, "uploads", [{"id": str(n), "name": name, "filename": f"tasks/{name}", "url": f"https://x/{name}"}
+                                       for n, name in enumerate(("a.mp4", "b.mov", "c.webm", "d.mp4", "e.pdf"))])
+    processing = table(spark, "video_uploads", [
+        {"filename": "tasks/a.mp4", "status": "ready", "playback_id": "p"}, {"filename": "tasks/b.mov", "status": "processing", "playback_id": "q"},
+        {"filename": "tasks/c.webm", "status": "ready"}])
+    got = {r.id: (r.source, r.playback_id or r.url) for r in at.video_playback(uploads, processing).collect()}
+    assert got == {"0": ("stream", "p"), "1": ("file", "https://x/b.mov"), "2": ("file", "https://x/c.webm"), "3": ("file", "https://x/d.mp4")}
 
 
 def test_assignee_resolution_brute_force(spark):

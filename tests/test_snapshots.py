@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hostelry.operators import quality as qc
 from hostelry.operators import snapshots as sn
 from hostelry.operators import tasks as tk
-from hostelry.operators import workflow as wf
 from hostelry.sources.tables import Tables
 from tests.rows import money, table, ts
 
@@ -78,39 +77,6 @@ def test_cascade_from_accounts_leaves_no_orphans(spark, sf_dir):
     assert all(again[n].count() == after[n].count() for n in after)
 
 
-def test_record_responses_and_create_tasks(spark):
-    tasks = table(spark, "tasks", [{"id": "t1", "title": "Fix", "created_by": "m1", "created_at": ts("2026-01-01T00:00:00")}])
-    subs = spark.createDataFrame(
-        [("r1", "t1", "p1", "accept", None, None, None, None, ts("2026-01-02T00:00:00")),
-         ("r2", "t1", "p2", "decline", "busy", None, None, None, ts("2026-01-02T00:00:00")),
-         ("r3", "t1", "p3", "propose", None, "can do", money(80), "2 days", ts("2026-01-02T00:00:00"))],
-        "id string, task_id string, provider_id string, action string, reason string, notes string, "
-        "price decimal(12,2), timeline string, submitted_at timestamp")
-    responses, proposals = wf.record_responses(subs, tasks)
-    msgs = {r.id: r.response_message for r in responses.collect()}
-    assert msgs == {"r1": None, "r2": "busy", "r3": "can do"}
-    p = proposals.collect()
-    assert len(p) == 1 and p[0].manager_id == "m1" and p[0].status == "pending" and p[0].quoted_price == money(80)
-
-    complaints = table(spark, "complaints", [{"id": "c1", "guest_name": "G", "email": "g@x.io", "room_number": "412B",
-                                              "complaint_type": "Noise", "description": "loud", "priority": "high",
-                                              "status": "open"}])
-    profiles = table(spark, "user_profiles", [{"id": "pp", "user_id": "up", "email": "v@x.io", "role": "service_provider",
-                                               "first_name": "Vi", "last_name": "Ro", "service_type": "AV",
-                                               "service_category": "external"}])
-    drafts = spark.createDataFrame(
-        [("d1", "c1", " ", None, None, "external", "v@x.io", "service", None, "", None, "$1,250.50", "m1"),
-         ("d2", None, "", "x", "low", "external", "nobody", None, None, None, None, "abc", "m1")],
-        "draft_id string, complaint_id string, title string, description string, priority string, "
-        "assigned_category string, assignee_text string, category string, due_date date, estimated_time string, "
-        "payment_terms string, budget_text string, created_by string")
-    got = {r.id: r for r in wf.create_tasks(drafts, complaints, profiles, AS_OF).collect()}
-    d1, d2 = got["d1"], got["d2"]
-    assert d1.title == "Address: Noise - 412B" and d1.priority == "high" and d1.assigned_to == "pp"
-    assert d1.budget == money("1250.50") and d1.is_from_complaint and d1.errors == [] and d1.estimated_time is None
-    assert d2.errors == ["title", "assignee"] and d2.budget is None and not d2.is_from_complaint
-
-
 def test_negotiation_chat_admits_attachments_without_text(spark):
     msgs = table(spark, "task_messages", [
         {"id": "m1", "task_id": "t", "sender_id": "s", "sender_role": "manager", "message_text": " ",
