@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .scratch import stored
 
@@ -33,14 +34,22 @@ def load_tokenizer(path: str):
     The merges run in tiktoken, which gives the same ids several times faster.
     """
     with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
+        source = file.read()
+    spec = json.loads(source)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
     special = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
     ranks = {bytes(byte_of[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # tiktoken's pattern can't pass a million white-space characters in a row
+            return np.array(Tokenizer.from_str(source).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..functions.graph import connected_components
 from .scratch import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,7 +127,7 @@ def near_duplicates(documents: DataFrame, words: int = 3) -> DataFrame:
     """
     rows = stored(fingerprints(documents, words), "fingerprints")
     codes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(codes)).withColumnRenamed("node", "fingerprint")
+    groups = connected_components(fingerprint_links(codes), lambda links: stored(links, "links")).withColumnRenamed("node", "fingerprint")
     linked = codes.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from hostelry.llm.components import connected_components
 from hostelry.llm.decontamination import align, find_leaks
 from hostelry.llm.language import fit_language, identify
 from hostelry.llm.line_dedup import deduplicate_lines
-from hostelry.llm.packing import best_fit_plan, pack
+from hostelry.llm.packing import best_fit_plan, load_tokenizer, pack
 from hostelry.llm.simhash import near_duplicates, posting_links
 from hostelry.llm.toxicity import fit_toxicity, score_toxicity, segments
 
@@ -84,11 +84,11 @@ def test_long_postings_connect_what_short_ones_do():
             assert other not in parent or parent[other] == parent[code]
 
 
-def test_components_of_chains_stars_and_nothing(spark):
-    links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3), (100, 101)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 140)}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+def test_token_ids_of_unusual_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, plain = load_tokenizer(path), Tokenizer.from_file(path)
+    for text in ("", " " * 1_000_000 + "x", "ab" * 1000, "it's  I'LL <|endoftext|>\r\n\t\u0085 \u200b\ufeff漢字\x00 "):
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_leaks_are_found_also_when_edited(spark):
