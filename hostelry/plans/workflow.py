@@ -355,16 +355,15 @@ def registration_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, root: str, output: str | None = None, fmt: str = "parquet",
-                  files_per_date: int = 1, max_rows_per_file: int = 5_000_000) -> DataFrame:
+                  max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Export notifications partitioned by UTC creation date and verify the folder reads back.
 
-    Rows are clustered by (date, hash bucket of id) before the write, so each date
-    folder gets ``files_per_date`` files (split further every ``max_rows_per_file``
-    rows) instead of one small file per writing task.  Returns one row per written
+    Rows are clustered by date before the write, so that a date gets few files; dates too
+    large for one task are split over several.  Returns one row per written
     partition with its row count; the export is checked by reading the folder back.
     """
     notes = Tables(spark, root).notifications.withColumn("created_date", utc_date("created_at"))
-    clustered = notes.repartition(F.col("created_date"), F.pmod(F.xxhash64("id"), F.lit(files_per_date)))
+    clustered = notes.hint("rebalance", "created_date")
     path = RunOutput(spark, "report_export", output).table_path("notifications")
     (clustered.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", str(max_rows_per_file))
      .partitionBy("created_date").save(path))
