@@ -32,10 +32,17 @@ MAIN = {"article", "main"}
 ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header login masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# those that say so of a single text block too; a table cell "header" or a paragraph "notice" is part of its text
+BLOCK_NAMES = set("""ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies menu nav newsletter promo
+    sponsor sponsored""".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 PRESENTATION_SHARE = 0.51
 
 
+def _words(attrs: list[tuple[str, str | None]], keys: tuple[str, ...]) -> set[str]:
+    return set(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in keys).lower()))
+
+
 class Page(HTMLParser):
     """Text blocks of one page in order: (path of style nodes, presentation from 0 to 1, text)."""
 
@@ -65,10 +72,13 @@ class Page(HTMLParser):
                     t in CLOSES.get(tag, {"p"}) for t, _, _ in self.open[-12:]):
                 self.open.pop()
         _, path, presentation = self.open[-1]
-        names = set(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+        names = _words(attrs, ("class", "id", "role"))
+        aside = names & ASIDE_NAMES
+        if tag in BLOCKS:  # the id of a heading or paragraph is an anchor made of its words
+            aside = BLOCK_NAMES.intersection(_words(attrs, ("class", "role")))
         if tag in HIDDEN or any(k == "hidden" for k, _ in attrs):
             presentation = -1.0
-        elif presentation >= 0 and (names & ASIDE_NAMES or tag in ASIDE and not (tag == "header" and presentation == 1)):
+        elif presentation >= 0 and (aside or tag in ASIDE and not (tag == "header" and presentation == 1)):
             presentation = 0.0
         elif presentation == 0.5 and (tag in MAIN or "main" in names):
             presentation = 1.0
@@ -92,7 +102,7 @@ class Page(HTMLParser):
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, path, importance from 0 to 1) of each style node that holds text.
+    """(host, path, presentation, importance from 0 to 1) of each style node that holds text.
 
     A block of text found on every page of a node adds nothing, one found on a single page adds its full share.
     """
@@ -115,7 +125,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     nodes = spread.groupBy("host", "path", "presentation").agg(entropy.alias("entropy"))
     content = F.when(F.col("pages") > 1, 1 - F.col("entropy") / F.log("pages")).otherwise(1.0)
     return nodes.join(size, "host").select(
-        "host", "path", (PRESENTATION_SHARE * F.col("presentation") + (1 - PRESENTATION_SHARE) * content).alias("importance"))
+        "host", "path", "presentation", (PRESENTATION_SHARE * F.col("presentation") + (1 - PRESENTATION_SHARE) * content).alias("importance"))
 
 
 def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
@@ -129,15 +139,15 @@ def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
     columns = [c for c in pages.columns if c != "text"]
     sites = pages.select(*columns, F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit("")).alias("_host"))
     tree = style_tree(sites.select(F.col("_host").alias("host"), "html"))
-    weak = stored(tree.where(F.col("importance") < least).groupBy(F.col("host").alias("_site")).agg(F.collect_set("path").alias("_weak")), "weak-branches")
+    weak = stored(tree.where(F.col("importance") < least).groupBy(F.col("host").alias("_site")).agg(F.collect_set(F.struct("path", "presentation")).alias("_weak")), "weak-branches")
     schema = pages.select(*columns).withColumn("text", F.lit("")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, weak in zip(batch.column("html").to_pylist(), batch.column("_weak").to_pylist(), strict=True):
-                weak = set(weak or ())
-                texts.append("\n".join(text for path, _, text in Page(html or "").blocks if path not in weak))
+                weak = {(node["path"], node["presentation"]) for node in weak or ()}
+                texts.append("\n".join(text for path, presentation, text in Page(html or "").blocks if (path, presentation) not in weak))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())], [*columns, "text"])
 
     return sites.join(weak, F.col("_host") == F.col("_site"), "left").select(*columns, "_weak").mapInArrow(cut, schema)

@@ -90,3 +90,17 @@ def test_main_text_without_the_rest(spark):
     for k in range(20):
         assert got[k].text == f"Only on {k}\nTitle {k}\nOne bold& two three\nNext {k}\nSame end."
     assert (got[50].text, got[51].text, got[52].text) == ("", "lone page", "")
+
+
+def texts_of(spark, pages: list[str], host: str = "s.example") -> list[str]:
+    """Main texts of pages of one host. All pages here are made up for the tests."""
+    rows = [(k, f"https://{host}/{k}", html) for k, html in enumerate(pages)]
+    return [r.text for r in sorted(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+
+
+def test_named_text_blocks_stay_and_take_nothing_with_them(spark):
+    page = """<body><{1}><h1>Title {0}</h1><p>First {0}</p><h2 id="related-work">Related work {0}</h2><p class="notice">Mind {0}</p>
+    <p class="ad">Buy {0}</p><table><tr><td class="header">Cell {0}</td></tr></table><p>Last {0}</p></{1}>"""
+    for tag in ("article", "div"):
+        assert texts_of(spark, [page.replace("{0}", str(k)).replace("{1}", tag) for k in range(4)]) == [
+            f"Title {k}\nFirst {k}\nRelated work {k}\nMind {k}\nCell {k}\nLast {k}" for k in range(4)]
