@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .scratch import stored
 
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # elements whose text runs on within the block around them
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
@@ -61,7 +62,16 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((*self.open[-1][1:], text))
 
+    def end_head(self) -> None:
+        """Close an open head, whose end tag may be left out."""
+        for k, element in enumerate(self.open):
+            if element[0] == "head":
+                del self.open[k:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -97,6 +107,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if self.open[-1][2] >= 0:
             self.text.append(data)
 

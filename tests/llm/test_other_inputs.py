@@ -104,3 +104,9 @@ def test_named_text_blocks_stay_and_take_nothing_with_them(spark):
     for tag in ("article", "div"):
         assert texts_of(spark, [page.replace("{0}", str(k)).replace("{1}", tag) for k in range(4)]) == [
             f"Title {k}\nFirst {k}\nRelated work {k}\nMind {k}\nCell {k}\nLast {k}" for k in range(4)]
+
+
+def test_head_may_stay_open(spark):
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><noscript><img src=x><i>no</i></noscript>"
+    assert texts_of(spark, [head + "<body><p>One", head + "<p>Two</p></body>", head + "Three", head + "<img src=y>Four", head + "</head>\n<body>Five",
+                            "<head><noscript>no<body><p>Six"]) == ["One", "Two", "Three", "Four", "Five", "Six"]
