@@ -37,6 +37,7 @@ ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb bread
 BLOCK_NAMES = set("""ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies menu nav newsletter promo
     sponsor sponsored""".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+SENTENCE_END = re.compile(r"(?<=[.!?。！？])\s*")
 PRESENTATION_SHARE = 0.51
 
 
@@ -113,30 +114,36 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
+def page_code(blocks: list[tuple[str, float, str]]) -> int:
+    """The smallest code of a sentence that isn't beside the article: copies of a page share it, near copies mostly."""
+    own = [text for _, presentation, text in blocks if presentation > 0] or [text for _, _, text in blocks]
+    return min((xxhash.xxh64_intdigest(part) >> 1 for text in own for part in SENTENCE_END.split(text)), default=0)
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, presentation, importance from 0 to 1) of each style node that holds text.
 
     A block of text found on every page of a node adds nothing, one found on a single page adds its full share.
+    Copies and near copies of a page count as one page: their text comes back because the page does.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, paths, codes, shown = [], [], [], []
+            rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for path, presentation, text in dict.fromkeys(Page(html or "").blocks):
-                    hosts.append(host)
-                    paths.append(path)
-                    shown.append(presentation)
-                    codes.append(xxhash.xxh64_intdigest(text) >> 1)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(shown, pa.float64()),
-                                              pa.array(codes, pa.int64())], ["host", "path", "presentation", "code"])
-
-    blocks = pages.select("host", "html").mapInArrow(read, "host string, path string, presentation double, code long")
-    size = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    spread = blocks.groupBy("host", "path", "presentation", "code").agg(F.count("*").alias("n"))
+                blocks = Page(html or "").blocks
+                page = page_code(blocks)
+                rows.append((host, None, None, 0, page))  # counts the pages of the host
+                rows += [(host, path, presentation, xxhash.xxh64_intdigest(text) >> 1, page) for path, presentation, text in dict.fromkeys(blocks)]
+            kinds = {"host": pa.string(), "path": pa.string(), "presentation": pa.float64(), "code": pa.int64(), "page": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
+
+    blocks = pages.select("host", "html").mapInArrow(read, "host string, path string, presentation double, code long, page long")
+    spread = blocks.distinct().groupBy("host", "path", "presentation", "code").agg(F.count("*").alias("n"))
     entropy = F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    nodes = spread.groupBy("host", "path", "presentation").agg(entropy.alias("entropy"))
+    nodes = stored(spread.groupBy("host", "path", "presentation").agg(entropy.alias("entropy"), F.sum("n").alias("pages")), "style-nodes")
+    size = nodes.where("path is null").select("host", "pages")
     content = F.when(F.col("pages") > 1, 1 - F.col("entropy") / F.log("pages")).otherwise(1.0)
-    return nodes.join(size, "host").select(
+    return nodes.where("path is not null").drop("pages").join(size, "host").select(
         "host", "path", "presentation", (PRESENTATION_SHARE * F.col("presentation") + (1 - PRESENTATION_SHARE) * content).alias("importance"))
 
 

@@ -110,3 +110,14 @@ def test_head_may_stay_open(spark):
     head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><noscript><img src=x><i>no</i></noscript>"
     assert texts_of(spark, [head + "<body><p>One", head + "<p>Two</p></body>", head + "Three", head + "<img src=y>Four", head + "</head>\n<body>Five",
                             "<head><noscript>no<body><p>Six"]) == ["One", "Two", "Three", "Four", "Five", "Six"]
+
+
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = "<body><div class=site>Same on all pages.</div><div class=story><p>{0}</p></div><div class=seen>Seen {1} times</div>"
+    story = " ".join(f"Sentence {k} of the copied story." for k in range(30))
+    assert texts_of(spark, ["<div><p>Only page.</p></div>"] * 2) == ["Only page."] * 2
+    pages = [page.replace("{0}", f"{story}</p><p>Story {k}." if k < 4 else story).replace("{1}", str(k)) for k in range(12)]
+    pages += [page.replace("{0}", f"Another story, number {k}.").replace("{1}", "no") for k in range(5)]
+    got = texts_of(spark, pages)
+    assert all(story in text for text in got[:12]) and all(f"Another story, number {k}." in got[12 + k] for k in range(5))
+    assert not any("Same on all pages." in text for text in got)
