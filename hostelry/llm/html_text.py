@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -33,35 +34,52 @@ MAIN = {"article", "main"}
 ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header login masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# those that also stand in names of wrappers around the whole page, such as "content-sidebar-wrap"
+LAYOUT_NAMES = set("banner footer header login masthead menu modal nav navbar navigation search sidebar signup social toolbar widget".split())
 # those that say so of a single text block too; a table cell "header" or a paragraph "notice" is part of its text
 BLOCK_NAMES = set("""ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies menu nav newsletter promo
     sponsor sponsored""".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SENTENCE_END = re.compile(r"(?<=[.!?。！？])\s*")
 PRESENTATION_SHARE = 0.51
+DOUBTFUL, CERTAIN = 1, 1 << 20  # marks of a part beside the article: it may wrap the article after all, or not
 
 
 def _words(attrs: list[tuple[str, str | None]], keys: tuple[str, ...]) -> set[str]:
     return set(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in keys).lower()))
 
 
+class Part(NamedTuple):
+    """An element that isn't inline: the number of the one around it, its style path, its mark, and whether it is or is in main text."""
+
+    around: int
+    path: str
+    mark: int
+    main: bool
+    in_main: bool
+
+
 class Page(HTMLParser):
     """Text blocks of one page in order: (path of style nodes, presentation from 0 to 1, text)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, float]] = [("", "", 0.5)]  # tag, path, presentation
-        self.blocks: list[tuple[str, float, str]] = []
+        self.parts = [Part(0, "", 0, False, False)]
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number of its part, hidden, in a link
+        self.found: list[tuple[int, str]] = []
+        self.sizes = [0]  # characters outside links in each part itself
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
+        shown = presentations(self.parts, self.sizes)
+        self.blocks = [(self.parts[part].path, shown[part], text) for part, text in self.found]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((*self.open[-1][1:], text))
+            self.found.append((self.open[-1][1], text))
 
     def end_head(self) -> None:
         """Close an open head, whose end tag may be left out."""
@@ -80,22 +98,33 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             while self.open[-1][0] in CLOSES.get(tag, {"p"} if tag not in HIDDEN else ()) or self.open[-1][0] in INLINE and any(
-                    t in CLOSES.get(tag, {"p"}) for t, _, _ in self.open[-12:]):
+                    element[0] in CLOSES.get(tag, {"p"}) for element in self.open[-12:]):
                 self.open.pop()
-        _, path, presentation = self.open[-1]
+        _, part, hidden, linked = self.open[-1]
+        hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        if tag not in INLINE and not hidden:
+            self.parts.append(self.part_of(tag, attrs, part))
+            self.sizes.append(0)
+            part = len(self.parts) - 1
+        self.open.append((tag, part, hidden, linked or tag == "a"))
+
+    def part_of(self, tag: str, attrs: list[tuple[str, str | None]], around: int) -> Part:
+        _, path, _, _, in_main = self.parts[around]
         names = _words(attrs, ("class", "id", "role"))
-        aside = names & ASIDE_NAMES
         if tag in BLOCKS:  # the id of a heading or paragraph is an anchor made of its words
-            aside = BLOCK_NAMES.intersection(_words(attrs, ("class", "role")))
-        if tag in HIDDEN or any(k == "hidden" for k, _ in attrs):
-            presentation = -1.0
-        elif presentation >= 0 and (aside or tag in ASIDE and not (tag == "header" and presentation == 1)):
-            presentation = 0.0
-        elif presentation == 0.5 and (tag in MAIN or "main" in names):
-            presentation = 1.0
-        if tag not in INLINE and tag not in BLOCKS:
+            aside = BLOCK_NAMES & _words(attrs, ("class", "role"))
+        else:
             path = f"{path}/{tag}.{'.'.join(sorted(names))}"
-        self.open.append((tag, path, presentation))
+            aside = names & ASIDE_NAMES
+        if tag in ("html", "body"):  # their names tell how the page is laid out
+            return Part(around, path, 0, False, in_main)
+        mark = 0
+        if aside - LAYOUT_NAMES or tag in ASIDE and tag != "form" and not (tag == "header" and in_main):
+            mark = CERTAIN
+        elif aside or tag == "form":
+            mark = DOUBTFUL
+        main = tag in MAIN or "main" in names and not mark
+        return Part(around, path, mark, main, in_main or main)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -110,8 +139,58 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
             self.end_head()
-        if self.open[-1][2] >= 0:
+        _, part, hidden, linked = self.open[-1]
+        if not hidden:
             self.text.append(data)
+            if not linked:
+                self.sizes[part] += len(data.strip())
+
+
+def presentations(parts: list[Part], sizes: list[int]) -> list[float]:
+    """What each part is for: 1 main text, 0 beside it, 0.5 unknown.
+
+    A part marked as beside the article is so with all that it holds, unless it wraps the main text: where no `article`
+    or `main` stands outside such parts, the ones in the fewest of them are the main text; without any, and within main
+    text, a doubtful part counts as a wrapper where next to no text stands outside the marked ones.
+    """
+    marks = [part.mark for part in parts]
+
+    def text_of(limit: int) -> list[int]:
+        """Characters in each part, without those in parts within it that are marked `limit` or more."""
+        held = sizes.copy()
+        for k in range(len(parts) - 1, 0, -1):
+            if marks[k] < limit:
+                held[parts[k].around] += held[k]
+        return held
+
+    def nearest_mains() -> tuple[int, list[int]]:
+        depth = marks.copy()
+        for k in range(1, len(parts)):
+            depth[k] += depth[parts[k].around]
+        least = min((depth[k] for k, part in enumerate(parts) if part.main), default=-1)
+        return least, [k for k, part in enumerate(parts) if part.main and depth[k] == least]
+
+    whole, plain = text_of(CERTAIN), text_of(DOUBTFUL)
+    least, mains = nearest_mains()
+    if least > 0 and (max(whole[k] for k in mains) >= plain[0] if least < CERTAIN else not whole[0]):
+        cleared = {0}
+        for k in mains:
+            while k not in cleared:
+                cleared.add(k)
+                marks[k], k = 0, parts[k].around
+        least, plain = 0, text_of(DOUBTFUL)
+    shown, holder = [0.5] * len(parts), [0] * len(parts)
+    for k in range(1, len(parts)):
+        around = parts[k].around
+        shown[k], holder[k] = shown[around], holder[around]
+        if marks[k] and shown[k]:
+            if marks[k] == DOUBTFUL and whole[k] > 10 * plain[holder[k]] and (shown[k] == 1 or least != 0):
+                holder[k] = k
+            else:
+                shown[k] = 0.0
+        if parts[k].main and shown[k] == 0.5:
+            shown[k], holder[k] = 1.0, k
+    return shown
 
 
 def page_code(blocks: list[tuple[str, float, str]]) -> int:

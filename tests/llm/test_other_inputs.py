@@ -8,7 +8,7 @@ import pytest
 
 from hostelry.llm.chat_format import format_conversations, read_conversations
 from hostelry.llm.chat_template import TemplateError, compile_template, escape, fold, parse, unescape
-from hostelry.llm.html_text import extract_text
+from hostelry.llm.html_text import Page, extract_text
 from hostelry.llm.neighbours import nearest
 from hostelry.llm.scratch import new_folder
 from hostelry.llm.warc import read_archives, write_archives
@@ -121,3 +121,22 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     got = texts_of(spark, pages)
     assert all(story in text for text in got[:12]) and all(f"Another story, number {k}." in got[12 + k] for k in range(5))
     assert not any("Same on all pages." in text for text in got)
+
+
+def test_wrappers_named_like_asides_keep_the_main_text():
+    def shown(html: str) -> list[str]:
+        return [text for _, presentation, text in Page(html).blocks if presentation > 0]
+
+    story, aside = "<p>A story of some length, told in full.</p>", '<div class="sidebar"><p>Beside it</p></div><div class="ad">Buy</div>'
+    wanted = ["A story of some length, told in full."]
+    menu = '<nav><a href="/">Home</a></nav><div class="menu"><a href="/a">A long list of links to all other pages of the site</a></div>'
+    for start, end in (('<body class="no-sidebar">', ""), ('<div class="content-sidebar-wrap">', "</div>"), ("<form>", "</form>"),
+                       ('<html class="menu"><form id="search"><div class="with-header">', "</div></form>"), ('<div class="no-comments">', "</div>")):
+        for tag in ("article", "main", "div"):
+            if (tag, start) != ("div", '<div class="no-comments">'):
+                assert shown(f"{menu if 'body' not in start and 'html' not in start else ''}{start}<{tag}>{story}</{tag}>{aside}{end}") == wanted, (start, tag)
+    assert shown(f'<main><div class="content-sidebar-wrap"><article>{story}</article>{aside}</div></main>') == wanted
+    assert shown(f'<article class="post category-social">{story}</article>{aside}') == wanted
+    # articles beside the main text stay beside it
+    for tag in ("article", "div"):
+        assert shown(f'<{tag}>{story}</{tag}><section id="comments"><article>Nice</article></section><div class="sidebar"><article>More</article></div>') == wanted
