@@ -16,7 +16,7 @@ from hostelry.llm.line_dedup import deduplicate_lines
 from hostelry.llm.packing import pack
 from hostelry.llm.queries import TOXIC_FROM, table, toxicity_model
 from hostelry.llm.scratch import stored
-from hostelry.llm.simhash import near_duplicates
+from hostelry.llm.simhash import duplicate_groups, fingerprints
 from hostelry.llm.toxicity import score_toxicity
 
 
@@ -33,13 +33,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once; rows without an id stay."""
-    groups = stored(near_duplicates(docs).where("doc_id is not null"), "groups")
-    removed = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "removed")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = docs.join(removed, "doc_id", "left_anti")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, once; rows without an id stay.
+
+    Different texts under one id are judged each by its own group.
+    """
+    groups = stored(duplicate_groups(docs).where("doc_id is not null"), "groups")
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max(F.expr("doc_id <> component_id")).alias("copy"))
+    judged = stored(by_id.where("copy or texts > 1"), "judged")
+    shared = stored(docs.join(judged.where("texts > 1").select("doc_id"), "doc_id", "left_semi").withColumn(
+        "_row", F.monotonically_increasing_id()), "shared-ids")
+    first = groups.where("doc_id = component_id").join(judged.where("texts > 1").select("doc_id"), "doc_id", "left_semi").groupBy(
+        "doc_id", "component").agg(F.min("fingerprint").alias("fingerprint")).drop("component")
+    codes = fingerprints(shared.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    kept = shared.join(codes, "_row").join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return docs.join(judged, "doc_id", "left_anti").select(*docs.columns).unionByName(kept.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,12 +125,17 @@ def near_duplicates(documents: DataFrame, words: int = 3) -> DataFrame:
     like any other. Repeated rows are returned as often as they occur; a null doc_id never names a group that
     holds another one.
     """
+    return duplicate_groups(documents, words).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def duplicate_groups(documents: DataFrame, words: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component, component_id) of every row; `component` tells groups apart that start with the same doc_id."""
     rows = stored(fingerprints(documents, words), "fingerprints")
     codes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(fingerprint_links(codes), lambda links: stored(links, "links")).withColumnRenamed("node", "fingerprint")
     linked = codes.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    named = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
