@@ -50,9 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that hold a passage of a test item."""
-    leaks = stored(find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Reject documents that hold a passage of a test item.
+
+    Each text is judged under its own hash, so rows without an id and different texts under one id are too.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = stored(find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_text")).distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64("text") == F.col("_text"), "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

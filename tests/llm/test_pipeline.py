@@ -17,3 +17,11 @@ def test_near_dedup_judges_each_text_of_a_shared_id(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(3, sentence(1)), (7, sentence(2)), (1, sentence(3)), (1, sentence(4)), (10, sentence(5)), (None, sentence(5))], key=str)
+
+
+def test_leaks_without_an_id_are_rejected(spark, tmp_path):
+    spark.createDataFrame([(1, sentence(100))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leak = f"{sentence(6)} {sentence(100)} {sentence(7)}"
+    rows = [(None, leak), (1, leak), (2, leak), (2, sentence(8)), (None, sentence(9)), (None, None), (3, "")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[3:], key=str)
