@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from hostelry.llm.line_dedup import deduplicate_lines
 from hostelry.llm.packing import best_fit_plan, load_tokenizer, pack
 from hostelry.llm.simhash import near_duplicates, posting_links
 from hostelry.llm.toxicity import fit_toxicity, score_toxicity, segments
+from hostelry.llm.words import words_of
 
 WORDS = "river stone lamp green table window music paper garden bridge silver winter motor candle letter".split()
 DOCS = "doc_id long, text string, extra string"
@@ -179,3 +181,21 @@ def test_language_is_learned(spark):
                                  lambda d: pack(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_words_of_all_scripts():
+    def split(text: str) -> list[str]:
+        words = words_of(pa.array(["x", text]))
+        data = ("x" + text.lower()).encode()
+        return [data[a:b].decode() for a, b in zip(words.start[1:], words.end[1:], strict=True)]
+
+    assert split("Été\u00a0«à la» “mode”… don’t—stop") == ["été", "à", "la", "mode", "don", "t", "stop"]
+    assert split("河水abc很，冷。𠀀x") == ["河", "水", "abc", "很", "冷", "𠀀", "x"]
+    assert split("ไทย") == ["ไ", "ท", "ย"] and split("plain words") == ["plain", "words"] and split("") == []
+
+
+def test_leaks_in_other_scripts(spark):
+    items = [(1, "哪一条河流经过这座城市的北边？"), (2, "which river runs north of the old city")]
+    docs = [(1, f"前面的话。{items[0][1]}后面的话。", ""), (2, f"Before {items[1][1]} after".replace(" ", "\u00a0"), ""), (3, "今天天气很好，我们去公园。", "")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(1, 1, 1.0), (2, 2, 1.0)]
