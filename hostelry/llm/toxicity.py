@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import stored
-from .words import grams, text_slices, words_of
+from .words import grams, mixed, text_slices, words_of
 
 SLOTS = 1 << 20  # tokens share this many log-odds, so a model has a fixed size
 STEMS = (6, 5)  # a word that is too rare to judge is judged by its first bytes
 UNKNOWN = -0.1
+SKETCHES = 4
 SIGNIFICANT = 0.01  # largest E-value of a passage
 PASSAGES = "array<struct<first_word:int,n_words:int,score:double,e_value:double>>"
 
@@ -154,17 +155,19 @@ def fit_toxicity(labelled: DataFrame, prior: float = 20.0, least_documents: int
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest code of four words in a row, which copies of a text mostly share."""
+    """Add a code of the smallest of four words in a row by SKETCHES orders, which copies share and texts with a common passage don't."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = words_of(part.column("text"))
             codes, first = grams(words, 4)
-            least = np.full(part.num_rows, np.iinfo(np.int64).max)
-            np.minimum.at(least, words.row[first], codes.view(np.int64))
-            short = np.zeros(part.num_rows, np.uint64)
-            np.add.at(short, words.row, words.code)
-            least = np.where(least == np.iinfo(np.int64).max, short.view(np.int64), least)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least)], [*part.schema.names, "sketch"])
+            sketch = np.zeros(part.num_rows, np.uint64)
+            np.add.at(sketch, words.row, words.code)
+            rows, starts = np.unique(words.row[first], return_index=True)
+            sketch[rows] = 0
+            for _ in range(SKETCHES if len(rows) else 0):
+                sketch[rows] = mixed(sketch[rows] + np.minimum.reduceat(codes, starts))
+                codes = mixed(codes + np.uint64(1))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sketch.view(np.int64))], [*part.schema.names, "sketch"])
 
 
 def _histogram(labelled: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

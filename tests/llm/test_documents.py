@@ -17,7 +17,7 @@ from hostelry.llm.language import fit_language, identify
 from hostelry.llm.line_dedup import deduplicate_lines
 from hostelry.llm.packing import best_fit_plan, load_tokenizer, pack
 from hostelry.llm.simhash import near_duplicates, posting_links
-from hostelry.llm.toxicity import fit_toxicity, score_toxicity, segments
+from hostelry.llm.toxicity import _sketched, fit_toxicity, score_toxicity, segments
 from hostelry.llm.words import words_of
 
 WORDS = "river stone lamp green table window music paper garden bridge silver winter motor candle letter".split()
@@ -183,6 +183,15 @@ def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_only_copies_share_a_sketch():
+    passage = sentence(1, 40)
+    texts = [f"{passage} {sentence(k, 40)}" for k in range(100, 300)] + ["too short", "Too short!", "other", "", None] + [passage] * 2
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    codes = [code for part in _sketched(iter([batch])) for code in part.column("sketch").to_pylist()]
+    assert len(set(codes[:200])) > 190
+    assert codes[200] == codes[201] != codes[202] and codes[-1] == codes[-2]
+
+
 def test_words_of_all_scripts():
     def split(text: str) -> list[str]:
         words = words_of(pa.array(["x", text]))
