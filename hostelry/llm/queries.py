@@ -14,8 +14,10 @@ from .line_dedup import deduplicate_lines
 from .html_text import extract_text
 from .neighbours import nearest
 from .packing import pack
+from .ranked_search import search
 from .scratch import new_folder
 from .simhash import near_duplicates
+from .token_files import read_tokens, write_tokens
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .warc import read_archives, write_archives
 
@@ -101,3 +103,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = fit_language(documents.where(~held_out()))
     return identify(documents.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each test item's terms best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents, then report each document as it is read back from the files."""
+    files = new_folder(spark, "tokens")
+    write_tokens(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files)
+    return read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
