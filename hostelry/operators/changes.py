@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rank import latest_by, running_sum, with_neighbor
-from ..sources.feeds import (ROW_IMAGE_FIELDS, as_bool, as_instant, as_money, changes_of, text_struct,
-                             unique_changes)
+from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, as_instant, as_money, changes_of, text_struct
 from . import notify
 
 
@@ -25,7 +24,7 @@ def typed_task_rows(changes: DataFrame) -> DataFrame:
 def current_rows(changes: DataFrame, table: str | None = None) -> DataFrame:
     """The winning event per (table, row): highest (ts, seq), whatever the delivery order.
     Includes DELETE winners (tombstones); ``live`` tells whether the row exists."""
-    df = unique_changes(changes if table is None else changes.where(F.col("table_name") == table))
+    df = changes if table is None else changes.where(F.col("table_name") == table)  # redeliveries tie with themselves
     win = latest_by(df, ["table_name", "row_id"], [F.col("ts").desc(), F.col("seq").desc()])
     return win.withColumn("live", F.col("op").isin("INSERT", "UPDATE"))
 
@@ -41,10 +40,10 @@ def live_task_board(changes: DataFrame) -> DataFrame:
 
 def price_drift(changes: DataFrame) -> DataFrame:
     """First and last quoted price of each proposal over its insert and update events."""
-    ev = changes_of(changes, "task_proposals", ["INSERT", "UPDATE"]).select(
+    ev = changes_of(changes, "task_proposals", ["INSERT", "UPDATE"], dedupe=False).select(
         "row_id", "op", F.struct("ts", "seq").alias("_at"), as_money("new.quoted_price").alias("_price"),
         (F.col("op") == "UPDATE").alias("_upd"),
-        ((F.col("op") == "UPDATE") & ~F.col("old.status").eqNullSafe(F.col("new.status"))).alias("_sc"))
+        ((F.col("op") == "UPDATE") & ~F.col("old.status").eqNullSafe(F.col("new.status"))).alias("_sc")).distinct()
     agg = ev.groupBy("row_id").agg(
         F.min_by("_price", "_at").alias("first_price"), F.max_by("_price", "_at").alias("last_price"),
         F.count_if("_upd").alias("updates"), F.count_if("_sc").alias("status_changes"))
@@ -59,7 +58,7 @@ MERGED_PROPOSAL_COLUMNS = ("status", "quoted_price", "proposed_timeline", "propo
 def upsert_proposals(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge the latest proposal images into the snapshot: new keys are inserted, existing
     keys take the four negotiated columns from the source and keep the rest."""
-    src = changes_of(changes, "task_proposals", ["INSERT", "UPDATE"])
+    src = changes_of(changes, "task_proposals", ["INSERT", "UPDATE"], dedupe=False)
     src = latest_by(src, ["row_id"], [F.col("ts").desc(), F.col("seq").desc()]).select(
         F.col("row_id").alias("_sid"), F.lit(True).alias("_in_src"),
         F.col("new.task_id").alias("_task_id"), F.col("new.provider_id").alias("_provider_id"),
@@ -151,9 +150,9 @@ def task_history(changes: DataFrame) -> DataFrame:
     A version ends when a later event changes either value or removes the task; events that change neither add none.
     """
     order = [F.col("ts"), F.col("seq")]
-    events = changes_of(changes, "tasks").select(
+    events = changes_of(changes, "tasks", dedupe=False).select(
         "row_id", "ts", "seq", F.when((F.col("op") != "DELETE") & F.col("new_row").isNotNull(), F.struct(
-            F.col("new.status").alias("status"), F.col("new.assigned_to").alias("assigned_to"))).alias("state"))
+            F.col("new.status").alias("status"), F.col("new.assigned_to").alias("assigned_to"))).alias("state")).distinct()
     turns = with_neighbor(events, ["row_id"], order, ["state"], -1, "last_").where(~F.col("state").eqNullSafe(F.col("last_state")))
     return with_neighbor(turns.select("row_id", "ts", "seq", "state"), ["row_id"], order, ["ts"]).where("state is not null").select(
         F.col("row_id").alias("task_id"), F.col("seq").alias("from_seq"), F.col("ts").alias("valid_from"),

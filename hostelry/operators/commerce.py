@@ -101,11 +101,12 @@ def price_bookings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"), sub.alias("sub"),
         round_half_up(sub * dec("0.15")).cast(SUM).alias("tax"),
         F.coalesce(F.col("add_ons"), dec(0)).cast(SUM).alias("add_ons"),
-        redemption("points", "use_points", "0.15", sub).cast(SUM).alias("discount"))
+        redemption("points", "use_points", "0.15", sub).alias("exact"))
+    df = df.withColumn("discount", F.col("exact").cast(SUM))
     total = (F.col("sub") + F.col("tax") + F.col("add_ons") - F.col("discount")).cast(SUM)
     return df.select("*", total.alias("total")).select(
         "order_id", "sub", "tax", "add_ons", "discount", "total",
-        F.floor(F.col("discount") * dec(100)).cast("long").alias("points_used"),
+        F.floor(F.col("exact") * dec(100)).cast("long").alias("points_used"),
         round_half_up(F.col("total") / dec(10)).alias("points_earned"))
 
 

@@ -126,7 +126,7 @@ def admit_rounds(uploads: DataFrame) -> DataFrame:
     good_url = F.coalesce(F.col("url").rlike(r"^https?://[\p{L}\p{N}\[]") & ~F.col("url").rlike("undefined|null"), F.lit(False))
 
     def fitting(limit: int) -> Column:
-        return F.count_if(good_url & (F.col("size") <= limit * MIB))
+        return F.count_if(good_url & F.coalesce(F.col("size") <= limit * MIB, F.lit(True)))
 
     rounds = uploads.groupBy("form_id", "round").agg(
         F.count("*").alias("files"), fitting(size).alias("_fit"), fitting(quote_size).alias("_fit_quote"),

@@ -216,15 +216,14 @@ def loyalty_entries(orders: DataFrame, catalog: DataFrame, actions: DataFrame) -
     live = orders.where(F.col("guest_id").isNotNull() & F.col("channel").isin(*EARN_RATES))
     rev = order_revenue(live.select("id", "guest_id", "channel", "status", "placed_at", "room_id", "check_in",
                                     "check_out", "lines", "points", "use_points"), catalog)
-    earn = rev.select(F.col("guest_id").alias("member_id"), F.col("id").alias("source_id"), F.lit("earn").alias(
-        "kind"), F.floor(F.col("revenue") * _lookup(F.col("channel"), EARN_RATES, "int")).cast("long").alias(
-        "points"), F.col("placed_at").alias("ts"))
     cap = _lookup(F.col("channel"), REDEEM_CAPS, "decimal(4,2)")
     offered = F.coalesce(F.col("points"), F.lit(0)).cast("decimal(20,0)") / dec(100)
-    redeemed = F.floor(dec(100) * F.least(offered, cap * F.col("revenue"))).cast("long")
-    redeem = rev.where(F.coalesce(F.col("use_points"), F.lit(False))).select(
-        F.col("guest_id").alias("member_id"), F.col("id").alias("source_id"), F.lit("redeem").alias("kind"),
-        (-redeemed).alias("points"), F.col("placed_at").alias("ts")).where(F.col("points") != 0)
+    earned = F.floor(F.col("revenue") * _lookup(F.col("channel"), EARN_RATES, "int")).cast("long")
+    redeemed = F.when(F.col("use_points"), F.floor(dec(100) * F.least(offered, cap * F.col("revenue"))).cast("long"))
+    # each order is priced once for both of its entries
+    both = F.explode(F.array(F.struct(F.lit("earn").alias("kind"), earned.alias("points")), F.struct(F.lit("redeem").alias("kind"), (-redeemed).alias("points"))))
+    booked = rev.select(F.col("guest_id").alias("member_id"), F.col("id").alias("source_id"), both.alias("e"), F.col("placed_at").alias("ts")).select(
+        "member_id", "source_id", "e.*", "ts").where("kind = 'earn' or points <> 0")
     photo = actions_of(actions, "review").where(as_long("p.photos") >= 1).select(
         F.col("actor_id").alias("member_id"), F.col("action_id").alias("source_id"),
         F.lit("photo_review").alias("kind"), F.lit(PHOTO_REVIEW_POINTS).cast("long").alias("points"), "ts")
@@ -236,7 +235,7 @@ def loyalty_entries(orders: DataFrame, catalog: DataFrame, actions: DataFrame) -
         converted_guests(orders), F.col("p.friend_user_id") == F.col("_guest"), "left_semi").select(
         F.col("actor_id").alias("member_id"), F.col("action_id").alias("source_id"),
         F.lit("referral").alias("kind"), F.lit(REFERRAL_POINTS).cast("long").alias("points"), "ts")
-    parts = [earn, redeem, photo, welcome, referrals]
+    parts = [booked, photo, welcome, referrals]
     return reduce(DataFrame.unionByName, parts).where(F.col("member_id").isNotNull())
 
 
@@ -247,27 +246,43 @@ def loyalty_ledger(entries: DataFrame) -> DataFrame:
                                          F.col("balance").cast("long"))
 
 
-# Loyalty tiers: (name, points threshold), ascending.
+TIERS = "name string, threshold bigint"
+# Loyalty tiers: (name, points from which a member has it)
 DEFAULT_TIERS = (("Member", 0), ("Gold Special", 10_000), ("Platinum Special", 15_000))
 
 
-def loyalty_status(entries: DataFrame, tiers: Sequence[tuple[str, int]] = DEFAULT_TIERS) -> DataFrame:
-    agg = entries.groupBy("member_id").agg(
+def _with_tiers(df: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Every row with the whole ladder ``_tiers``, lowest first: a loyalty scheme has a handful of tiers."""
+    ladder = tiers.agg(F.sort_array(F.collect_list(F.struct("threshold", "name"))).alias("_tiers"))
+    return df.crossJoin(F.broadcast(ladder))
+
+
+def _tier(balance: Column) -> Column:
+    """The highest tier that a balance reaches, or the lowest one if it reaches none."""
+    reached = F.filter("_tiers", lambda t: t["threshold"] <= balance)
+    return F.when(F.size(reached) > 0, F.element_at(reached, -1)).otherwise(F.get("_tiers", F.lit(0)))
+
+
+def loyalty_status(entries: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Balance, lifetime earnings, tier of ``tiers`` (name, threshold) and what is missing to the next one."""
+    agg = _with_tiers(entries.groupBy("member_id").agg(
         F.sum("points").cast("long").alias("balance"),
-        F.coalesce(F.sum(F.when(F.col("points") > 0, F.col("points"))), F.lit(0)).cast("long").alias("lifetime"))
-    bal = F.col("balance")
-    tier = F.lit(tiers[0][0])
-    nxt = F.lit(None).cast("long")
-    for i, (name, threshold) in enumerate(tiers):
-        if i > 0:
-            tier = F.when(bal >= threshold, F.lit(name)).otherwise(tier)
-    for name, threshold in reversed(tiers):
-        # a negative balance sits in the lowest tier, so its next tier is the second one
-        nxt = F.when(F.greatest(bal, F.lit(0)) < threshold, F.lit(threshold).cast("long")).otherwise(nxt)
-    df = agg.select("member_id", "balance", "lifetime", (bal.cast("decimal(20,0)") / dec(100)).cast(
-        "decimal(18,2)").alias("cash_value"), tier.alias("tier"), nxt.alias("next_threshold"))
-    return df.select("*", (F.col("next_threshold") - bal).alias("points_to_next"),
-                     (bal / F.col("next_threshold")).alias("progress"))
+        F.coalesce(F.sum(F.when(F.col("points") > 0, F.col("points"))), F.lit(0)).cast("long").alias("lifetime")), tiers)
+    above = F.filter("_tiers", lambda t: t["threshold"] > _tier(F.col("balance"))["threshold"])
+    df = agg.select("member_id", "balance", "lifetime", (F.col("balance").cast("decimal(20,0)") / dec(100)).cast("decimal(18,2)").alias(
+        "cash_value"), _tier(F.col("balance"))["name"].alias("tier"), F.get(above, F.lit(0))["threshold"].alias("next_threshold"))
+    return df.select("*", (F.col("next_threshold") - F.col("balance")).alias("points_to_next"),
+                     (F.col("balance") / F.col("next_threshold")).alias("progress"))
+
+
+def tier_changes(ledger: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Ledger entries that took a member to another tier; before the first entry the balance is 0.
+
+    The balance before an entry follows from the entry itself, so members' histories need no ordering here.
+    """
+    before, after = _tier(F.col("balance") - F.col("points"))["name"], _tier(F.col("balance"))["name"]
+    return _with_tiers(ledger, tiers).select("member_id", "source_id", "kind", "ts", "balance", before.alias("from_tier"),
+                                             after.alias("to_tier")).where("from_tier <> to_tier")
 
 
 def referral_rewards(actions: DataFrame, orders: DataFrame) -> DataFrame:

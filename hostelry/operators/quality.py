@@ -93,7 +93,7 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     partial aggregation of ``groupBy``, so a hot key never gathers its rows.
     """
     # a plain hash skips NULLs wherever they are nested; written out as JSON they keep their place
-    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
     per_key = (df.where(F.col(key).isNotNull())
                .select(F.col(key).cast("string").alias("key_value"), row_hash.alias("_h"))
                .groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"), F.min("_h").alias("_lo"),
@@ -119,26 +119,21 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 
 
 def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """References with no parent key; ``wrong_space`` flags an id of the other id space."""
-    profiles = tables["user_profiles"]
-    auth_ids = profiles.select(F.col("user_id").alias("_wrong")).distinct()
-    profile_ids = profiles.select(F.col("id").alias("_wrong")).distinct()
-    parts = []
-    for table, column, parent, parent_col in references:
-        child = tables[table].where(F.col(column).isNotNull()).select(
-            F.col("id").alias("row_id"), F.col(column).alias("value"))
-        keys = tables[parent].select(F.col(parent_col).alias("_k")).distinct()
-        orphans = child.join(keys, F.col("value") == F.col("_k"), "left_anti")
-        other = None
-        if (parent, parent_col) == AUTH:
-            other = profile_ids
-        elif (parent, parent_col) == PROFILE:
-            other = auth_ids
-        if other is not None:
-            orphans = orphans.join(other, F.col("value") == F.col("_wrong"), "left").select(
-                "row_id", "value", F.col("_wrong").isNotNull().alias("wrong_space"))
-        else:
-            orphans = orphans.select("row_id", "value", F.lit(False).alias("wrong_space"))
-        parts.append(orphans.select(F.lit(table).alias("table_name"), F.lit(column).alias("column"), "row_id",
-                                    "value", "wrong_space"))
-    return reduce(DataFrame.unionByName, parts)
+    """References with no parent key; ``wrong_space`` flags an id of the other id space.
+
+    Every table's references are read in one scan and meet the keys of all parents in one join.
+    """
+    spaces = sorted({(parent, column) for _, _, parent, column in references})
+    keys = reduce(DataFrame.unionByName, [tables[parent].select(F.col(column).alias("value"), F.lit(f"{parent}.{column}").alias("space"))
+                                          for parent, column in spaces])
+    keys = keys.where("value is not null").groupBy("value").agg(F.collect_set("space").alias("found"))
+    children = []
+    for table in dict.fromkeys(r[0] for r in references):
+        held = F.explode(F.array(*[F.struct(F.lit(column).alias("column"), F.col(column).alias("value"), F.lit(f"{parent}.{key}").alias("space"))
+                                   for child, column, parent, key in references if child == table])).alias("r")
+        children.append(tables[table].select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), held).select("table_name", "row_id", "r.*"))
+    other = {".".join(AUTH): ".".join(PROFILE), ".".join(PROFILE): ".".join(AUTH)}
+    wrong = reduce(lambda e, s: e | ((F.col("space") == s) & F.array_contains("found", other[s])), other, F.lit(False))
+    judged = reduce(DataFrame.unionByName, children).where("value is not null").join(keys, "value", "left")
+    return judged.where("found is null or not array_contains(found, space)").select(
+        "table_name", "column", "row_id", "value", F.coalesce(wrong, F.lit(False)).alias("wrong_space"))

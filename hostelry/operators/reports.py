@@ -18,6 +18,11 @@ from ..functions.time import days_between, hours_between, month_start, utc_date,
 from .commerce import order_revenue, with_room_rates
 
 
+def stayed() -> Column:
+    """Whether a room order was neither cancelled nor a no-show; an unknown status is neither."""
+    return ~F.coalesce(F.col("status").isin("cancelled", "no_show"), F.lit(False))
+
+
 def daily_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     rooms = orders.where((F.col("channel") == "rooms") & ~F.col("status").eqNullSafe(F.lit("cancelled")))
     stays = with_room_rates(rooms.select("id", "placed_at", "room_id", "check_in", "check_out"), catalog)
@@ -29,8 +34,7 @@ def daily_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def occupancy(orders: DataFrame, catalog: DataFrame, total_rooms: int = 250) -> DataFrame:
     """Nightly occupancy, ADR and RevPAR; a stay occupies [check-in date, check-out date)."""
-    stays = orders.where((F.col("channel") == "rooms") & ~F.col("status").isin("cancelled", "no_show")
-                         & F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
+    stays = orders.where((F.col("channel") == "rooms") & stayed() & F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
     stays = with_room_rates(stays.select("id", "room_id", "check_in", "check_out"), catalog)
     first, last = utc_date("check_in"), F.date_sub(utc_date("check_out"), 1)
     nights = stays.where(utc_date("check_out") > utc_date("check_in")).select(
@@ -42,6 +46,32 @@ def occupancy(orders: DataFrame, catalog: DataFrame, total_rooms: int = 250) ->
                       (occ * adr).alias("revpar"))
 
 
+def occupancy_calendar(orders: DataFrame, catalog: DataFrame, total_rooms: int = 250) -> DataFrame:
+    """Occupancy, ADR and RevPAR per night and per month, from the month of the first night sold to that of the last.
+
+    Each stay counts as an arrival and a departure; running sums over the calendar give every night's guests, so
+    the work doesn't grow with the length of stays.
+    """
+    stays = with_room_rates(orders.where((F.col("channel") == "rooms") & stayed() & (utc_date("check_in") < utc_date("check_out"))).select(
+        "room_id", "check_in", "check_out"), catalog)
+    arrival = F.struct(utc_date("check_in").alias("day"), F.lit(1).alias("guests"), F.col("rate"))
+    departure = F.struct(utc_date("check_out").alias("day"), F.lit(-1).alias("guests"), (-F.col("rate")).alias("rate"))
+    moves = stays.select(F.explode(F.array(arrival, departure)).alias("m")).groupBy("m.day").agg(
+        F.sum("m.guests").alias("guests"), F.sum("m.rate").alias("rate"))
+    span = moves.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence(F.trunc("first", "month"), F.last_day(F.date_sub("last", 1)))).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    nights = days.join(moves, "day", "left").select(
+        "day", F.coalesce(F.sum("guests").over(so_far), F.lit(0)).alias("sold"), F.coalesce(F.sum("rate").over(so_far), dec(0)).alias("revenue"))
+    grains = F.explode(F.create_map(F.lit("day"), F.col("day"), F.lit("month"), F.trunc("day", "month").cast("date"))).alias("grain", "period")
+    sold, revenue = F.sum("sold").cast("long"), F.sum("revenue").cast(SUM)
+    totals = nights.select(grains, "sold", "revenue").groupBy("grain", "period").agg(
+        sold.alias("sold"), (F.count("*") * total_rooms).alias("available"), revenue.alias("room_revenue"))
+    money = F.col("room_revenue").cast("double")
+    return totals.select("*", (F.col("sold") / F.col("available")).alias("occupancy"),
+                         F.when(F.col("sold") > 0, money / F.col("sold")).alias("adr"), (money / F.col("available")).alias("revpar"))
+
+
 def revenue_breakdown(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue and share by (channel, source), per channel, and in total (a rollup)."""
     rev = order_revenue(orders.select("id", "channel", "source", "status", "room_id", "check_in", "check_out",
@@ -50,8 +80,8 @@ def revenue_breakdown(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     cube = rev.rollup("channel", "source").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(SUM).alias("revenue"),
         F.grouping_id().alias("_gid"))
-    total = rev.agg(F.sum("revenue").alias("_total"))
-    j = cube.crossJoin(F.broadcast(total))
+    total = F.max(F.when(F.col("_gid") == 3, F.col("revenue"))).over(Window.partitionBy())  # one row per channel and source
+    j = cube.withColumn("_total", total)
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return j.select(level.cast("int").alias("level"), "channel", "source", F.col("orders").cast("long"),
                     F.coalesce("revenue", dec(0)).cast(SUM).alias("revenue"),
@@ -97,12 +127,11 @@ def operations_snapshot(orders: DataFrame, day: dt.date, total_rooms: int = 250)
     rooms = orders.where(F.col("channel") == "rooms")
     d = F.lit(day)
     cin, cout = utc_date("check_in"), utc_date("check_out")
-    stayed = ~F.col("status").isin("cancelled", "no_show")
-    occupied = stayed & (cin <= d) & (d < cout)
-    check_ins = stayed & (cin == d)
+    occupied = stayed() & (cin <= d) & (d < cout)
+    check_ins = stayed() & (cin == d)
     agg = rooms.agg(
         F.count_if(occupied).alias("occupied"), F.count_if(check_ins).alias("check_ins"),
-        F.count_if(stayed & (cout == d)).alias("check_outs"),
+        F.count_if(stayed() & (cout == d)).alias("check_outs"),
         F.count_if(check_ins & (F.col("source") == "walk_in")).alias("walk_ins"),
         F.count_if((F.col("status") == "cancelled") & (cin == d)).alias("cancellations"))
     return agg.select(F.col("occupied").cast("long"), (F.lit(total_rooms) - F.col("occupied")).cast("long").alias(
@@ -113,15 +142,12 @@ def task_completion_report(tasks: DataFrame) -> DataFrame:
     """Tasks, completions, rate and share by creation month and by category (grouping sets)."""
     df = tasks.select(month_start("created_at").alias("month"), "category",
                       (F.col("status") == "completed").alias("_done"))
-    sets = (df.groupBy(F.lit("month").alias("grouping"), "month", F.lit(None).cast("string").alias("category"))
-            .agg(F.count(F.lit(1)).alias("tasks"), F.count_if("_done").alias("completed"))
-            .unionByName(df.groupBy(F.lit("category").alias("grouping"), F.lit(None).cast("date").alias("month"),
-                                    "category").agg(F.count(F.lit(1)).alias("tasks"),
-                                                    F.count_if("_done").alias("completed"))))
-    total = tasks.agg(F.count(F.lit(1)).alias("_all"))
-    return sets.crossJoin(F.broadcast(total)).select(
-        "grouping", "month", "category", F.col("tasks").cast("long"), F.col("completed").cast("long"),
-        (F.col("completed") / F.col("tasks")).alias("rate"), (F.col("tasks") / F.col("_all")).alias("share"))
+    sets = df.groupingSets([["month"], ["category"]], "month", "category").agg(
+        F.when(F.grouping("category") == 1, "month").otherwise("category").alias("grouping"),
+        F.count("*").alias("tasks"), F.count_if("_done").alias("completed"))
+    everything = F.sum(F.when(F.col("grouping") == "month", F.col("tasks"))).over(Window.partitionBy())  # one row a group
+    return sets.select("grouping", "month", "category", "tasks", "completed", (F.col("completed") / F.col("tasks")).alias("rate"),
+                       (F.col("tasks") / everything).alias("share"))
 
 
 def overdue_report(tasks: DataFrame, as_of: dt.datetime) -> DataFrame:

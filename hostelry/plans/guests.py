@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import instant
 from ..operators import catalog as cat
 from ..operators import guests as gs
+from ..sources.sinks import RunOutput
 from ..sources.tables import Tables
 
 
@@ -58,10 +59,24 @@ def loyalty_ledger(spark: SparkSession, root: str) -> DataFrame:
     return gs.loyalty_ledger(gs.loyalty_entries(t.guest_orders, t.catalog, t.app_actions))
 
 
-def loyalty_status(spark: SparkSession, root: str) -> DataFrame:
-    """Balance, lifetime points, tier and progress per member."""
+def loyalty_tiers(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The tiers kept in the table at ``path``; without one, a table of the usual tiers is written and read."""
+    if path is None:
+        return RunOutput(spark, "loyalty_tiers").write(spark.createDataFrame(gs.DEFAULT_TIERS, gs.TIERS).coalesce(1), "tiers")
+    return spark.read.schema(gs.TIERS).parquet(path)
+
+
+def loyalty_status(spark: SparkSession, root: str, tiers: str | None = None) -> DataFrame:
+    """Balance, lifetime points, tier and progress per member, by a table of tiers."""
+    t = Tables(spark, root)
+    return gs.loyalty_status(gs.loyalty_entries(t.guest_orders, t.catalog, t.app_actions), loyalty_tiers(spark, tiers))
+
+
+def tier_changes(spark: SparkSession, root: str, tiers: str | None = None) -> DataFrame:
+    """When each member rose or fell to another tier, by a table of tiers."""
     t = Tables(spark, root)
-    return gs.loyalty_status(gs.loyalty_entries(t.guest_orders, t.catalog, t.app_actions))
+    ledger = gs.loyalty_ledger(gs.loyalty_entries(t.guest_orders, t.catalog, t.app_actions))
+    return gs.tier_changes(ledger, loyalty_tiers(spark, tiers))
 
 
 def referral_rewards(spark: SparkSession, root: str) -> DataFrame:

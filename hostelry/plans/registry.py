@@ -82,6 +82,7 @@ JOBS = {
     "guest_identities": guests.guest_identities,
     "loyalty_ledger": guests.loyalty_ledger,
     "loyalty_status": guests.loyalty_status,
+    "tier_changes": guests.tier_changes,
     "referral_rewards": guests.referral_rewards,
     "guest_activity_summary": guests.guest_activity_summary,
     "catalog_search": guests.catalog_search,
@@ -92,6 +93,7 @@ JOBS = {
     "daily_revenue": reports.daily_revenue,
     "room_availability": reports.room_availability,
     "occupancy_metrics": reports.occupancy_metrics,
+    "occupancy_calendar": reports.occupancy_calendar,
     "revenue_breakdown": reports.revenue_breakdown,
     "kpi_changes": reports.kpi_changes,
     "operations_snapshot": reports.operations_snapshot,
@@ -136,5 +138,6 @@ JOBS = {
     "unread_count_stream": streams.unread_count_stream,
     "response_notice_stream": streams.response_notice_stream,
     "streaming_notifications": streams.streaming_notifications,
+    "task_automation_stream": streams.task_automation_stream,
     "streaming_profile_edits": streams.streaming_profile_edits,
 }

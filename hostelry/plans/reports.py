@@ -25,6 +25,12 @@ def occupancy_metrics(spark: SparkSession, root: str, total_rooms: int = 250) ->
     return rp.occupancy(t.guest_orders, t.catalog, total_rooms)
 
 
+def occupancy_calendar(spark: SparkSession, root: str, total_rooms: int = 250) -> DataFrame:
+    """Occupancy, ADR and RevPAR by month and by night, nights without guests included."""
+    t = Tables(spark, root)
+    return rp.occupancy_calendar(t.guest_orders, t.catalog, total_rooms)
+
+
 def revenue_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by channel and source with subtotals and total."""
     t = Tables(spark, root)

@@ -13,12 +13,11 @@ WITH s AS (
 ), p AS (
   SELECT s.id, s.sub, CAST(floor(s.sub * 0.15 + 0.5) AS DECIMAL(18,2)) AS tax,
          CAST(COALESCE(a.add_ons, 0) AS DECIMAL(18,2)) AS add_ons,
-         CAST(CASE WHEN s.use_points THEN least(COALESCE(s.points, 0) * 0.01, 0.15 * s.sub) ELSE 0 END
-              AS DECIMAL(18,2)) AS discount
+         CASE WHEN s.use_points THEN least(COALESCE(s.points, 0) * 0.01, 0.15 * s.sub) ELSE 0 END AS exact, CAST(exact AS DECIMAL(18,2)) AS discount
   FROM s LEFT JOIN a ON a.id = s.id
 )
 SELECT id AS order_id, sub, tax, add_ons, discount,
        CAST(sub + tax + add_ons - discount AS DECIMAL(18,2)) AS total,
-       CAST(floor(discount * 100) AS BIGINT) AS points_used,
+       CAST(floor(exact * 100) AS BIGINT) AS points_used,
        CAST(floor((sub + tax + add_ons - discount) / 10 + 0.5) AS BIGINT) AS points_earned
 FROM p

@@ -1,85 +1,61 @@
 """Change-data capture: the current rows of every source table from the change feed.
 
-The stream keeps, per (table, row), the winning event - highest (ts, seq) -
-in its state store (a streaming ``max_by`` aggregation in update mode).
-Redeliveries and late rows cannot change a winner wrongly: a redelivered
-event ties with itself and a late older event loses to the newer one, and a
-winning DELETE stays as a tombstone so an older update cannot revive the row.
-Each batch writes the winners it changed to ``log/batch_id=N``; the live
-snapshot is the last logged winner per row that is not a DELETE.  After each
-run the log is folded into ``compacted/upto=N``, so a view reads one compacted
-table plus the batches logged since, not the whole history.
+For each (table, row) the event with the highest (ts, seq) wins.  The stream keeps
+the winners in a keyed table, bucketed by source table and row: a batch rewrites the
+buckets its rows fall into and leaves the rest of the snapshot as it is.
+Redeliveries tie with themselves, a late older event loses, and a winning DELETE
+stays as a tombstone so that an older update cannot revive the row.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.feeds import ROW_IMAGE_FIELDS, text_struct
-from ..sources.sinks import write_table
-from .common import StreamRun, compact_log, read_changes, resolved_log, run_available
-
-WINNER = "struct<op:string,new_row:string,ts:timestamp,seq:bigint>"
-
+from .common import StreamRun, read_changes, run_available
+from .keyed import KeyedTable, hash_bucket
 
-def winners(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("table_name", "row_id").agg(
-        F.max_by(F.struct("op", "new_row", "ts", "seq"), F.struct("ts", "seq")).alias("w"))
+SNAPSHOT = "table_name string, row_id string, w struct<op:string,new_row:string,ts:timestamp,seq:bigint>"
 
 
-def start_capture(spark: SparkSession, feed: str, run: StreamRun, table: str | None = None,
-                  max_files_per_trigger: int | None = None):
-    stream = read_changes(spark, feed, table, max_files_per_trigger=max_files_per_trigger)
-    return (winners(stream).writeStream.outputMode("update").foreachBatch(run.batch_writer())
-            .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+def winners(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket", "table_name", "row_id").agg(F.max_by("w", F.struct("w.ts", "w.seq")).alias("w"))
 
 
-def latest_winners(rows: DataFrame) -> DataFrame:
-    """Latest logged winner per row (by batch), keeping its batch id."""
-    return rows.groupBy("table_name", "row_id").agg(
-        F.max_by(F.struct("w", "batch_id"), "batch_id").alias("_l")).select("table_name", "row_id", "_l.w", "_l.batch_id")
+def capture(spark: SparkSession, feed: str, run: StreamRun, table: str | None = None,
+            max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
+    """Drain the feed into the snapshot of ``run`` and return its live rows.
 
+    ``buckets`` counts per source table; with more of them a small batch rewrites a smaller share.
+    """
+    snapshot = KeyedTable(spark, f"{run.base}/snapshot", SNAPSHOT)
+    rows = read_changes(spark, feed, table, max_files_per_trigger=max_files_per_trigger).select(
+        "table_name", "row_id", F.struct("op", "new_row", "ts", "seq").alias("w"),
+        F.concat("table_name", F.lit("-"), hash_bucket(buckets, "row_id")).alias("bucket"))
 
-def compact(spark: SparkSession, run: StreamRun) -> None:
-    compact_log(spark, run, latest_winners)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = winners(batch).persist()
+        snapshot.update(batch, batch_id, winners)
+        batch.unpersist()
 
-
-def live_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The current live rows: the latest logged winner per row that is not a DELETE."""
-    latest, _ = resolved_log(spark, run, latest_winners)
-    if latest is None:
-        schema = "table_name string, row_id string, row_json string, last_ts timestamp, last_seq bigint"
-        return spark.createDataFrame([], schema)
-    return latest.where(F.col("w.op").isin("INSERT", "UPDATE")).select(
-        "table_name", "row_id", F.col("w.new_row").alias("row_json"), F.col("w.ts").alias("last_ts"),
-        F.col("w.seq").alias("last_seq"))
+    run_available(lambda: rows.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+                  .trigger(availableNow=True).start())
+    return snapshot.read().where(F.col("w.op").isin("INSERT", "UPDATE"))
 
 
 def change_feed_capture(spark: SparkSession, feed: str, base: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the capture log, then write and return the per-table live snapshot."""
-    run = StreamRun(spark, "change_feed_capture", base)
-    run_available(lambda: start_capture(spark, feed, run, None, max_files_per_trigger))
-    compact(spark, run)
-    live = live_rows(spark, run)
-    path = write_table(live, f"{run.base}/snapshots/{_stamp()}", partition_by=["table_name"])
-    return spark.read.parquet(path).select("table_name", "row_id", "row_json", "last_ts", "last_seq")
+    """Live rows of every source table."""
+    live = capture(spark, feed, StreamRun(spark, "change_feed_capture", base), None, max_files_per_trigger)
+    return live.select("table_name", "row_id", F.col("w.new_row").alias("row_json"), F.col("w.ts").alias("last_ts"),
+                       F.col("w.seq").alias("last_seq"))
 
 
 def live_task_board(spark: SparkSession, feed: str, base: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Live task counts by status, from the streaming capture of the task feed."""
-    run = StreamRun(spark, "live_task_board", base)
-    run_available(lambda: start_capture(spark, feed, run, "tasks", max_files_per_trigger))
-    compact(spark, run)
-    rows = live_rows(spark, run).select(F.from_json("row_json", text_struct(ROW_IMAGE_FIELDS["tasks"])).alias("n"))
+    live = capture(spark, feed, StreamRun(spark, "live_task_board", base), "tasks", max_files_per_trigger)
+    rows = live.select(F.from_json("w.new_row", text_struct(ROW_IMAGE_FIELDS["tasks"])).alias("n"))
     return rows.groupBy(F.col("n.status").alias("status")).agg(
         F.count(F.lit(1)).cast("long").alias("tasks"), F.count("n.assigned_to").cast("long").alias("assigned"))
-
-
-def _stamp() -> str:
-    return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]

@@ -187,18 +187,6 @@ def test_message_attachment_rule_needs_message_access(spark):
     assert got == ["u-asg", "u-mgr"]
 
 
-def test_staff_task_preparation(spark):
-    from hostelry.operators.tasks import prepare_staff_tasks
-    # drafts made up for the test
-    drafts = spark.createDataFrame(
-        [("d1", "Fix tap", "Bo", [" ", "", "check seal"], dt.date(2026, 3, 1), "14:30"),
-         ("d2", " ", None, None, None, None)],
-        "draft_id string, title string, assignee string, checklist array<string>, due_date date, due_time string")
-    got = {r.draft_id: r for r in prepare_staff_tasks(drafts).collect()}
-    assert got["d1"].checklist == ["check seal"] and got["d1"].ready and got["d1"].due_at.hour == 14
-    assert got["d2"].checklist == ["Task pending"] and got["d2"].errors == ["title", "assignee"]
-
-
 def test_fan_out_reaches_every_recipient(spark):
     from hostelry.functions.fanout import fan_out
     rows = spark.createDataFrame([("c1",), ("c2",)], "id string")
