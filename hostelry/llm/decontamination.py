@@ -156,7 +156,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = 0.6) -
             yield batch.select(["doc_id", "text"]).filter(pa.array(found))
 
     # texts without a suspect stay where they are; only the others move to meet their items
-    documents = documents.withColumn("code", F.xxhash64("doc_id")).mapInArrow(keep, "doc_id long, text string")
+    # (written first, or each task would hold the Python processes of both steps at once)
+    documents = stored(documents.withColumn("code", F.xxhash64("doc_id")).mapInArrow(keep, "doc_id long, text string"), "suspect-texts")
     aligned = documents.join(wanted, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_items").mapInArrow(
         compare, "doc_id long, item_id long, score double, first_word int, last_word int")
     best = F.max(F.struct("score", F.negative("first_word").alias("_from"), "first_word", "last_word"))

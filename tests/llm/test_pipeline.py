@@ -25,3 +25,18 @@ def test_leaks_without_an_id_are_rejected(spark, tmp_path):
     rows = [(None, leak), (1, leak), (2, leak), (2, sentence(8)), (None, sentence(9)), (None, None), (3, "")]
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[3:], key=str)
+
+
+def test_columns_of_any_name_come_through_every_stage(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    names = ["score", "_id", "fingerprint", "_text", "_row", "n_lines", "code", "others", "component"]
+    whole = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"concat('{n}', doc_id) as `{n}`" for n in names])
+    docs = whole
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == whole.columns
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert all(r.n_chars == len(r.text or "") for r in rows)
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert packed.select("doc_id").distinct().count() == len(rows)
