@@ -20,16 +20,31 @@ from hostelry.llm.simhash import duplicate_groups, fingerprints
 from hostelry.llm.toxicity import score_toxicity
 
 
+ROWS_AT_ONCE = 1000  # whole texts on their way to Python: the usual 10,000 can take hundreds of MB in a task
+
+
+def folded(docs: DataFrame) -> DataFrame:
+    """Documents with all columns but id and text in one, so that none can clash with what a stage adds."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others or [F.lit(None).alias("none")]).alias("others"))
+
+
+def unfolded(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again."""
+    return kept.select(*[F.col(c if c in ("doc_id", "text") else f"others.`{c}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that are likely toxic, by a model learned from the folder's labels."""
-    scored = score_toxicity(docs, toxicity_model(docs, table(spark, sf_dir, "labels")))
-    return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    model = toxicity_model(folded(docs), table(spark, sf_dir, "labels"))
+    return unfolded(score_toxicity(folded(docs), model).where(F.col("score") < TOXIC_FROM), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that an earlier document holds; documents stay, if need be with an empty text."""
-    kept = deduplicate_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = unfolded(deduplicate_lines(folded(docs)), docs)
+    return kept.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Different texts under one id are judged each by its own group.
     """
+    whole, docs = docs, folded(docs)
     groups = stored(duplicate_groups(docs).where("doc_id is not null"), "groups")
     by_id = groups.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max(F.expr("doc_id <> component_id")).alias("copy"))
     judged = stored(by_id.where("copy or texts > 1"), "judged")
@@ -46,7 +62,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         "doc_id", "component").agg(F.min("fingerprint").alias("fingerprint")).drop("component")
     codes = fingerprints(shared.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     kept = shared.join(codes, "_row").join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
-    return docs.join(judged, "doc_id", "left_anti").select(*docs.columns).unionByName(kept.select(*docs.columns))
+    return unfolded(docs.join(judged, "doc_id", "left_anti").select(*docs.columns).unionByName(kept.select(*docs.columns)), whole)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +70,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Each text is judged under its own hash, so rows without an id and different texts under one id are too.
     """
+    whole, docs = docs, folded(docs)
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = stored(find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_text")).distinct(), "leaks")
-    return docs.join(leaks, F.xxhash64("text") == F.col("_text"), "left_anti").select(*docs.columns)
+    return unfolded(docs.join(leaks, F.xxhash64("text") == F.col("_text"), "left_anti"), whole)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences of 1024 tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(folded(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
