@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_midnight
+from ..session import checkpointed
 
 TEXT_SEARCH_CHANNELS = ("dining", "travel")
 CATEGORY_CHANNELS = ("shop", "offers")
@@ -72,3 +73,24 @@ def event_attendance(items: DataFrame, orders: DataFrame) -> DataFrame:
     return j.select("event_id", "event_date", "capacity", s.alias("sold"),
                     (F.col("capacity") - s).cast("long").alias("seats_left"),
                     F.when(F.col("capacity") != 0, s / F.col("capacity")).alias("fill_rate"))
+
+
+def bought_together(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of items that share baskets: how many, as a share of either item's, and against what chance would give.
+
+    Pairs are made within one order and summed where they arise, so what is shuffled is bounded by the catalog.
+    """
+    lines = orders.where((F.col("channel") != "rooms") & ~F.col("status").eqNullSafe(F.lit("cancelled"))).select(
+        "id", F.explode("lines").alias("line")).where("line.quantity >= 1").select("id", F.col("line.item_id").alias("item"))
+    known = lines.join(catalog.select(F.col("id").alias("item")), "item", "left_semi")
+    baskets = known.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    # an item paired with itself stands for the baskets that hold it, and a pair of nothing for all baskets
+    pairs = F.flatten(F.transform("items", lambda a: F.transform(F.filter("items", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b")))
+    counts = checkpointed(baskets.select(F.explode(F.concat(pairs, nothing)).alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("baskets")))
+    single = counts.where("a = b")
+    both = counts.where("a < b").join(single.select("a", F.col("baskets").alias("_with_a")), "a").join(
+        single.select("b", F.col("baskets").alias("_with_b")), "b").crossJoin(counts.where("a is null").select(F.col("baskets").alias("_all")))
+    return both.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), "baskets", (F.col("baskets") / F.col("_with_a")).alias("share_a"),
+                       (F.col("baskets") / F.col("_with_b")).alias("share_b"),
+                       (F.col("baskets").cast("double") * F.col("_all") / (F.col("_with_a").cast("double") * F.col("_with_b"))).alias("lift"))

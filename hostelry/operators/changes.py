@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rank import latest_by, running_sum, with_neighbor
+from ..sources.schemas import SCHEMAS
 from ..sources.feeds import ROW_IMAGE_FIELDS, as_bool, as_instant, as_money, changes_of, text_struct
 from . import notify
 
@@ -157,3 +158,20 @@ def task_history(changes: DataFrame) -> DataFrame:
     return with_neighbor(turns.select("row_id", "ts", "seq", "state"), ["row_id"], order, ["ts"]).where("state is not null").select(
         F.col("row_id").alias("task_id"), F.col("seq").alias("from_seq"), F.col("ts").alias("valid_from"),
         F.col("next_ts").alias("valid_to"), "state.status", "state.assigned_to")
+
+
+def feed_findings(changes: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    """Rows of one table that don't match the last event of the feed: ``missing``, ``undeleted`` or ``different``.
+
+    Only columns that the event names are compared, by value and not by how the feed writes them.
+    """
+    last = current_rows(changes, table).select("row_id", F.when(F.col("live"), F.col("new_row")).alias("_json")).select(
+        "row_id", "_json", F.json_object_keys("_json").alias("_named"), F.from_json("_json", SCHEMAS[table]).alias("_last"))
+    own = rows.select(F.col("id").alias("row_id"), F.struct(*rows.columns).alias("_own"))
+    differs = F.array_sort(F.array_compact(F.array(*[
+        F.when(F.array_contains("_named", c) & ~F.col(f"_own.{c}").eqNullSafe(F.col(f"_last.{c}")), F.lit(c)) for c in rows.columns])))
+    there, live = F.col("_own").isNotNull(), F.col("_json").isNotNull()
+    columns = F.when(there & live, differs).otherwise(F.array().cast("array<string>"))
+    finding = F.when(live & ~there, "missing").when(there & ~live, "undeleted").when(F.size("columns") > 0, "different")
+    return last.join(own, "row_id", "left").withColumn("columns", columns).select(
+        F.lit(table).alias("table_name"), "row_id", finding.alias("finding"), "columns").where("finding is not null")

@@ -193,3 +193,20 @@ def delete_cascade(tables: dict[str, DataFrame], deleted: dict[str, DataFrame],
             gone[name] = all_removed
         out[name] = df
     return out
+
+
+def logged_inserts(writes: DataFrame, table: str) -> DataFrame:
+    """Full rows of ``table`` from the inserts of a write log, after the write's id (``write_id``).
+
+    A column that the write doesn't name takes its default, the time of the write for time stamps; an explicit NULL stays.
+    """
+    named, given = F.json_object_keys("new_row"), F.from_json("new_row", SCHEMAS[table])
+    defaults = DEFAULTS[table]
+    rows = writes.where((F.col("op") == "INSERT") & (F.col("table_name") == table)).select(
+        F.col("id").alias("write_id"), "row_id", "ts", F.coalesce(named, F.array()).alias("_named"), given.alias("_row"))
+
+    def value(column: str) -> Column:
+        omitted = F.col("ts") if defaults.get(column) == STAMP else F.col("row_id") if column == "id" else _default(table, column, None)
+        return F.when(F.array_contains("_named", column), F.col(f"_row.{column}")).otherwise(omitted).alias(column)
+
+    return rows.select("write_id", *[value(c) for c in SCHEMAS[table].fieldNames()])

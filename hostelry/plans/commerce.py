@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import billing
 from ..operators import commerce as ops
 from ..sources.sinks import RunOutput
 from ..sources.tables import Tables
@@ -96,3 +97,12 @@ def offer_application(spark: SparkSession, root: str) -> DataFrame:
 def daypart_tags(spark: SparkSession, root: str, tz: str = "America/Los_Angeles") -> DataFrame:
     """Local day part and running promotion of every order's placement time."""
     return ops.tag_dayparts(Tables(spark, root).guest_orders, "placed_at", tz)
+
+
+def stay_folios(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Bill of every stay with what was charged to the room; charges that fit no stay are written for follow-up."""
+    t = Tables(spark, root)
+    run = RunOutput(spark, "stay_folios", output)
+    charges = run.write(billing.room_charges(t.guest_orders, t.catalog), "charges")
+    run.write(charges.where("stay_id is null").drop("stay_id"), "charges_without_stay")
+    return billing.stay_folios(t.guest_orders, t.catalog, charges)

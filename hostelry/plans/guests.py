@@ -123,3 +123,9 @@ def guest_identities(spark: SparkSession, root: str) -> DataFrame:
     """Accounts and email addresses grouped by the person they belong to."""
     t = Tables(spark, root)
     return gs.guest_identities(t.user_profiles, t.complaints, t.guest_orders)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which catalog items guests order together, and how much more often than by chance."""
+    t = Tables(spark, root)
+    return cat.bought_together(t.guest_orders, t.catalog)

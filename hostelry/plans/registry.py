@@ -18,6 +18,7 @@ JOBS = {
     "checkout_pricing": commerce.checkout_pricing,
     "offer_application": commerce.offer_application,
     "daypart_tags": commerce.daypart_tags,
+    "stay_folios": commerce.stay_folios,
     # workflow listings
     "assignee_directory": workflow.assignee_directory,
     "assignee_resolution": forms.assignee_resolution,
@@ -47,6 +48,8 @@ JOBS = {
     "response_intake": forms.response_intake,
     "staff_task_preparation": forms.staff_task_preparation,
     "task_history": workflow.task_history,
+    "feed_reconciliation": workflow.feed_reconciliation,
+    "insert_with_defaults": workflow.insert_with_defaults,
     "complaint_acknowledgement": workflow.complaint_acknowledgement,
     "complaint_duplicates": workflow.complaint_duplicates,
     "room_issue_hotspots": workflow.room_issue_hotspots,
@@ -89,6 +92,7 @@ JOBS = {
     "stock_levels": guests.stock_levels,
     "offer_validity": guests.offer_validity,
     "event_attendance": guests.event_attendance,
+    "items_bought_together": guests.items_bought_together,
     # reports
     "daily_revenue": reports.daily_revenue,
     "room_availability": reports.room_availability,
@@ -102,6 +106,7 @@ JOBS = {
     "staff_performance": reports.staff_performance,
     "vendor_performance": reports.vendor_performance,
     "vendor_accounts": reports.vendor_accounts,
+    "invoice_check": reports.invoice_check,
     "complaint_resolution_funnel": reports.complaint_resolution_funnel,
     "provider_response_latency": reports.provider_response_latency,
     "manager_workload": reports.manager_workload,

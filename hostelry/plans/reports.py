@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.time import instant
-from ..operators import approx
+from ..operators import approx, billing
 from ..operators import reports as rp
 from ..operators.forms import records_of
 from ..sources.tables import Tables
@@ -131,3 +131,9 @@ def room_availability(spark: SparkSession, root: str) -> DataFrame:
     """Rooms booked and left per room type and night."""
     t = Tables(spark, root)
     return rp.room_availability(t.guest_orders, t.catalog)
+
+
+def invoice_check(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks billed twice or without an agreed quote, and amounts above the agreed prices, per vendor invoice."""
+    t = Tables(spark, root)
+    return billing.check_invoices(records_of(t.portal_records, "invoice", "invoice_id"), t.task_proposals)

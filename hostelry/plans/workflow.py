@@ -7,6 +7,8 @@ notifications) into a fresh run folder below the shared folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ..operators import changes as ch
 from ..operators import complaints as cp
 from ..operators import inbox
 from ..operators import notify
+from ..operators import snapshots
 from ..operators import tasks as tk
 from ..operators import workflow as wf
 from ..sources.feeds import actions_of
@@ -373,3 +376,24 @@ def report_export(spark: SparkSession, root: str, output: str | None = None, fmt
     if written != expected:
         raise RuntimeError(f"export read back {written} rows for {expected} input rows")
     return counts
+
+
+FED_TABLES = ("tasks", "task_responses", "task_proposals", "todo_list", "task_messages", "notifications")
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the change feed and the workflow tables disagree on: lost, not deleted, or with other values."""
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [ch.feed_findings(t.row_changes, t.get(name), name) for name in FED_TABLES])
+
+
+def insert_with_defaults(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The write log's inserts as full rows, written to one table each; returned with the columns that have defaults."""
+    t = Tables(spark, root)
+    tables = RunOutput(spark, "insert_with_defaults", output).write_many(
+        {name: snapshots.logged_inserts(t.write_log, name) for name in snapshots.DEFAULTS})
+    shown = ("status", "priority", "role", "is_read", "created_at", "updated_at")
+    found = [rows.select("write_id", F.lit(name).alias("table_name"), *[c for c in shown if c in rows.columns]) for name, rows in tables.items()]
+    inserts = t.write_log.select(F.col("id").alias("write_id"), "row_id")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).join(inserts, "write_id").select(
+        "write_id", "table_name", "row_id", *shown)

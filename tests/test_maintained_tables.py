@@ -5,6 +5,8 @@ import random
 import tempfile
 
 from hostelry.functions.time import utc_date
+from hostelry.operators.billing import room_charges, stay_folios
+from hostelry.operators.changes import feed_findings
 from hostelry.operators.commerce import price_bookings
 from hostelry.operators.forms import admit_rounds
 from hostelry.operators.guests import TIERS, loyalty_status, tier_changes
@@ -129,3 +131,35 @@ def test_exact_values_at_the_edges(spark):
     files = table(spark, "uploads", [{"id": f"f{k}", "form_id": "a", "round": k, "folder": "tasks", "url": "https://a.example/x", "size": size}
                                      for k, size in ((1, None), (2, 5))])
     assert [(r.earlier, r.reason) for r in admit_rounds(files).orderBy("round").collect()] == [(0, None), (1, None)]
+
+
+def test_room_charges_go_to_the_stay_they_fall_in(spark):
+    rooms = table(spark, "catalog", [{"id": "rm-1", "channel": "rooms", "name": "Deluxe", "price": money(100)},
+                                     {"id": "sp-1", "channel": "shop", "name": "Robe", "price": money(100)}])
+    stay = {"channel": "rooms", "room_id": "rm-1", "status": "checked_out", "guest_id": "g"}
+    charge = {"channel": "shop", "status": "placed", "guest_id": "g", "payment_method": "room_charge", "lines": [{"item_id": "sp-1", "quantity": 1}]}
+    orders = table(spark, "guest_orders", [
+        stay | {"id": "s1", "check_in": ts("2026-01-01T12:00:00"), "check_out": ts("2026-01-09T12:00:00")},
+        stay | {"id": "s2", "check_in": ts("2026-01-03T12:00:00"), "check_out": ts("2026-01-04T12:00:00")},
+        stay | {"id": "s3", "check_in": ts("2026-01-03T12:00:00"), "check_out": ts("2026-01-04T12:00:00")},
+        stay | {"id": "s4", "check_in": None, "check_out": ts("2026-01-04T12:00:00")},
+        charge | {"id": "c1", "placed_at": ts("2026-01-04T12:00:00")}, charge | {"id": "c2", "placed_at": ts("2026-01-04T12:00:01")},
+        charge | {"id": "c3", "placed_at": ts("2026-02-01T00:00:00")}, charge | {"id": "c4", "placed_at": ts("2026-01-05T00:00:00"), "guest_id": None},
+        charge | {"id": "c5", "placed_at": ts("2026-01-05T00:00:00"), "payment_method": "card"}])
+    charges = room_charges(orders, rooms)
+    assert {r.id: r.stay_id for r in charges.collect()} == {"c1": "s2", "c2": "s1", "c3": None, "c4": None}
+    bills = {r.stay_id: r for r in stay_folios(orders, rooms, charges).collect()}
+    assert {s: (b.charges, float(b.charges_total)) for s, b in bills.items()} == {"s1": (1, 108), "s2": (1, 108), "s3": (0, 0), "s4": (0, 0)}
+    assert bills["s2"].total == bills["s2"].room_total + 108 and bills["s3"].room_total == money(115)
+
+
+def test_feed_and_table_are_compared_by_value(spark):
+    proposal = {"quoted_price": money(80), "status": "pending", "updated_at": ts("2026-01-01T10:00:00")}
+    same = {"quoted_price": 80.0, "status": "pending", "proposal_notes": None, "updated_at": "2026-01-01T11:00:00+01:00", "colour": "red"}
+    rows = table(spark, "task_proposals", [proposal | {"id": i} for i in ("same", "other", "gone", "silent")])
+    events = [change(1, "2026-01-01T10:00:00", "task_proposals", "INSERT", i, None, same) for i in ("same", "other", "gone", "lost")]
+    events += [change(3, "2026-01-03T10:00:00", "task_proposals", "UPDATE", "other", same, same | {"status": "accepted", "proposal_notes": "x"}),
+               change(2, "2026-01-02T10:00:00", "task_proposals", "UPDATE", "other", same, same),
+               change(4, "2026-01-02T10:00:00", "task_proposals", "DELETE", "gone", same, None)]
+    found = {r.row_id: (r.finding, r.columns) for r in feed_findings(table(spark, "row_changes", events), rows, "task_proposals").collect()}
+    assert found == {"lost": ("missing", []), "gone": ("undeleted", []), "other": ("different", ["proposal_notes", "status"])}
