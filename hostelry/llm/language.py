@@ -125,7 +125,14 @@ def fit_language(documents: DataFrame, per_language: int = 400, windows: int = 8
     `per_language` documents of each language, in the order of a hash of their id. None without such rows."""
     known = documents.where("lang is not null and text is not null and doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    # hashes are even, so the first `per_language` of a frequent language lie in a small range and the rest needn't meet;
+    # languages are few enough to count here, as the model holds each of them
+    counts = [F.lit(part) for row in known.groupBy("lang").count().collect() for part in row]
+    if not counts:
+        return None
+    share = F.xxhash64("doc_id") / float(1 << 64) + 0.5
+    likely = known.where(share * F.create_map(*counts)[F.col("lang")] < 4 * per_language)
+    chosen = likely.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
