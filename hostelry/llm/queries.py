@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,11 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def benchmark_search_sql() -> str:
+    """What `benchmark_search` returns, in plain SQL."""
+    return Path(__file__).with_name("benchmark_search.sql").read_text(encoding="utf-8")
+
+
 def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents, then report each document as it is read back from the files."""
     files = new_folder(spark, "tokens")

@@ -7,15 +7,18 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from hostelry.llm.hard_negatives import first_rows, hard_negatives, packed_products
+from hostelry.llm.queries import benchmark_search, benchmark_search_sql
 from hostelry.llm.ranked_search import FANOUT, search
 from hostelry.llm.scratch import new_folder
 from hostelry.llm.token_codec import BlockError, decode_blocks, encode_blocks
 from hostelry.llm.token_files import pack_segment, read_tokens, unpack_segment, write_tokens
+from tests.compare import assert_same, rows_of_duck, rows_of_spark
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -54,6 +57,14 @@ def test_search_matches_scoring_everything(spark):
     assert search(frame.where("false"), wanted).count() == 0 == search(frame, wanted.where("false")).count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_benchmark_search_matches_reference_sql(spark, data_root, folder):
+    root, tables = os.path.join(data_root, folder), duckdb.connect()
+    for name in ("documents", "benchmark"):
+        tables.execute(f"create view {name} as select * from read_parquet('{root}/{name}.parquet')")
+    assert_same(rows_of_spark(benchmark_search(spark, root)), rows_of_duck(tables, benchmark_search_sql()), "benchmark_search")
+
+
 def test_packed_products_are_exact():
     draw = np.random.default_rng(4)
     for reach in (0, 3, 300, 40_000, 1 << 30, 1 << 45):
