@@ -1,18 +1,17 @@
 """Best-fit packing of tokenized documents into fixed-length training sequences.
 
-Token lengths are whole numbers up to the sequence length, so documents and gaps in range order are
-described by how many there are of each size. Each round sweeps both in that order: every document size
-takes the smallest gap that holds it. Where several documents want the same gap, their rank decides;
-gaps shrink, and the round repeats until nothing fits. Documents then find their place by size and rank.
+Packing runs in rounds over all documents and sequences at once. A round sorts documents and gaps by size, over range
+partitions, and sweeps them from the largest down: each document takes the smallest gap above it that no longer one
+has taken, and of equal documents those of lower rank go first. Gaps shrink, and the next round places what is left.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from tokenizers import Tokenizer
 from .scratch import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, slice int, rank long"
+SIZES = "size long, rank long, sequence_id long, slot long, gap long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -76,42 +76,84 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Place `counts[length]` documents of each length: rows of (length, first rank, number, first sequence, offset).
+def sweep(sizes: DataFrame) -> DataFrame:
+    """Match documents to gaps: each takes the smallest gap that holds it and that no longer document took.
 
-    Work and result depend on the number of different lengths, not of documents.
+    Rows are gaps (`rank` null) of `size` in a sequence, and documents. Gaps open and documents close like brackets in
+    the order of size, so both sides of a match have the same depth, and no depth holds more than two rows for each
+    different size. Returned are all gaps, and the matched documents with their sequence.
     """
-    plan: list[tuple[int, int, int, int, int]] = []
-    gaps: dict[int, list[tuple[int, int]]] = {}  # gap size -> runs of sequences (first, number)
-    sizes: list[int] = []  # gap sizes in use, in order
-    opened = 0
-
-    def leave(gap: int, first: int, number: int) -> None:
-        if gap:
-            if gap not in gaps:
-                insort(sizes, gap)
-            gaps.setdefault(gap, []).append((first, number))
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            at = bisect_left(sizes, length)
-            if at == len(sizes):  # nothing holds it: open the sequences that the rest of this length needs
-                number = -(-left // (capacity // length))
-                leave(capacity, opened, number)
-                opened += number
-                continue
-            gap = sizes[at]
-            first, number = gaps[gap].pop()
-            if not gaps[gap]:
-                del gaps[gap], sizes[at]
-            take = min(left, number)
-            plan.append((length, rank, take, first, capacity - gap))
-            rank, left = rank + take, left - take
-            leave(gap - length, first, take)
-            if take < number:
-                leave(gap, first + take, number - take)
-    return plan
+    def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, row, depth = TaskContext.get().partitionId(), 0, 0
+        for batch in batches:
+            steps = np.where(batch.column("rank").is_null().to_numpy(zero_copy_only=False), 1, -1)
+            after = depth + np.cumsum(steps)
+            for name, column in (("task", np.full(len(steps), task)), ("row", row + np.arange(len(steps))), ("step", steps), ("depth", after)):
+                batch = batch.append_column(name, pa.array(column, pa.int64()))
+            row, depth = row + len(steps), int(after[-1]) if len(steps) else depth
+            yield batch
+
+    order = [F.desc("size"), F.asc_nulls_first("rank"), F.asc("sequence_id"), F.asc("slot")]
+    walked = stored(sizes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        depths, f"{SIZES}, task long, row long, step long, depth long"), "sizes")
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = walked.groupBy("task").agg(F.sum("step").alias("steps")).select("task", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("before"))
+    is_gap = F.col("rank").isNull()
+    level = walked.join(F.broadcast(tasks), "task").withColumn(  # a row a task
+        "level", F.col("before") + F.col("depth") + F.when(is_gap, 0).otherwise(1))
+    above = F.lag(F.when(is_gap, F.struct("sequence_id", "slot", "gap"))).over(Window.partitionBy("level").orderBy("task", "row"))
+    return level.withColumn("above", above).where(is_gap | F.col("above").isNotNull()).select(
+        "size", "rank", *(F.when(is_gap, F.col(c)).otherwise(F.col("above")[c]).alias(c) for c in ("sequence_id", "slot", "gap")))
+
+
+def best_fit(waiting: DataFrame, capacity: int) -> DataFrame:
+    """Give each document (length, rank) a place (sequence_id, offset); ranks count documents of one length from 0.
+
+    A round is for the longest documents left and those over half as long. A gap that holds several of the longest takes
+    as many at once. Sequences are opened for the least number that could do, then for documents that fit no gap.
+    The driver holds how many documents of each length are left, `capacity` numbers at most.
+    """
+    spark = waiting.sparkSession
+    left = {r["length"]: r["count"] for r in waiting.groupBy("length").count().collect()}
+    counts, rounds, opened, widest = dict(left), [], 0, 0
+    gaps = spark.range(0).selectExpr("id as sequence_id", "id as gap")
+    while left:
+        homeless = sum(length * n for length, n in left.items() if length > widest)
+        if homeless:
+            more = -(-homeless // capacity)
+            gaps = gaps.unionByName(spark.range(opened, opened + more).selectExpr("id as sequence_id", f"{capacity}L as gap"))
+            opened += more
+        longest = max(left)
+        placed = {length: counts[length] - n for length, n in left.items() if 2 * length > longest}
+        first_left = F.split(F.lit(",".join(str(counts.get(n, 0) - left.get(n, 0)) for n in range(1, longest + 1))), ",").cast("array<long>")
+        documents = waiting.where((F.col("length") > longest // 2) & (F.col("length") <= longest)).where(
+            F.col("rank") >= F.get(first_left, (F.col("length") - 1).cast("int"))).select(
+            F.col("length").alias("size"), "rank", *(F.lit(None).cast("long").alias(c) for c in ("sequence_id", "slot", "gap")))
+        several = F.greatest(F.floor(F.col("gap") / longest), F.lit(1))
+        open_gaps = gaps.where(F.col("gap") >= min(placed)).select(
+            F.floor(F.col("gap") / several).alias("size"), F.lit(None).cast("long").alias("rank"), "sequence_id",
+            F.explode(F.sequence(F.lit(0).cast("long"), several - 1)).alias("slot"), "gap")
+        matched = sweep(documents.unionByName(open_gaps))
+        length = F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)
+        own = Window.partitionBy("sequence_id")  # a sequence holds `capacity` documents at most
+        filled = matched.withColumn("used", F.sum(length).over(own)).withColumn(
+            "before", F.sum(length).over(own.orderBy("slot", F.asc_nulls_first("rank")).rowsBetween(Window.unboundedPreceding, -1)))
+        rows = filled.where("rank is not null or slot = 0").select(
+            "sequence_id", F.when(F.col("rank").isNull(), F.col("gap") - F.col("used")).alias("gap"),
+            F.when(F.col("rank").isNotNull(), F.col("size")).alias("length"), "rank", (capacity - F.col("gap") + F.coalesce("before", F.lit(0))).alias("offset"))
+        idle = gaps.where(F.col("gap") < min(placed)).select("sequence_id", "gap", *(F.lit(None).cast("long").alias(c) for c in ("length", "rank", "offset")))
+        done = stored(rows.unionByName(idle), "round")
+        widest = 0
+        for r in done.groupBy("length").agg(F.count("*").alias("n"), F.max("gap").alias("widest")).collect():
+            if r["length"] is None:
+                widest = r["widest"]
+            else:
+                left[r["length"]] -= r["n"]
+        left = {length: n for length, n in left.items() if n}
+        rounds.append(done.where("length is not null").drop("gap"))
+        gaps = done.where(F.col("length").isNull() & (F.col("gap") >= min(left, default=0))).select("sequence_id", "gap")
+    nothing = spark.range(0).selectExpr("id as sequence_id", "id as length", "id as rank", "id as offset")
+    return reduce(DataFrame.unionByName, rounds, nothing)
 
 
 def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -124,19 +166,9 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
     by_slice = pieces.groupBy("slice", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     by_slice = by_slice.select("slice", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # `capacity` rows at most
-    plan = np.array(sorted(best_fit_plan(counts, capacity)), np.int64).reshape(-1, 5)
-    lengths, ranks, _, sequences, offsets = plan.T
-    keys = (lengths << 44) + ranks
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
-            at = np.searchsorted(keys, (length << 44) + rank, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])],
-                [*batch.schema.names[:5], "sequence_id", "offset"])
-
-    return pieces.join(by_slice, ["slice", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("rank")).alias("rank")).mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    ranked = pieces.join(by_slice, ["slice", "length"]).withColumn("rank", F.col("before") + F.col("rank")).drop("slice", "before")
+    places = best_fit(stored(ranked.where(F.col("length") < capacity).select("length", "rank"), "waiting"), capacity)
+    # pieces as long as a sequence fill one each; these have the negative numbers
+    whole = ranked.where(F.col("length") == capacity).withColumns({"sequence_id": -1 - F.col("rank"), "offset": F.lit(0).cast("long")})
+    return ranked.where(F.col("length") < capacity).join(places, ["length", "rank"]).unionByName(whole).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from hostelry.llm.decontamination import align, find_leaks
 from hostelry.llm.language import fit_language, identify
 from hostelry.llm.line_dedup import deduplicate_lines
-from hostelry.llm.packing import best_fit_plan, load_tokenizer, pack
+from hostelry.llm.packing import SIZES, best_fit, load_tokenizer, pack, sweep
 from hostelry.llm.simhash import near_duplicates, posting_links
 from hostelry.llm.toxicity import _sketched, fit_toxicity, score_toxicity, segments
 from hostelry.llm.words import words_of
@@ -133,9 +134,48 @@ def test_packing_is_whole_and_gapless(spark, odd_rows):
     assert len(ends) <= -(-sum(r.length for r in rows) // 1024) + 2
 
 
-def test_best_fit_prefers_the_smallest_gap():
-    plan = best_fit_plan({7: 1, 6: 1, 3: 1, 4: 1}, 10)
-    assert {(length, sequence, offset) for length, _, _, sequence, offset in plan} == {(7, 0, 0), (6, 1, 0), (4, 1, 6), (3, 0, 7)}
+def place_all(spark, lengths: list[int], capacity: int) -> dict[int, list[int]]:
+    """Lengths by sequence in order of offset, from a packing that is whole and leaves no gap."""
+    seen: Counter = Counter()
+    rows = [(n, seen.update([n]) or seen[n] - 1) for n in lengths]
+    placed = best_fit(spark.createDataFrame(rows, "length long, rank long"), capacity).collect()
+    assert sorted((r.length, r.rank) for r in placed) == sorted(rows)
+    sequences: dict[int, list[int]] = {}
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == sum(sequences.setdefault(r.sequence_id, []))
+        sequences[r.sequence_id].append(r.length)
+    assert max(sum(own) for own in sequences.values()) <= capacity
+    return sequences
+
+
+def test_best_fit_prefers_the_smallest_gap(spark):
+    assert sorted(place_all(spark, [7, 6, 3, 4], 10).values()) == [[6, 4], [7, 3]]
+
+
+def test_rounds_need_hardly_more_sequences_than_one_document_at_a_time(spark):
+    pick = random.Random(3)
+    lengths = [int(100 ** pick.random()) for _ in range(600)] + [34] * 200
+    gaps: list[int] = []
+    for length in sorted(lengths, reverse=True):  # sequential best fit
+        held = [gap for gap in gaps if gap >= length]
+        gap = min(held) if held else 100
+        if held:
+            gaps.remove(gap)
+        gaps.append(gap - length)
+    assert len(place_all(spark, lengths, 100)) <= len(gaps) + 2
+
+
+def test_sweep_matches_like_a_stack(spark):
+    pick = random.Random(4)
+    gaps, documents = [pick.randint(1, 12) for _ in range(80)], [pick.randint(1, 12) for _ in range(120)]
+    rows = [(n, None, k, 0, n) for k, n in enumerate(gaps)] + [(n, k, None, None, None) for k, n in enumerate(documents)]
+    found = [(r.size, r.gap) for r in sweep(spark.createDataFrame(rows, SIZES)).collect() if r["rank"] is not None]
+    free, wanted = sorted(gaps), []
+    for size in sorted(documents, reverse=True):
+        at = bisect_left(free, size)
+        if at < len(free):
+            wanted.append((size, free.pop(at)))
+    assert sorted(found) == sorted(wanted)
 
 
 def test_segments_match_all_spans():
