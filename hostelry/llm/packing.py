@@ -124,13 +124,13 @@ def best_fit(waiting: DataFrame, capacity: int) -> DataFrame:
             gaps = gaps.unionByName(spark.range(opened, opened + more).selectExpr("id as sequence_id", f"{capacity}L as gap"))
             opened += more
         longest = max(left)
-        placed = {length: counts[length] - n for length, n in left.items() if 2 * length > longest}
+        shortest = min(length for length in left if 2 * length > longest)
         first_left = F.split(F.lit(",".join(str(counts.get(n, 0) - left.get(n, 0)) for n in range(1, longest + 1))), ",").cast("array<long>")
         documents = waiting.where((F.col("length") > longest // 2) & (F.col("length") <= longest)).where(
             F.col("rank") >= F.get(first_left, (F.col("length") - 1).cast("int"))).select(
             F.col("length").alias("size"), "rank", *(F.lit(None).cast("long").alias(c) for c in ("sequence_id", "slot", "gap")))
         several = F.greatest(F.floor(F.col("gap") / longest), F.lit(1))
-        open_gaps = gaps.where(F.col("gap") >= min(placed)).select(
+        open_gaps = gaps.where(F.col("gap") >= shortest).select(
             F.floor(F.col("gap") / several).alias("size"), F.lit(None).cast("long").alias("rank"), "sequence_id",
             F.explode(F.sequence(F.lit(0).cast("long"), several - 1)).alias("slot"), "gap")
         matched = sweep(documents.unionByName(open_gaps))
@@ -141,7 +141,7 @@ def best_fit(waiting: DataFrame, capacity: int) -> DataFrame:
         rows = filled.where("rank is not null or slot = 0").select(
             "sequence_id", F.when(F.col("rank").isNull(), F.col("gap") - F.col("used")).alias("gap"),
             F.when(F.col("rank").isNotNull(), F.col("size")).alias("length"), "rank", (capacity - F.col("gap") + F.coalesce("before", F.lit(0))).alias("offset"))
-        idle = gaps.where(F.col("gap") < min(placed)).select("sequence_id", "gap", *(F.lit(None).cast("long").alias(c) for c in ("length", "rank", "offset")))
+        idle = gaps.where(F.col("gap") < shortest).select("sequence_id", "gap", *(F.lit(None).cast("long").alias(c) for c in ("length", "rank", "offset")))
         done = stored(rows.unionByName(idle), "round")
         widest = 0
         for r in done.groupBy("length").agg(F.count("*").alias("n"), F.max("gap").alias("widest")).collect():
