@@ -4,7 +4,9 @@ One principal gives a filtered table; all principals give an access audit.
 Each OR branch of a rule is its own equi-join and the branches are unioned,
 since an OR join condition would fall back to a nested-loop join.  The
 manager branch grants every row to each manager, so its output is rows x
-managers by definition; the manager set is counted before it is broadcast.
+managers by definition; only the managers are broadcast.  Accounts and tasks
+grow with the hotel and meet rows in many joins at once, so these are sort-merge
+joins: broadcasts of them would pile up in the driver's memory.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from ..functions.fanout import fan_out
 
 
 def viewers(profiles: DataFrame) -> DataFrame:
-    return profiles.select(F.col("user_id").alias("viewer_id")).where(F.col("viewer_id").isNotNull()).distinct()
+    return profiles.select(F.col("user_id").alias("viewer_id")).where(F.col("viewer_id").isNotNull()).distinct().hint("merge")
 
 
 def manager_viewers(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("role") == "manager").select(F.col("user_id").alias("viewer_id")).where(
-        F.col("viewer_id").isNotNull()).distinct()
+        F.col("viewer_id").isNotNull()).distinct().hint("broadcast")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -35,7 +37,7 @@ def visible_complaints(complaints: DataFrame, profiles: DataFrame) -> DataFrame:
     c = complaints.select(F.col("id").alias("complaint_id"), "user_id", "email")
     own = c.join(viewers(profiles), F.col("user_id") == F.col("viewer_id"), "inner")
     emails = profiles.select(F.col("user_id").alias("viewer_id"), F.col("email").alias("_email")).where(
-        F.col("viewer_id").isNotNull())
+        F.col("viewer_id").isNotNull()).hint("merge")
     by_email = c.join(emails, F.col("email") == F.col("_email"), "inner")
     managed = fan_out(c.select("complaint_id"), manager_viewers(profiles))
     cols = ["viewer_id", "complaint_id"]
@@ -45,7 +47,7 @@ def visible_complaints(complaints: DataFrame, profiles: DataFrame) -> DataFrame:
 def visible_tasks(tasks: DataFrame, profiles: DataFrame) -> DataFrame:
     """All tasks for managers; otherwise the tasks assigned to one's profile."""
     t = tasks.select(F.col("id").alias("task_id"), "assigned_to")
-    assigned = t.join(profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("viewer_id")),
+    assigned = t.join(profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("viewer_id")).hint("merge"),
                       F.col("assigned_to") == F.col("_pid"), "inner").where(F.col("viewer_id").isNotNull())
     managed = fan_out(t.select("task_id"), manager_viewers(profiles))
     return _union([assigned.select("viewer_id", "task_id"), managed.select("viewer_id", "task_id")]).distinct()
@@ -55,9 +57,9 @@ def task_row_viewers(df: DataFrame, table: str, tasks: DataFrame, profiles: Data
                      via_provider: bool, via_assignee: bool) -> DataFrame:
     """Candidate viewers (table_name, row_id, viewer_id) of task-owned rows: the task's creator,
     plus the row's provider account, the quote's manager or the task assignee's account."""
-    account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_account"))
+    account = profiles.select(F.col("id").alias("_pid"), F.col("user_id").alias("_account")).hint("merge")
     task_cols = tasks.select(F.col("id").alias("_task"), F.col("created_by").alias("_creator"),
-                             F.col("assigned_to").alias("_assignee"))
+                             F.col("assigned_to").alias("_assignee")).hint("merge")
     rows = df.select(F.col("id").alias("row_id"), "task_id", *extra).join(
         task_cols, F.col("task_id") == F.col("_task"), "left")
     ids = [F.col("_creator")]

@@ -37,3 +37,10 @@ def test_filters_reach_the_scan(spark, sf_dir):
 def test_top_k_limits_before_the_shuffle(spark, sf_dir):
     plan = plan_of(registry.JOBS["notification_feed"](spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_access_audit_broadcasts_only_managers(spark, sf_dir):
+    plan = plan_of(registry.JOBS["access_audit"](spark, sf_dir))
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert len(joins) == 3 and all("[_bucket#" in line and "BuildRight" in line for line in joins)
+    assert "BroadcastNestedLoopJoin" not in plan
