@@ -16,7 +16,7 @@ from hostelry.llm.hard_negatives import first_rows, hard_negatives, packed_produ
 from hostelry.llm.queries import benchmark_search, benchmark_search_sql
 from hostelry.llm.ranked_search import FANOUT, search
 from hostelry.llm.scratch import new_folder
-from hostelry.llm.token_codec import BlockError, decode_blocks, encode_blocks
+from hostelry.llm.token_codec import BlockError, Model, decode_blocks, encode_blocks, new_id_parts, new_ids_at
 from hostelry.llm.token_files import pack_segment, read_tokens, unpack_segment, write_tokens
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 
@@ -113,6 +113,24 @@ def test_blocks_of_ids_come_back():
     assert doc_ids == [None, 3, 9] and lengths.tolist() == [4, 9000, 1] and ids[4:9004].tolist() == [n % 77 for n in range(9000)]
 
 
+def test_blocks_learn_only_what_later_ids_need(monkeypatch):
+    ends, learn = [], Model.learn
+    monkeypatch.setattr(Model, "learn", lambda self, steps, start, end, *rest: ends.append(end) or learn(self, steps, start, end, *rest))
+    for length in (4096, 700, 20):
+        ids = np.random.default_rng(7).integers(0, 900, (3, length)).astype(np.uint32)
+        ends.clear()
+        assert (decode_blocks(encode_blocks(ids, 900), 900) == ids).all()
+        assert max(ends, default=0) < length
+
+
+def test_new_ids_fill_their_curve_without_gaps():
+    ids = np.arange(70_000, dtype=np.uint64)
+    begin, share = new_id_parts(ids)
+    assert begin[0] == 0 and (begin[1:] == begin[:-1] + share[:-1]).all()
+    for places in (begin, begin + share - np.uint64(1)):
+        assert all((a == b).all() for a, b in zip(new_ids_at(places), (ids, begin, share), strict=True))
+
+
 def test_token_files_hold_every_document_in_order(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     draw = random.Random(8)
